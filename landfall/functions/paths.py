@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import operator
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,17 +20,31 @@ def of_feed(path: Column, feeds: Sequence[Feed], value: Callable[[Feed], object]
     )
 
 
-def is_month_csv(path: Column, feed: Feed, all_years: bool = False) -> Column:
-    """Whether the path is a ``.csv`` file directly in a numbered month folder of the feed."""
-    years = "[0-9]+" if all_years else "|".join(feed.years)
-    layout = rf"\A{re.escape(feed.folder)}/year=(?:{years})/month=[0-9]+/[^/]*\.csv\z"
-    # The prefix test is implied by the pattern, but only it can be pushed into a Parquet scan.
-    return path.startswith(f"{feed.folder}/year=") & path.rlike(layout)
+def starts_with_any(path: Column, prefixes: Iterable[str]) -> Column:
+    """Unlike a pattern, this test can be pushed into a Parquet scan."""
+    return reduce(operator.or_, map(path.startswith, prefixes))
+
+
+def is_month_csv(path: Column, feeds: Sequence[Feed], all_years: bool = False) -> Column:
+    """Whether the path is a ``.csv`` file directly in a numbered month folder of one of the feeds."""
+    if all_years:
+        prefixes = [f"{feed.folder}/" for feed in feeds]
+    else:
+        prefixes = [f"{feed.folder}/year={year}/" for feed in feeds for year in feed.years]
+    folders = "|".join(re.escape(feed.folder) for feed in feeds)
+    layout = rf"\A(?:{folders})/year=[0-9]+/month=[0-9]+/[^/]*\.csv\z"
+    return starts_with_any(path, prefixes) & path.rlike(layout)
+
+
+def is_in_external_table(path: Column, feeds: Sequence[Feed]) -> Column:
+    """Whether a feed's path patterns take the file: it is visible and below a month of its years."""
+    prefixes = (f"{feed.folder}/year={year}/month=" for feed in feeds for year in feed.years)
+    return starts_with_any(path, prefixes) & ~is_hidden(path)
 
 
 def is_hidden(path: Column) -> Column:
     """Whether the file's name starts with '_' or '.', as manifests and temporary files do."""
-    return path.rlike(r"(?:\A|/)[_.][^/]*+\z")
+    return F.left(F.substring_index(path, "/", -1), F.lit(1)).isin("_", ".")
 
 
 def folder_columns(path: Column) -> dict[str, Column]:

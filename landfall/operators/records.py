@@ -6,9 +6,7 @@ file together, so one huge file is spread over the cluster like many small ones.
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +21,7 @@ PLACE = ("file_path", "line_no")
 
 def month_csv_lines(lines: DataFrame, feeds: Sequence[Feed], all_years: bool = False) -> DataFrame:
     """The lines of ``.csv`` files that lie directly in the feeds' month folders."""
-    tests = (paths.is_month_csv(F.col("file_path"), feed, all_years) for feed in feeds)
-    return lines.where(reduce(operator.or_, tests))
+    return lines.where(paths.is_month_csv(F.col("file_path"), feeds, all_years))
 
 
 def body_lines(lines: DataFrame) -> DataFrame:

@@ -8,10 +8,8 @@ is written first, so rows are never visible while the record of what was left ou
 from __future__ import annotations
 
 import logging
-import operator
 import re
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,7 +54,7 @@ def load_all_strictly(
     record = csv_text.without_carriage_return(F.col("line_text"))
     is_good = paths.of_feed(path, feeds, lambda feed: csv_text.has_fields(record, len(feed.fields)))
     per_file = (
-        lines.where(paths.of_feed(path, feeds, _is_taken))
+        lines.where(paths.is_in_external_table(path, feeds))
         .groupBy("file_path")
         .agg(F.bool_or((F.col("line_no") > 1) & (record != "") & ~is_good).alias("has_bad_record"))
     )
@@ -73,7 +71,7 @@ def load_all_strictly(
         file_count, status = verdicts.get(feed.name, (0, "no_files"))
         raw_rows = None
         if status == "loaded":
-            delivered = records.records(lines.where(_is_taken(feed)))
+            delivered = records.records(lines.where(paths.is_in_external_table(path, [feed])))
             raw_rows = _replace_and_append(database, delivered, feed).read().count()
         outcomes.append((feed.name, file_count, status, raw_rows))
     schema = "feed string, file_count bigint, status string, raw_rows bigint"
@@ -146,12 +144,6 @@ def quarantine_table(database: Database, feed: Feed) -> StoredTable:
     return database.table(f"quarantine_{feed.name}")
 
 
-def _is_taken(feed: Feed) -> Column:
-    path = F.col("file_path")
-    prefixes = (path.startswith(f"{feed.folder}/year={year}/month=") for year in feed.years)
-    return reduce(operator.or_, prefixes) & ~paths.is_hidden(path)
-
-
 def _is_in_month_folder(feed: Feed) -> Column:
     return F.col("file_path").rlike(rf"\A{re.escape(feed.folder)}/year=[^/]*/month=[^/]*/[^/]+\z")
 

@@ -27,7 +27,7 @@ def feed_schema(feed: Feed) -> StructType:
 
 
 def read_feed(spark: SparkSession, export_dir: str, feed: Feed) -> DataFrame:
-    return spark.read.schema(feed_schema(feed)).parquet(f"{export_dir}/{feed.name}.parquet")
+    return spark.read.schema(feed_schema(feed)).parquet(_path(export_dir, feed.name))
 
 
 def read_feeds(
@@ -37,16 +37,16 @@ def read_feeds(
 
 
 def read_lines(spark: SparkSession, export_dir: str) -> DataFrame:
-    return spark.read.schema(LINES_SCHEMA).parquet(f"{export_dir}/{LINES}.parquet")
+    return spark.read.schema(LINES_SCHEMA).parquet(_path(export_dir, LINES))
 
 
 def stream_feed(spark: SparkSession, export_dir: str, feed: Feed) -> DataFrame:
     """A feed's export as a stream of the files that are added to it."""
-    return spark.readStream.schema(feed_schema(feed)).parquet(f"{export_dir}/{feed.name}.parquet")
+    return spark.readStream.schema(feed_schema(feed)).parquet(_path(export_dir, feed.name))
 
 
 def stream_lines(spark: SparkSession, export_dir: str) -> DataFrame:
-    return spark.readStream.schema(LINES_SCHEMA).parquet(f"{export_dir}/{LINES}.parquet")
+    return spark.readStream.schema(LINES_SCHEMA).parquet(_path(export_dir, LINES))
 
 
 def landed_before(day: date) -> Column:
@@ -54,26 +54,40 @@ def landed_before(day: date) -> Column:
 
 
 def export_feed(spark: SparkSession, landing_root: str, feed: Feed, export_dir: str) -> None:
-    """Export all landed years of a feed. Like a load, this fails on a bad record."""
-    folders = landing.month_folders(spark, landing_root, feed)
-    rows = landing.read_paths(spark, landing_root, feed, folders).select(
+    """Add the feed's new files, of any year, to its export. A bad record fails this like a load."""
+    every_year = feed.over(landing.landed_years(spark, landing_root, feed) or feed.years)
+    rows = landing.read_stream(spark, landing_root, every_year).select(
         *feed.columns, F.xxhash64("_metadata.file_path").alias("file_id"), _landed_at()
     )
-    rows.write.parquet(f"{export_dir}/{feed.name}.parquet")
+    writer = rows.writeStream.format("parquet").trigger(availableNow=True)
+    progress = f"{export_dir}/_progress/{feed.name}"
+    writer.start(_path(export_dir, feed.name), checkpointLocation=progress).awaitTermination()
 
 
 def export_lines(spark: SparkSession, landing_root: str, export_dir: str) -> None:
-    """Export the numbered lines of all files below the landing root, whatever they hold.
+    """Add the numbered lines of all new files below the landing root, whatever they hold.
 
-    Spark does not show files whose names start with '_' or '.', so those are missing. Lines are
-    numbered within each split of a file and shifted by the line counts of the splits before it,
-    so a large file is never read or sorted by one task.
+    Spark does not show files whose names start with '_' or '.', so those are not exported.
     """
     root = files.qualified(spark, landing_root)
-    text = spark.read.text(files.literal(root), lineSep="\n", recursiveFileLookup=True)
+    listing = spark.read.format("binaryFile").load(files.literal(root), recursiveFileLookup=True)
+    new = listing.select(_below(root, F.col("path")).alias("file_path"))
+    if files.matching(spark, f"{files.literal(_path(export_dir, LINES))}/*.parquet"):
+        known = read_lines(spark, export_dir).where(F.col("line_no") == 1)
+        new = new.join(known, "file_path", "left_anti")
+    # Only names are fetched: the same list that Spark holds to plan any scan of these files.
+    paths = [files.literal(f"{root}/{path}") for (path,) in new.collect()]
+    _numbered_lines(spark, root, paths).write.mode("append").parquet(_path(export_dir, LINES))
+
+
+def _numbered_lines(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
+    """Number lines within each split of a file, then shift them by the splits before it.
+
+    So a large file is never read or sorted by one task.
+    """
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    lines = text.select(
-        F.substr(path, F.lit(len(root) + 2)).alias("file_path"),
+    lines = spark.read.text(paths, lineSep="\n").select(
+        _below(root, path).alias("file_path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.col("value").alias("line_text"),
         _landed_at(),
@@ -82,16 +96,23 @@ def export_lines(spark: SparkSession, landing_root: str, export_dir: str) -> Non
     offsets = (
         lines.groupBy("file_path", "split")
         .count()
-        .withColumn("offset", F.sum("count").over(splits_so_far) - F.col("count"))
+        .withColumn("lines_before", F.sum("count").over(splits_so_far) - F.col("count"))
     )
     within_split = Window.partitionBy("file_path", "split").orderBy("read_order")
-    numbered = (
+    return (
         lines.withColumn("read_order", F.monotonically_increasing_id())
         .withColumn("place", F.row_number().over(within_split))
         .join(offsets, ["file_path", "split"])
-        .selectExpr("file_path", "offset + place AS line_no", "line_text", "landed_at")
+        .selectExpr("file_path", "lines_before + place AS line_no", "line_text", "landed_at")
     )
-    numbered.write.parquet(f"{export_dir}/{LINES}.parquet")
+
+
+def _path(export_dir: str, name: str) -> str:
+    return f"{export_dir}/{name}.parquet"
+
+
+def _below(root: str, path: Column) -> Column:
+    return F.substr(path, F.lit(len(f"{root}/") + 1))
 
 
 def _landed_at() -> Column:

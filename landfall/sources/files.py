@@ -42,6 +42,14 @@ def last_matching(spark: SparkSession, pattern: str) -> str | None:
     return statuses[len(statuses) - 1].getPath().toString() if statuses else None
 
 
+def nearest_existing(spark: SparkSession, folder: str) -> str:
+    """The folder if it exists, or else the closest one above it that does."""
+    file_system, resolved = _resolve(spark, qualified(spark, folder))
+    while not (resolved.isRoot() or file_system.exists(resolved)):
+        resolved = resolved.getParent()
+    return resolved.toString()
+
+
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     file_system, resolved = _resolve(spark, folder)
     return file_system.getContentSummary(resolved).getLength()

@@ -103,7 +103,9 @@ def read_stream(
 ) -> DataFrame:
     """The feed's years as a stream that also finds month folders made after it started."""
     folder = feed_folder(spark, landing_root, feed)
-    reader = spark.readStream.schema(feed.schema).options(basePath=folder, **CSV_OPTIONS)
+    # Spark needs a base path that exists, and the feed's first file may be yet to come.
+    base_path = files.nearest_existing(spark, folder)
+    reader = spark.readStream.schema(feed.schema).options(basePath=base_path, **CSV_OPTIONS)
     # By default Spark passes over a file whose time is a week behind the newest it has seen.
     reader = reader.option("maxFileAge", "36500d")
     if batch_bytes:

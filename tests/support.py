@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.feeds import FEEDS, Feed
@@ -19,6 +23,32 @@ TOY = Feed("toy", "csv/toy", ("2013",), ("A", "B", "C"))
 LANDED = datetime(2013, 2, 1)
 
 
+class Killed(BaseException):
+    """Stands for the end of the process: the library neither catches nor retries it."""
+
+
+def fail_on_call(
+    monkeypatch: pytest.MonkeyPatch, owner: object, name: str, failing: set[int], error: type
+) -> list:
+    """Make the calls of a function with these numbers, from 1, raise. Returns the calls made."""
+    function, calls = getattr(owner, name), []
+
+    def unreliable(*args, **kwargs):
+        calls.append(args)
+        if len(calls) in failing:
+            raise error("made to fail by the test")
+        return function(*args, **kwargs)
+
+    monkeypatch.setattr(owner, name, unreliable)
+    return calls
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as output:
+        rows.explain("formatted")
+    return output.getvalue()
+
+
 def given_tables(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
@@ -65,28 +95,38 @@ def land(root: Path, feed: Feed, files: dict[str, str]) -> str:
     return str(root)
 
 
-def export_row(feed: Feed, values: dict) -> tuple:
-    """A row of the feed's export: the given values, null fields and a default place."""
-    row = {"year": "2013", "month": "01", "file_id": 1, "landed_at": LANDED} | values
-    return tuple(row.get(column) for column in feed_schema(feed).names)
+def land_ids(root: Path, files: dict[str, str]) -> str:
+    """Land toy files, named "year/month/name", with one record per character of their text."""
+    placed = {}
+    for name, ids in files.items():
+        year, month, stem = name.split("/")
+        body = "".join(f'{key},,""\n' for key in ids)
+        placed[f"year={year}/month={month}/{stem}.csv"] = f"A,B,C\n{body}"
+    return land(root, TOY, placed)
 
 
-def exported(spark: SparkSession, feed: Feed, rows: list[dict]) -> DataFrame:
-    return literal_rows(spark, [export_row(feed, row) for row in rows], feed_schema(feed).toDDL())
+def raw_ids(database: Database) -> str:
+    """The sorted ids in the toy feed's raw table, as a SQL reader sees it."""
+    rows = database.spark.table(f"{database.name}.{TOY.raw_name}").collect()
+    return "".join(sorted(row.A for row in rows))
 
 
-def numbered_lines(files: dict[str, list[str]]) -> list[tuple]:
-    return [
-        (path, line_no, text, LANDED)
-        for path, lines in files.items()
-        for line_no, text in enumerate(lines, start=1)
-    ]
+def exported(spark: SparkSession, feed: Feed, rows: Iterable[dict]) -> DataFrame:
+    """Rows of the feed's export. Fields that are not given are null."""
+    schema = feed_schema(feed)
+    usual = {"year": "2013", "month": "01", "file_id": 1, "landed_at": LANDED}
+    filled = [[(usual | row).get(column) for column in schema.names] for row in rows]
+    return literal_rows(spark, filled, schema.toDDL())
 
 
 def toy_lines(spark: SparkSession, **files: list[str]) -> DataFrame:
     """The lines of ``<name>.csv`` files in one month folder of the toy feed."""
-    placed = {toy_path(name): lines for name, lines in files.items()}
-    return literal_rows(spark, numbered_lines(placed), LINES_SCHEMA)
+    numbered = [
+        (toy_path(name), line_no, text, LANDED)
+        for name, lines in files.items()
+        for line_no, text in enumerate(lines, start=1)
+    ]
+    return literal_rows(spark, numbered, LINES_SCHEMA)
 
 
 def toy_path(name: str) -> str:
