@@ -26,7 +26,8 @@ def is_missing(text: Column | str) -> Column:
 
 
 def is_spelled(text: Column | str, pattern: str) -> Column:
-    return F.trim(text).rlike(rf"\A{pattern}\z")
+    """Whether all of the text, less surrounding spaces, matches the pattern."""
+    return F.rlike(text, F.lit(rf"\A *+{pattern} *+\z"))
 
 
 def as_id(text: Column | str) -> Column:

@@ -6,7 +6,7 @@ file together, so one huge file is spread over the cluster like many small ones.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,33 +32,47 @@ def body_lines(lines: DataFrame) -> DataFrame:
 
 def records(lines: DataFrame) -> DataFrame:
     """The body lines that are not empty."""
-    return body_lines(lines.where(~F.col("line_text").isin("", "\r")))
+    return body_lines(lines.where(is_record()))
 
 
-def as_rows(records: DataFrame, feed: Feed, values: Column) -> DataFrame:
-    """File, line, the feed's fields out of the array `values`, and the folder's year and month."""
-    placed = records.select(*PLACE, values.alias("values"))
-    return placed.withColumns(paths.folder_columns(F.col("file_path"))).selectExpr(
-        *PLACE,
-        *(f"get(values, {index}) AS `{field}`" for index, field in enumerate(feed.fields)),
-        "year",
-        "month",
-    )
+def is_record() -> Column:
+    """Whether a line is a record: it is neither its file's first line nor empty."""
+    return (F.col("line_no") > 1) & ~F.col("line_text").isin("", "\r")
+
+
+def declared_width(feeds: Sequence[Feed]) -> Column:
+    """The number of fields that the line's feed declares."""
+    return paths.of_feed(F.col("file_path"), feeds, lambda feed: len(feed.fields))
+
+
+def as_rows(records: DataFrame, feed: Feed, value_at: Callable[[int], Column]) -> DataFrame:
+    """File, line, the feed's fields by their index from 0, and the folder's year and month."""
+    fields = (value_at(index).alias(field) for index, field in enumerate(feed.fields))
+    return records.select(*PLACE, *fields).withColumns(paths.folder_columns(F.col("file_path")))
+
+
+def split_rows(records: DataFrame, feed: Feed, indexes: str | None = None) -> DataFrame:
+    """Split soundly quoted records into the feed's fields.
+
+    Fields bind by position, unless `indexes` names an array of where each stands, from 0.
+    """
+
+    def value_at(index: int) -> Column:
+        return csv_text.unquoted(F.get("written", F.get(indexes, index) if indexes else index))
+
+    split = records.withColumn("written", csv_text.written_fields(F.col("record")))
+    return as_rows(split, feed, value_at)
 
 
 def good_rows(records: DataFrame, feed: Feed) -> DataFrame:
     """The records that have exactly the feed's fields, bound by position."""
-    record = F.col("record")
-    good = records.where(csv_text.has_fields(record, len(feed.fields)))
-    return as_rows(good, feed, csv_text.split_fields(record))
+    return split_rows(records.where(csv_text.has_fields(F.col("record"), len(feed.fields))), feed)
 
 
 def bad_records(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """The records that `good_rows` leaves out, with their ``reason`` and ``field_count``."""
-    path, record = F.col("file_path"), F.col("record")
-    is_good = paths.of_feed(path, feeds, lambda feed: csv_text.has_fields(record, len(feed.fields)))
-    bad = records.where(~is_good).withColumn("field_count", csv_text.field_count(record))
-    expected = paths.of_feed(path, feeds, lambda feed: len(feed.fields))
+    found, expected = csv_text.field_count(F.col("record")), declared_width(feeds)
+    bad = records.where(~found.eqNullSafe(expected)).withColumn("field_count", found)
     return bad.select(*PLACE, "line_text", fault(expected).alias("reason"), "field_count")
 
 

@@ -52,11 +52,11 @@ def load_all_strictly(
     """
     path = F.col("file_path")
     record = csv_text.without_carriage_return(F.col("line_text"))
-    is_good = paths.of_feed(path, feeds, lambda feed: csv_text.has_fields(record, len(feed.fields)))
+    is_good = csv_text.has_fields(record, records.declared_width(feeds))
     per_file = (
         lines.where(paths.is_in_external_table(path, feeds))
         .groupBy("file_path")
-        .agg(F.bool_or((F.col("line_no") > 1) & (record != "") & ~is_good).alias("has_bad_record"))
+        .agg(F.bool_or(records.is_record() & ~is_good).alias("has_bad_record"))
     )
     per_feed = per_file.groupBy(paths.of_feed(path, feeds, lambda feed: feed.name)).agg(
         F.count("*"),
@@ -101,24 +101,27 @@ def load_by_header(database: Database, lines: DataFrame, feed: Feed) -> StoredTa
         .select(
             "file_path",
             F.size("names").alias("width"),
-            F.transform(declared, _position_in_header).alias("positions"),
+            F.transform(declared, _index_in_header).alias("indexes"),
             F.filter(declared, lambda field: _count_in_header(field) != 1).alias("unclear_fields"),
         )
     )
     is_usable = F.size("unclear_fields") == 0
-    skipped = headers.where(~is_usable).select("file_path", "unclear_fields")
-    _set_aside(database.table(f"skipped_files_{feed.name}"), skipped)
-
-    layouts = headers.where(is_usable).drop("unclear_fields")
-    bound = (
-        lookup(records.records(lines), layouts, ["file_path"], spread_by="line_no", how="inner")
-        .withColumn("field_count", csv_text.field_count(F.col("record")))
-        .withColumn("reason", records.fault(F.col("width")))
-    )
-    good = bound.where(F.isnull("reason")).withColumn("sent", csv_text.split_fields(F.col("record")))
-    in_declared_order = F.transform("positions", lambda position: F.get("sent", position - 1))
-    bad = bound.where(F.isnotnull("reason")).select(*PLACE, "line_text", "reason", "field_count")
-    return _store(database, feed, records.as_rows(good, feed, in_declared_order), bad)
+    with files.scratch_folder(database.spark, "headers") as folder:
+        # Stored, the headers are found only once, and Spark knows whether it can broadcast them.
+        headers = files.spilled(headers, folder)
+        skipped = headers.where(~is_usable).select("file_path", "unclear_fields")
+        _set_aside(database.table(f"skipped_files_{feed.name}"), skipped)
+
+        layouts = headers.where(is_usable).drop("unclear_fields")
+        bound = (
+            lookup(records.records(lines), layouts, ["file_path"], spread_by="line_no", how="inner")
+            .withColumn("field_count", csv_text.field_count(F.col("record")))
+            .withColumn("reason", records.fault(F.col("width")))
+        )
+        is_good = F.col("field_count").eqNullSafe(F.col("width"))
+        good = records.split_rows(bound.where(is_good), feed, "indexes")
+        bad = bound.where(~is_good).select(*PLACE, "line_text", "reason", "field_count")
+        return _store(database, feed, good, bad)
 
 
 def load_multiline(database: Database, lines: DataFrame, feed: Feed) -> StoredTable:
@@ -148,8 +151,8 @@ def _is_in_month_folder(feed: Feed) -> Column:
     return F.col("file_path").rlike(rf"\A{re.escape(feed.folder)}/year=[^/]*/month=[^/]*/[^/]+\z")
 
 
-def _position_in_header(field: Column) -> Column:
-    return F.array_position("names", F.lower(field)).cast("int")
+def _index_in_header(field: Column) -> Column:
+    return F.array_position("names", F.lower(field)).cast("int") - 1
 
 
 def _count_in_header(field: Column) -> Column:
@@ -157,8 +160,7 @@ def _count_in_header(field: Column) -> Column:
 
 
 def _replace_and_append(database: Database, delivered: DataFrame, feed: Feed) -> StoredTable:
-    rows = records.as_rows(delivered, feed, csv_text.split_fields(F.col("record")))
-    raw = database.table(feed.raw_name).replace(rows.drop(*PLACE))
+    raw = database.table(feed.raw_name).replace(records.split_rows(delivered, feed).drop(*PLACE))
     # The lines are a fixed snapshot, so the second copy need not be parsed again.
     return raw.append(raw.read())
 

@@ -109,7 +109,7 @@ def _fingerprints(lines: DataFrame) -> DataFrame:
     That can be done in any order, so no task needs to see a whole file.
     """
     record = csv_text.without_carriage_return(F.col("line_text"))
-    digest = F.when((F.col("line_no") > 1) & (record != ""), F.unhex(F.sha2(record, 256)))
+    digest = F.when(records.is_record(), F.unhex(F.sha2(record, 256)))
     digests = lines.select(*PLACE, "landed_at", digest.alias("digest"))
     ranked = with_total_before(digests, *PLACE, F.isnotnull("digest"), "rank").withColumn(
         "hash", F.sha2(F.concat("digest", F.col("rank").cast("string").cast("binary")), 256)

@@ -1,106 +1,153 @@
 """Find the smallest sets of fields that nearly identify a table's rows.
 
-Counting the combinations of one set exactly takes a shuffle of the whole table, and thirteen
-fields have 377 sets of up to three. So two passes first rule out the hopeless sets, all at once,
-and only the rest is counted.
+Thirteen fields have 377 sets of up to three, and counting the combinations of each by itself would
+shuffle the table 377 times. But rows that agree in a set agree in each of its fields. So after one
+shuffle by a single field, the anchor, every set that contains it can be counted block by block.
+For the other sets the same sum is an upper bound, which rules most of them out. A few anchors
+settle all sets.
 """
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cache
 from itertools import combinations
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.bags import literal_rows
-from landfall.plans.estimates import SKETCH_LG_K
 from landfall.sources import files
 
 FieldSet = tuple[str, ...]
 
-# A sketch rules a set out only if it is this far below the mark: over ten standard errors.
-SKETCH_MARGIN = 0.1
-_MERGE_GROUPS = 256
-_MAX_PATTERNS = 10_000
+# About how many rows a task holds in memory at a time.
+BLOCK_ROWS = 100_000
 
 
-def near_keys(rows: DataFrame, percent: int = 99, max_fields: int = 3) -> DataFrame:
+def near_keys(
+    rows: DataFrame, percent: int = 99, max_fields: int = 3, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """The minimal sets of text columns that tell apart `percent` of the different rows.
 
     Null is a value like any other. Returns ``field_set`` (names joined by commas),
     ``field_count``, the exact ``distinct_count`` and ``distinct_rows``.
     """
-    spark, fields = rows.sparkSession, rows.columns
+    fields = tuple(rows.columns)
+    sizes = range(1, max_fields + 1)
+    unsettled = [chosen for size in sizes for chosen in combinations(fields, size)]
     found: dict[FieldSet, int] = {}
-    with files.scratch_folder(spark, "distinct-rows") as folder:
-        distinct = files.spilled(rows.distinct(), folder)
-        total, *estimates = distinct.agg(F.count("*"), *map(F.approx_count_distinct, fields)).first()
-        needed = max(-(-total * percent // 100), 1)
 
-        sets = [s for size in range(1, max_fields + 1) for s in combinations(fields, size)]
-        most_selective = fields[estimates.index(max(estimates))]
-        clashes = _proven_clashes(distinct, most_selective, sets)
-        sets = [s for s in sets if total - clashes[s] >= needed]
-        sketched = _estimated_counts(distinct, sets)
-        sets = [s for s in sets if sketched[s] >= (1 - SKETCH_MARGIN) * needed]
+    def is_minimal(chosen: FieldSet) -> bool:
+        return not any(set(key) < set(chosen) for key in found)
+
+    with files.scratch_folder(rows.sparkSession, "key-discovery") as folder:
+        first = tally = _tally(rows, fields[0], [fields, *unsettled], block_rows, folder)
+        total = first.at_most[fields]
+        needed = max(-(-total * percent // 100), 1)
+        while unsettled:
+            unsettled = [s for s in unsettled if tally.at_most[s] >= needed]
+            anchored = [s for s in unsettled if tally.anchor in s]
+            for size in sizes:
+                counts = tally.exactly([s for s in anchored if len(s) == size and is_minimal(s)])
+                found |= {s: count for s, count in counts.items() if count >= needed}
 
-        for size in range(1, max_fields + 1):
-            level = [s for s in sets if len(s) == size and not any(set(k) < set(s) for k in found)]
-            found |= {s: n for s, n in _exact_counts(distinct, level).items() if n >= needed}
+            if unsettled := [s for s in unsettled if tally.anchor not in s and is_minimal(s)]:
+                anchor = max(_fields_of(unsettled), key=lambda field: first.at_most[(field,)])
+                tally = _tally(rows, anchor, unsettled, block_rows, folder)
 
     return literal_rows(
-        spark,
-        [(",".join(key), len(key), count, total) for key, count in found.items()],
+        rows.sparkSession,
+        [(",".join(key), len(key), found[key], total) for key in filter(is_minimal, found)],
         "field_set string, field_count int, distinct_count bigint, distinct_rows bigint",
     )
 
 
-def _proven_clashes(rows: DataFrame, anchor: str, sets: Sequence[FieldSet]) -> dict[FieldSet, int]:
-    """For each set, a lower bound on the rows that repeat another row's values in it.
+@dataclass(frozen=True)
+class _Tally:
+    """What one shuffle by `anchor` shows about the number of combinations of each set.
 
-    Rows that share the most selective field are mostly versions of one thing, and agree in most
-    other fields too. They are what keeps many sets just short of the mark, too close for a sketch.
+    Attributes:
+        at_most: An upper bound. It is exact for a set of all the fields that were shuffled.
+        hot_rows: The rows, if there are any, whose anchor value is too frequent for one block.
+        in_other_rows: The count in the remaining rows. It is exact for a set with the anchor.
     """
-    hashes = rows.select(*(F.xxhash64(field).alias(field) for field in rows.columns))
-    agreeing = (F.when(F.min(field) == F.max(field), field) for field in rows.columns)
-    patterns = (
-        hashes.groupBy(F.col(anchor).alias("anchor"))
-        .agg(F.array(*agreeing).alias("agreeing"), (F.count("*") - 1).alias("clashes"))
-        .where(F.col("clashes") > 0)
-        .groupBy("agreeing")
-        .agg(F.sum("clashes").alias("clashes"))
-        .orderBy(F.desc("clashes"))
-        # Leaving out rare patterns only loosens the bound, and so costs time but no result.
-        .take(_MAX_PATTERNS)
-    )
-    return {s: sum(n for agreed, n in patterns if set(s).issubset(agreed)) for s in sets}
-
-
-def _estimated_counts(rows: DataFrame, sets: Sequence[FieldSet]) -> dict[FieldSet, int]:
-    """HyperLogLog counts of all sets from one scan, merged in two steps to spare the last task."""
-    if not sets:
-        return {}
-    hashes = rows.select(*(F.xxhash64(field).alias(field) for field in rows.columns))
-    sketches = hashes.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
-        *(
-            F.expr(f"hll_sketch_agg(xxhash64({_listed(s)}), {SKETCH_LG_K}) AS set_{number}")
-            for number, s in enumerate(sets)
-        )
-    )
-    merged = (f"hll_sketch_estimate(hll_union_agg(set_{number}))" for number in range(len(sets)))
-    return dict(zip(sets, sketches.selectExpr(*merged).first()))
-
 
-def _exact_counts(rows: DataFrame, sets: Sequence[FieldSet]) -> dict[FieldSet, int]:
-    """The number of different value combinations of each set. All sets have the same size."""
-    if not sets:
-        return {}
-    stacked = ", ".join(f"{number}, {_listed(s)}" for number, s in enumerate(sets))
-    different = rows.selectExpr(f"stack({len(sets)}, {stacked})").distinct()
-    counts = different.groupBy(different.columns[0]).count().collect()
-    return {sets[number]: count for number, count in counts}
+    anchor: str
+    at_most: Counter[FieldSet]
+    hot_rows: DataFrame | None
+    in_other_rows: Counter[FieldSet]
+
+    def exactly(self, sets: Sequence[FieldSet]) -> dict[FieldSet, int]:
+        """The exact counts of sets that contain the anchor and all have the same size."""
+        counts = {chosen: self.in_other_rows[chosen] for chosen in sets}
+        if sets and self.hot_rows is not None:
+            stacked = ", ".join(f"{number}, `{'`, `'.join(s)}`" for number, s in enumerate(sets))
+            different = self.hot_rows.selectExpr(f"stack({len(sets)}, {stacked})").distinct()
+            for number, count in different.groupBy(different.columns[0]).count().collect():
+                counts[sets[number]] += count
+        return counts
+
+
+def _tally(
+    rows: DataFrame, anchor: str, sets: Sequence[FieldSet], block_rows: int, folder: str
+) -> _Tally:
+    rows = rows.select(*_fields_of(sets))
+    frequencies = rows.groupBy(F.xxhash64(anchor).alias("hot_hash")).count()
+    hot_values = files.spilled(frequencies.where(F.col("count") > block_rows), folder)
+    hot_count = hot_values.agg(F.zeroifnull(F.sum("count"))).first()[0]
+    if not hot_count:
+        counts = _summed_over_blocks(rows, [anchor], rows.count() / block_rows, sets)
+        return _Tally(anchor, counts, None, counts)
+
+    is_hot = F.xxhash64(rows[anchor]) == hot_values["hot_hash"]
+    other_rows = rows.join(hot_values, is_hot, "left_anti")
+    hot_rows = files.spilled(rows.join(hot_values, is_hot, "left_semi").distinct(), folder)
+    other_count = rows.count() - hot_count
+    counts = _summed_over_blocks(other_rows, [anchor], other_count / block_rows, sets)
+    bounds = _summed_over_blocks(hot_rows, rows.columns, hot_rows.count() / block_rows, sets)
+    return _Tally(anchor, counts + bounds, hot_rows, counts)
+
+
+def _summed_over_blocks(
+    rows: DataFrame, by: Sequence[str], blocks: float, sets: Sequence[FieldSet]
+) -> Counter[FieldSet]:
+    """Deal rows out to blocks by a hash of some fields, and add up each block's exact counts."""
+    sets = list(dict.fromkeys(sets))
+
+    def count_in_block(block: pa.Table) -> pa.Table:
+        @cache
+        def numbered(chosen: FieldSet) -> np.ndarray:
+            return pd.factorize(combined(chosen))[0]
+
+        def combined(chosen: FieldSet) -> np.ndarray:
+            """One integer per row, which is equal just where all the chosen fields are."""
+            if len(chosen) > 1:
+                return numbered(chosen[:-1]) * len(block) + numbered(chosen[-1:])
+            return block[chosen[0]].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+
+        counts = [np.count_nonzero(np.diff(np.sort(combined(chosen)))) + 1 for chosen in sets]
+        numbered.cache_clear()
+        return pa.table({"number": range(len(sets)), "count": counts})
+
+    spark, blocks = rows.sparkSession, max(math.ceil(blocks), 1)
+    tasks = min(blocks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    totals = (
+        rows.withColumn("_block", F.pmod(F.hash(*by), blocks))
+        .repartitionById(tasks, "_block")
+        .groupBy("_block")
+        .applyInArrow(count_in_block, "number long, count long")
+        .groupBy("number")
+        .sum("count")
+    )
+    return Counter({sets[number]: count for number, count in totals.collect()})
 
 
-def _listed(fields: FieldSet) -> str:
-    return ", ".join(f"`{field}`" for field in fields)
+def _fields_of(sets: Sequence[FieldSet]) -> list[str]:
+    return list(dict.fromkeys(field for chosen in sets for field in chosen))

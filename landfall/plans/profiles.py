@@ -1,8 +1,9 @@
-"""Exact profiles of the untyped fields of several feeds."""
+"""Exact profiles of the untyped fields of several feeds. Each feed is read once."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,18 +16,25 @@ from landfall.operators.bags import literal_rows, union_all
 FIT_PERCENT = 95
 
 _DECIMAL = values.INTEGER + r"(?:\.[0-9]{1,18})?"
+# The types that can be suggested, narrowest first, and the kinds of value that fit each.
+_FITTING_KINDS = {
+    "integer": ["integer"],
+    "decimal": ["integer", "decimal"],
+    "date": ["date"],
+    "time": ["time"],
+}
 
 
 def column_profile(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
     """Per field: its missing values by spelling, distinct values, greatest length and range.
 
-    Each feed is read once. Equal values are counted before they are shuffled, and all measures
-    are then taken from the different values, so a value that fills a column costs one row.
+    Equal values are counted before they are shuffled, and all measures are then taken from the
+    different values, so a value that fills a column costs one row.
     """
     value = F.col("value")
-    counted = _cells(feeds).groupBy("feed", "field", "value").agg(F.sum("weight").alias("weight"))
-    return counted.groupBy("feed", "field").agg(
-        F.sum("weight").alias("row_count"),
+    counted = _cells(feeds).groupBy("field_no", "value").count()
+    measures = counted.groupBy("field_no").agg(
+        F.sum("count").alias("row_count"),
         _rows_with(value.isNull()).alias("null_count"),
         _rows_with(F.trim(value) == "").alias("blank_count"),
         _rows_with(value == values.NULL_TEXT).alias("null_text_count"),
@@ -35,43 +43,65 @@ def column_profile(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
         F.min(value).alias("min_value"),
         F.max(value).alias("max_value"),
     )
+    return _for_every_field(feeds, measures)
 
 
 def suggest_types(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
     """Per field: how many values fit each type, and the narrowest type that nearly all fit.
 
-    Each task reduces its rows to one set of counters per field, so next to nothing is shuffled.
+    Each task reduces its rows to a few counters per field, so next to nothing is shuffled.
     """
-    fits = {
-        "integer": values.is_spelled("value", values.INTEGER),
-        "decimal": values.is_spelled("value", _DECIMAL),
-        "date": values.as_date("value").isNotNull(),
-        "time": values.as_time("value").isNotNull(),
-    }
-    counts = _cells(feeds).groupBy("feed", "field").agg(
-        _rows_with(~values.is_missing("value")).alias("present_count"),
-        *(_rows_with(fit).alias(f"{name}_count") for name, fit in fits.items()),
+    kind = (
+        F.when(values.is_spelled("value", values.INTEGER), "integer")
+        .when(values.is_spelled("value", _DECIMAL), "decimal")
+        .when(values.as_date("value").isNotNull(), "date")
+        .when(values.as_time("value").isNotNull(), "time")
+    )
+    counts = (
+        _cells(feeds)
+        .where(~values.is_missing("value"))
+        .groupBy("field_no", kind.alias("kind"))
+        .count()
+        .groupBy("field_no")
+        .agg(
+            F.sum("count").alias("present_count"),
+            *(
+                _rows_with(F.col("kind").isin(kinds)).alias(f"{name}_count")
+                for name, kinds in _FITTING_KINDS.items()
+            ),
+        )
     )
     present = F.col("present_count")
     suggestions = (
         F.when((present > 0) & (100 * F.col(f"{name}_count") >= FIT_PERCENT * present), name)
-        for name in fits
+        for name in _FITTING_KINDS
     )
-    return counts.withColumn("suggested_type", F.coalesce(*suggestions, F.lit("text")))
+    suggested = F.coalesce(*suggestions, F.lit("text"))
+    return _for_every_field(feeds, counts).withColumn("suggested_type", suggested)
 
 
 def _cells(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
-    """One row of weight 1 per value, and one of weight 0 per field so that empty feeds show."""
-    spark = next(iter(feeds.values())).sparkSession
-    fields = [(feed.name, field, 0) for feed in feeds for field in feed.fields]
-    cells = (
-        rows.unpivot([], list(feed.fields), "field", "value").withColumns(
-            {"feed": F.lit(feed.name), "weight": F.lit(1)}
+    """One row per ``value``. Its ``field_no`` counts through all feeds' fields."""
+    firsts = accumulate((len(feed.fields) for feed in feeds), initial=0)
+    return union_all(
+        rows.select(F.posexplode(F.array(*feed.fields)).alias("index", "value")).select(
+            (F.col("index") + first).alias("field_no"), "value"
         )
-        for feed, rows in feeds.items()
+        for (feed, rows), first in zip(feeds.items(), firsts)
+    )
+
+
+def _for_every_field(feeds: Mapping[Feed, DataFrame], measures: DataFrame) -> DataFrame:
+    """Put names in the place of ``field_no``. A field without values gets counts of 0."""
+    names = [(feed.name, field) for feed in feeds for field in feed.fields]
+    declared = literal_rows(
+        measures.sparkSession,
+        [(field_no, *name) for field_no, name in enumerate(names)],
+        "field_no int, feed string, field string",
     )
-    return union_all([*cells, literal_rows(spark, fields, "feed string, field string, weight int")])
+    counts = [column for column in measures.columns if column.endswith("_count")]
+    return declared.join(measures, "field_no", "left").drop("field_no").fillna(0, counts)
 
 
 def _rows_with(condition: Column) -> Column:
-    return F.sum(F.when(condition, F.col("weight")).otherwise(0))
+    return F.sum(F.when(condition, F.col("count")))

@@ -62,7 +62,8 @@ def column_features(lines: DataFrame, feed: Feed) -> DataFrame:
     cells = (
         records.records(lines)
         .where(csv_text.has_fields(record, len(feed.fields)))
-        .select("file_path", F.posexplode(csv_text.split_fields(record)).alias("index", "text"))
+        .select("file_path", F.posexplode(csv_text.written_fields(record)).alias("index", "text"))
+        .withColumn("text", csv_text.unquoted(F.col("text")))
         .withColumn("text", F.when(~values.is_missing("text"), F.trim("text")))
         .withColumn("number", values.as_amount("text").cast("double"))
     )

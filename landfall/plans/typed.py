@@ -34,23 +34,28 @@ def store_typed(database: Database, rows: DataFrame, feed: Feed, readers: Reader
     """Replace ``typed_<feed>`` with all rows; fields without a reader stay text.
 
     A value that is present but unreadable becomes null, and its field is named in the row's
-    ``bad_fields``. Such rows also go to ``faulty_<feed>``, in their original text.
+    ``bad_fields``. Such a row keeps its original text in ``as_sent``, from where it is copied to
+    ``faulty_<feed>``, so the input is parsed only once.
     """
     read = rows.select(*feed.columns).withColumns(
         {f"typed_{field}": reader(field) for field, reader in readers.items()}
     )
-    is_faulty = {
-        field: F.isnull(f"typed_{field}") & ~is_missing(field)
+    faults = (
+        F.when(F.isnull(f"typed_{field}") & ~is_missing(field), field).otherwise("")
         for field in feed.fields
         if field in readers
-    }
-    names = F.array(*(F.when(fault, field).otherwise("") for field, fault in is_faulty.items()))
-    judged = read.withColumn("bad_fields", F.array_remove(names, ""))
+    )
+    judged = read.withColumn("bad_fields", F.array_remove(F.array(*faults), "")).select(
+        *(F.col(f"typed_{name}").alias(name) if name in readers else name for name in feed.columns),
+        "bad_fields",
+        F.when(F.size("bad_fields") > 0, F.struct(*feed.columns)).alias("as_sent"),
+    )
+
+    def store_faulty(written: DataFrame) -> None:
+        faulty = written.where(F.isnotnull("as_sent")).select("as_sent.*", "bad_fields")
+        database.table(f"faulty_{feed.name}").replace(faulty)
 
-    faulty = judged.where(F.size("bad_fields") > 0).select(*feed.columns, "bad_fields")
-    database.table(f"faulty_{feed.name}").replace(faulty)
-    typed = (F.col(f"typed_{c}").alias(c) if c in readers else c for c in feed.columns)
-    return database.table(f"typed_{feed.name}").replace(judged.select(*typed, "bad_fields"))
+    return database.table(f"typed_{feed.name}").replace(judged, before_publishing=store_faulty)
 
 
 def delivery_events(invoices: DataFrame) -> DataFrame:

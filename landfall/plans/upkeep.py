@@ -131,7 +131,7 @@ def compact(raw: StoredTable, target_file_bytes: int = TARGET_FILE_BYTES) -> Sto
         .repartitionById(sum(file_counts), F.col("first_file") + F.pmod("place", "file_count"))
         .select(*rows.columns)
     )
-    return raw.replace(arranged, split_by=BY_MONTH, check=check_same_rows)
+    return raw.replace(arranged, split_by=BY_MONTH, before_publishing=check_same_rows)
 
 
 def file_layout(raw: StoredTable) -> DataFrame:

@@ -20,7 +20,8 @@ def invoice_line_typed(
     """Store the invoice lines with types, naming the fields of each row that cannot be read."""
     database = database or Database.scratch(spark)
     lines = read_feed(spark, export_dir, feeds.INVOICE_LINE)
-    return typed.store_typed(database, lines, feeds.INVOICE_LINE, typed.INVOICE_LINE_READERS).read()
+    table = typed.store_typed(database, lines, feeds.INVOICE_LINE, typed.INVOICE_LINE_READERS)
+    return table.read().drop("as_sent")
 
 
 def invoice_delivery_events(spark: SparkSession, export_dir: str) -> DataFrame:

@@ -138,14 +138,17 @@ class StoredTable:
         rows: DataFrame,
         receipt: Receipt | None = None,
         split_by: str | None = None,
-        check: Callable[[DataFrame], None] | None = None,
+        before_publishing: Callable[[DataFrame], None] | None = None,
     ) -> StoredTable:
-        """Replace rows and schema together. `check` sees the written rows first and may raise."""
+        """Replace rows and schema together.
+
+        `before_publishing` is given the written rows. If it raises, the table stays as it was.
+        """
         if not self._is_repeat(receipt):
             schema = rows.schema.toNullable()
             folders = self._write(rows, split_by)
-            if check:
-                check(self._read(folders, schema))
+            if before_publishing:
+                before_publishing(self._read(folders, schema))
             self._publish(receipt, schema=schema.jsonValue(), split_by=split_by, folders=folders)
         return self
 

@@ -20,9 +20,9 @@ from landfall.plans import current
 from landfall.plans.deliveries import quarantine_table
 from landfall.sources import landing
 from landfall.sources.tables import Database, Receipt
-from landfall.streaming.runner import computed_once, start
+from landfall.streaming.runner import compute, start
 
-_BY_MONTH_FOLDER = "regexp_extract(file_path, 'year=[0-9]+/month=[0-9]+', 0)"
+_BY_YEAR_FOLDER = "regexp_extract(file_path, '/year=([0-9]+)/')"
 
 
 def load_files(
@@ -61,8 +61,10 @@ def drop_repeats(
     database.table(name).create_if_missing(new_rows.schema)
 
     def write(batch: DataFrame, receipt: Receipt) -> None:
-        with computed_once(batch):
-            database.table(name).append(batch, receipt)
+        table = database.table(name)
+        if table.has(receipt):
+            compute(batch)
+        table.append(batch, receipt)
 
     return start(database, name, new_rows, write, every)
 
@@ -101,16 +103,15 @@ def validate_lines(
     good, bad, counts = outputs(lines)
     quarantine_table(database, feed).create_if_missing(bad.schema)
     database.table(feed.raw_name).create_if_missing(good.schema)
-    database.table(counts_name).create_if_missing(counts.schema, _BY_MONTH_FOLDER)
+    database.table(counts_name).create_if_missing(counts.schema, _BY_YEAR_FOLDER)
     return start(database, f"validate_{feed.name}", lines, write, every)
 
 
 def _line_counts(lines: DataFrame, feed: Feed) -> DataFrame:
     """What each line adds to its file's counts. A header adds zeros, so empty files show too."""
     record = csv_text.without_carriage_return(F.col("line_text"))
-    is_record = (F.col("line_no") > 1) & (record != "")
     is_good = csv_text.has_fields(record, len(feed.fields))
-    return lines.withColumn("is_good", F.when(is_record, is_good)).select(
+    return lines.withColumn("is_good", F.when(records.is_record(), is_good)).select(
         "file_path",
         F.col("is_good").eqNullSafe(True).cast("bigint").alias("good_records"),
         F.col("is_good").eqNullSafe(False).cast("bigint").alias("bad_records"),

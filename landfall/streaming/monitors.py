@@ -18,7 +18,7 @@ from landfall.streaming.runner import computed_once, start
 LATE_AFTER_SECONDS = 168 * 3600
 HEADER_DUE_SECONDS = 72 * 3600
 
-_BY_LANDING_MONTH = "trunc(landed_day, 'month')"
+_BY_LANDING_YEAR = "year(landed_day)"
 _FILE = ("feed", "landed_day", "file_id")
 _COUNTS = ("row_count", "late_rows", "untimed_rows")
 
@@ -29,17 +29,17 @@ def monitor_landings(
     """Keep ``daily_landings``: per feed and day, the rows and files, and the late or untimed rows.
 
     A file's rows may be spread over batches, so exact file counts cannot just be added up.
-    ``landed_files`` keeps the counts per file, and the touched months are totalled from it again.
+    ``landed_files`` keeps the counts per file, and the touched years are totalled from it again.
     """
     rows = union_all(_row_counts(feed, stream) for feed, stream in feeds.items())
-    database.table("landed_files").create_if_missing(rows.schema, _BY_LANDING_MONTH)
-    database.table("daily_landings").create_if_missing(_per_day(rows).schema, _BY_LANDING_MONTH)
+    database.table("landed_files").create_if_missing(rows.schema, _BY_LANDING_YEAR)
+    database.table("daily_landings").create_if_missing(_per_day(rows).schema, _BY_LANDING_YEAR)
 
     def write(batch: DataFrame, receipt: Receipt) -> None:
         landed_files = database.table("landed_files")
-        months = merge(landed_files, batch, _per_file, receipt)
-        days = _per_day(landed_files.read(months))
-        rewrite(database.table("daily_landings"), months, days, receipt)
+        years = merge(landed_files, batch, _per_file, receipt)
+        days = _per_day(landed_files.read(years))
+        rewrite(database.table("daily_landings"), years, days, receipt)
 
     return start(database, "daily_landings", rows, write, every)
 

@@ -16,6 +16,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys for the progress report would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -47,14 +49,19 @@ def start(
         return writer.start(checkpointLocation=f"{database.location}/_streams/{name}")
 
 
-@contextmanager
-def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
-    """Compute all of a batch and keep it while the block runs.
+def compute(batch: DataFrame) -> None:
+    """Compute all of a batch without writing it.
 
     A stateful stream saves its state as its batch is computed, which therefore has to happen even
     if every table already has the batch.
     """
-    batch.persist().count()
+    batch.write.format("noop").mode("append").save()
+
+
+@contextmanager
+def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
+    """`compute` a stateful stream's batch, and keep it for a block that reads it several times."""
+    compute(batch.persist())
     try:
         yield batch
     finally:
