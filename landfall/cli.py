@@ -24,7 +24,13 @@ QUERIES = {
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__
 }
-WATCHES = ("distinct-lines", "current-items", "validate-lines", "daily-landings", "overdue-invoices")
+WATCHES = (
+    "distinct-lines",
+    "current-items",
+    "validate-lines",
+    "daily-landings",
+    "overdue-invoices",
+)
 MEGABYTE = 1024 * 1024
 
 
@@ -98,6 +104,15 @@ def _compact(args: Namespace) -> None:
         upkeep.compact(args.database.table(feed.raw_name), args.file_mb * MEGABYTE)
 
 
+def _tables(args: Namespace) -> None:
+    """List the stored tables with the folders that they no longer read, and register them."""
+    for table in args.database.tables():
+        table.register()
+        print(f"{table.name}: version {table.version}, {len(table.folders)} folders")
+        for folder in table.unused_folders():
+            print(f"  unused: {folder}")
+
+
 def _mart(args: Namespace) -> None:
     """Load every landed year of the seven feeds once, and build the sales mart."""
     mart.load_and_build(args.database, args.landing_root)
@@ -192,6 +207,7 @@ def _parser() -> ArgumentParser:
     options.add_argument("--run-id", required=True, help="starting the same run again does nothing")
     options = command("compact", _compact, database, feeds())
     options.add_argument("--file-mb", type=int, default=upkeep.TARGET_FILE_BYTES // MEGABYTE)
+    command("tables", _tables, database)
     command("mart", _mart, landing, database)
     options = command("export", _export, landing, export, feeds())
     options.add_argument("--lines-only", action="store_true", help="for files that would not load")

@@ -23,35 +23,31 @@ def without_carriage_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def field_count(record: Column, separator: str = ",") -> Column:
-    """The number of fields, or null if the quoting is not sound.
-
-    With the wholly quoted fields emptied, a sound record has no quote left and only the
-    separators that count.
-    """
-    other = f"[^{re.escape(separator)}]"
-    # The pattern starts with a plain character, which the matcher can skip ahead to.
-    quoted_field = f'"(?<!{other}")[^"]*+"(?:"[^"]*+")*+(?!{other})'
-    emptied = F.regexp_replace(record, quoted_field, "")
-    bare = F.when(record.contains('"'), emptied).otherwise(record)
-    return F.when(~bare.contains('"'), _occurrences(bare, separator) + 1)
+def has_fields(record: Column, count: int, separator: str = ",") -> Column:
+    """Whether the record is soundly quoted and has exactly this many fields."""
+    return _is_sound(record, separator, further_fields=f"{{{count - 1}}}")
 
 
-def has_fields(record: Column, count: Column | int, separator: str = ",") -> Column:
-    """Whether the record is soundly quoted and has exactly this many fields."""
-    return field_count(record, separator).eqNullSafe(count)
+def field_count(record: Column, separator: str = ",") -> Column:
+    """The number of fields, or null if the quoting is not sound. `has_fields` is cheaper."""
+    is_sound = _is_sound(record, separator, further_fields="*")
+    return F.when(is_sound, F.size(written_fields(record, separator)))
 
 
 def written_fields(record: Column, separator: str = ",") -> Column:
     """The fields of a soundly quoted record as they are written, for `unquoted` to read."""
     escaped = re.escape(separator)
-    field = F.lit(f'{escaped}({QUOTED_FIELD}|[^{escaped}"]*+)')
+    field = F.lit(f"{escaped}({_field(separator)})")
     with_quotes = F.regexp_extract_all(F.concat(F.lit(separator), record), field)
     return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, escaped))
 
 
 def split_fields(record: Column, separator: str = ",") -> Column:
-    """The values of a soundly quoted record, as an array. Nothing is trimmed."""
+    """The values of a soundly quoted record, as an array. Nothing is trimmed.
+
+    Unquoting in one loop, and not once per column, keeps the generated code short enough for the
+    JVM to compile.
+    """
     return F.transform(written_fields(record, separator), unquoted)
 
 
@@ -64,7 +60,7 @@ def unquoted(field: Column) -> Column:
 
 def has_odd_quotes(line: Column) -> Column:
     """Whether the line opens a quoted field that it does not close, or the other way about."""
-    return _occurrences(line, '"') % 2 == 1
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
 
 
 def header_names(line: Column) -> Column:
@@ -78,5 +74,10 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def _occurrences(text: Column, ascii_character: str) -> Column:
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(ascii_character)))
+def _field(separator: str) -> str:
+    return f'(?:{QUOTED_FIELD}|[^{re.escape(separator)}"]*+)'
+
+
+def _is_sound(record: Column, separator: str, further_fields: str) -> Column:
+    field = _field(separator)
+    return record.rlike(rf"\A{field}(?:{re.escape(separator)}{field}){further_fields}+\z")

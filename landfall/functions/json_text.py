@@ -26,5 +26,10 @@ def parsed(text: Column) -> Column:
 
 def string_member(value: Column, name: str) -> Column:
     """A member of a JSON object if it is a string; a number or object is not made into text."""
-    member = F.try_variant_get(value, f"$.{name}", "variant")
-    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
+    # Every JSON value can be cast to a string, but only a string can be cast to binary.
+    return F.try_variant_get(value, f"$.{name}", "binary").cast("string")
+
+
+def strings_in(value: Column, path: str = "$") -> Column:
+    """Those elements of the JSON array at `path` that are strings, or null if no array is there."""
+    return F.array_compact(F.try_variant_get(value, path, "array<binary>").cast("array<string>"))

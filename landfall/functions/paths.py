@@ -26,7 +26,7 @@ def starts_with_any(path: Column, prefixes: Iterable[str]) -> Column:
 
 
 def is_month_csv(path: Column, feeds: Sequence[Feed], all_years: bool = False) -> Column:
-    """Whether the path is a ``.csv`` file directly in a numbered month folder of one of the feeds."""
+    """Whether the path is a ``.csv`` file directly in one of the feeds' numbered month folders."""
     if all_years:
         prefixes = [f"{feed.folder}/" for feed in feeds]
     else:
@@ -37,7 +37,7 @@ def is_month_csv(path: Column, feeds: Sequence[Feed], all_years: bool = False) -
 
 
 def is_in_external_table(path: Column, feeds: Sequence[Feed]) -> Column:
-    """Whether a feed's path patterns take the file: it is visible and below a month of its years."""
+    """Whether a feed's path patterns take the file: it is visible, below a month of its years."""
     prefixes = (f"{feed.folder}/year={year}/month=" for feed in feeds for year in feed.years)
     return starts_with_any(path, prefixes) & ~is_hidden(path)
 

@@ -6,7 +6,7 @@ never an error, so one junk value cannot fail a job. No result depends on the se
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ AMOUNT = "-?[0-9]{1,15}(?:[.,][0-9]{1,3})?"
 DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 TIME = DATE + " (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 NULL_TEXT = "NULL"
+OPEN_END = "9999-12-31 23:59:59"
 
 
 def is_missing(text: Column | str) -> Column:
@@ -64,9 +65,20 @@ def row_hash(columns: Iterable[Column | str]) -> Column:
     return F.xxhash64(*(F.xxhash64(column) for column in columns))
 
 
-def row_digest(columns: Iterable[Column | str]) -> Column:
-    """The SHA-256 of text columns: 32 bytes that stand in for a wide row in a shuffle."""
-    return F.unhex(F.sha2(F.to_json(F.array(*columns)), 256))
+def checksum(columns: Iterable[Column | str]) -> Column:
+    """An aggregate that depends on the rows and their repeats, but not on their order."""
+    return F.sum(row_hash(columns).cast("decimal(38,0)"))
+
+
+def row_digest(columns: Sequence[str]) -> Column:
+    """Sixteen bytes of the SHA-256 of text columns, to stand in for a wide row in a shuffle.
+
+    The values are preceded by their lengths, so no two different rows are hashed as the same
+    text. Among a trillion rows, the chance that any two share a digest is about 1 in 10**15.
+    """
+    lengths = (f"ifnull(string(octet_length(`{column}`)), '')" for column in columns)
+    text = F.concat_ws(",", *map(F.expr, lengths), *columns)
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
 
 
 def _if_spelled(text: Column | str, pattern: str) -> Column:

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from landfall.functions.values import row_hash
+from landfall.functions.values import checksum
 
 CHUNK_COPIES = 10_000
 
@@ -43,6 +44,20 @@ def halved(rows: DataFrame, chunk_copies: int = CHUNK_COPIES) -> DataFrame:
     return rest.unionByName(whole_chunks).withColumn("copy", copies).select(*rows.columns)
 
 
+def without_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per key within each Arrow batch, without a shuffle and without state.
+
+    On a stream, `dropDuplicates` has no map-side step of its own. This is one.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch[key]
+            yield batch.take(pc.index_in(keys.unique(), keys))
+
+    return rows.mapInArrow(thin_out, rows.schema)
+
+
 def copies_on_each_side(left: DataFrame, right: DataFrame) -> DataFrame:
     """Each different row of two frames, with its ``left_copies`` and ``right_copies``."""
     both = union_all(
@@ -55,8 +70,6 @@ def copies_on_each_side(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def checksums(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Per group, ``row_count`` and a ``checksum`` that depends on the rows but not their order."""
-    return rows.groupBy(*groups).agg(
-        F.count("*").alias("row_count"),
-        F.sum(row_hash(rows.columns).cast("decimal(38,0)")).alias("checksum"),
-    )
+    """Per group, the ``row_count`` and the ``checksum`` of all columns."""
+    totals = F.count("*").alias("row_count"), checksum(rows.columns).alias("checksum")
+    return rows.groupBy(*groups).agg(*totals)

@@ -6,7 +6,7 @@ file together, so one huge file is spread over the cluster like many small ones.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,28 +40,30 @@ def is_record() -> Column:
     return (F.col("line_no") > 1) & ~F.col("line_text").isin("", "\r")
 
 
-def declared_width(feeds: Sequence[Feed]) -> Column:
-    """The number of fields that the line's feed declares."""
-    return paths.of_feed(F.col("file_path"), feeds, lambda feed: len(feed.fields))
-
-
-def as_rows(records: DataFrame, feed: Feed, value_at: Callable[[int], Column]) -> DataFrame:
-    """File, line, the feed's fields by their index from 0, and the folder's year and month."""
-    fields = (value_at(index).alias(field) for index, field in enumerate(feed.fields))
-    return records.select(*PLACE, *fields).withColumns(paths.folder_columns(F.col("file_path")))
+def is_good(feeds: Sequence[Feed]) -> Column:
+    """Whether a line is soundly quoted and has as many fields as its feed declares."""
+    record = csv_text.without_carriage_return(F.col("line_text"))
+    return paths.of_feed(
+        F.col("file_path"), feeds, lambda feed: csv_text.has_fields(record, len(feed.fields))
+    )
 
 
-def split_rows(records: DataFrame, feed: Feed, indexes: str | None = None) -> DataFrame:
-    """Split soundly quoted records into the feed's fields.
+def as_rows(split: DataFrame, feed: Feed, indexes: str | None = None) -> DataFrame:
+    """File, line, the array ``fields`` as the feed's fields, and the folder's year and month.
 
     Fields bind by position, unless `indexes` names an array of where each stands, from 0.
     """
+    fields = (
+        F.get("fields", F.get(indexes, index) if indexes else index).alias(field)
+        for index, field in enumerate(feed.fields)
+    )
+    return split.select(*PLACE, *fields).withColumns(paths.folder_columns(F.col("file_path")))
 
-    def value_at(index: int) -> Column:
-        return csv_text.unquoted(F.get("written", F.get(indexes, index) if indexes else index))
 
-    split = records.withColumn("written", csv_text.written_fields(F.col("record")))
-    return as_rows(split, feed, value_at)
+def split_rows(records: DataFrame, feed: Feed, indexes: str | None = None) -> DataFrame:
+    """Split soundly quoted records, and bind their fields as `as_rows` does."""
+    split = records.withColumn("fields", csv_text.split_fields(F.col("record")))
+    return as_rows(split, feed, indexes)
 
 
 def good_rows(records: DataFrame, feed: Feed) -> DataFrame:
@@ -71,9 +73,14 @@ def good_rows(records: DataFrame, feed: Feed) -> DataFrame:
 
 def bad_records(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """The records that `good_rows` leaves out, with their ``reason`` and ``field_count``."""
-    found, expected = csv_text.field_count(F.col("record")), declared_width(feeds)
-    bad = records.where(~found.eqNullSafe(expected)).withColumn("field_count", found)
-    return bad.select(*PLACE, "line_text", fault(expected).alias("reason"), "field_count")
+    declared = paths.of_feed(F.col("file_path"), feeds, lambda feed: len(feed.fields))
+    return explained(records.where(~is_good(feeds)), declared)
+
+
+def explained(bad: DataFrame, expected: Column | int) -> DataFrame:
+    """Place and text of records that lack the expected number of fields, and what is wrong."""
+    counted = bad.withColumn("field_count", csv_text.field_count(F.col("record")))
+    return counted.select(*PLACE, "line_text", fault(expected).alias("reason"), "field_count")
 
 
 def fault(expected: Column | int) -> Column:

@@ -63,10 +63,15 @@ def raw_zone_contents(database: Database, feeds: Sequence[Feed]) -> DataFrame:
 
 
 def reconcile(landed: DataFrame, raw: DataFrame) -> DataFrame:
-    """Compare a raw table with what has landed, row by row, and total the differences by folder."""
+    """Compare a raw table with what has landed, row by row, and total the differences by folder.
+
+    Only each row's folder and digest are shuffled.
+    """
+    fields = [column for column in raw.columns if column not in FOLDER_COLUMNS]
+    narrow = (*FOLDER_COLUMNS, row_digest(fields).alias("digest"))
     excess = F.col("right_copies") - F.col("left_copies")
     return (
-        copies_on_each_side(landed.select(*raw.columns), raw)
+        copies_on_each_side(landed.select(*narrow), raw.select(*narrow))
         .groupBy(*FOLDER_COLUMNS)
         .agg(
             F.sum("left_copies").alias("landed_rows"),
@@ -88,13 +93,17 @@ def repeated_ids(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
         )
         for feed, rows in feeds.items()
     )
+    # Two distinct counts beside a plain one would shuffle each row three times; this takes two.
+    key = ("feed", "key_id")
     return (
         identified.where(F.isnotnull("key_id"))
-        .groupBy("feed", "key_id")
+        .groupingSets([(*key, "version"), (*key, "file_id")], *key, "version", "file_id")
+        .count()
+        .groupBy(*key)
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("version").alias("version_count"),
-            F.count_distinct("file_id").alias("file_count"),
+            F.sum(F.when(F.isnotnull("version"), F.col("count"))).alias("row_count"),
+            F.count("version").alias("version_count"),
+            F.count("file_id").alias("file_count"),
         )
         .where(F.col("row_count") > 1)
     )

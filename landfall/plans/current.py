@@ -6,13 +6,11 @@ late, split or replayed, and the table ends up the same.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landfall.feeds import CUSTOMER, Feed
+from landfall.feeds import Feed
 from landfall.functions.values import as_id, as_time
 from landfall.operators.merge import by_id_range, merge, rewrite
 from landfall.operators.ordered import validity_periods
@@ -69,7 +67,9 @@ def extend_customer_history(
     """
     keys = ["customer_id", "valid_from"]
     wanted = ("landed_at", *TRACKED_FIELDS)
-    keyed = batch.withColumns({"customer_id": as_id("CustomerID"), "valid_from": as_time("ValidFrom")})
+    keyed = batch.withColumns(
+        {"customer_id": as_id("CustomerID"), "valid_from": as_time("ValidFrom")}
+    )
     is_usable = F.isnotnull("customer_id") & F.isnotnull("valid_from")
     rejected = keyed.where(~is_usable).drop(*keys)
     _reject(database.table("rejected_customer_versions"), rejected, receipt)
@@ -83,7 +83,8 @@ def extend_customer_history(
     parts = merge(versions, usable, winners, receipt)
 
     periods = validity_periods(versions.read(parts), "customer_id", TRACKED_FIELDS)
-    history = database.table("customer_history").create_if_missing(periods.schema, versions.split_by)
+    history = database.table("customer_history")
+    history.create_if_missing(periods.schema, versions.split_by)
     rewrite(history, parts, periods, receipt)
     return history
 
@@ -108,11 +109,12 @@ def changed_fields(rows: DataFrame, feed: Feed, key: str, is_old: Column) -> Dat
             F.max("version").alias("new"),
         )
     )
-    per_field = ", ".join(f"'{field}', old.`{field}`, new.`{field}`" for field in compared)
+    entries = [f"'{field}', old.`{field}`, new.`{field}`" for field in compared]
+    entries.append("'*', NULL, NULL")
     pairs = states.where("NOT old <=> new").selectExpr(
         key,
         "old IS NULL AS is_new",
-        f"stack({len(compared) + 1}, {per_field}, '*', NULL, NULL) AS (field, old_value, new_value)",
+        f"stack({len(entries)}, {', '.join(entries)}) AS (field, old_value, new_value)",
     )
     return pairs.where("if(is_new, field = '*', NOT old_value <=> new_value)").drop("is_new")
 

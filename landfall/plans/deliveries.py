@@ -51,12 +51,10 @@ def load_all_strictly(
     ('no_files', 'bad_path', 'bad_record' or 'loaded') and, if loaded, ``raw_rows``.
     """
     path = F.col("file_path")
-    record = csv_text.without_carriage_return(F.col("line_text"))
-    is_good = csv_text.has_fields(record, records.declared_width(feeds))
     per_file = (
         lines.where(paths.is_in_external_table(path, feeds))
         .groupBy("file_path")
-        .agg(F.bool_or(records.is_record() & ~is_good).alias("has_bad_record"))
+        .agg(F.bool_or(records.is_record() & ~records.is_good(feeds)).alias("has_bad_record"))
     )
     per_feed = per_file.groupBy(paths.of_feed(path, feeds, lambda feed: feed.name)).agg(
         F.count("*"),
@@ -113,15 +111,13 @@ def load_by_header(database: Database, lines: DataFrame, feed: Feed) -> StoredTa
         _set_aside(database.table(f"skipped_files_{feed.name}"), skipped)
 
         layouts = headers.where(is_usable).drop("unclear_fields")
-        bound = (
-            lookup(records.records(lines), layouts, ["file_path"], spread_by="line_no", how="inner")
-            .withColumn("field_count", csv_text.field_count(F.col("record")))
-            .withColumn("reason", records.fault(F.col("width")))
+        bound = lookup(records.records(lines), layouts, ["file_path"], "line_no", how="inner")
+        record, width, usual_width = F.col("record"), F.col("width"), len(feed.fields)
+        is_good = F.when(width == usual_width, csv_text.has_fields(record, usual_width)).otherwise(
+            csv_text.field_count(record).eqNullSafe(width)
         )
-        is_good = F.col("field_count").eqNullSafe(F.col("width"))
         good = records.split_rows(bound.where(is_good), feed, "indexes")
-        bad = bound.where(~is_good).select(*PLACE, "line_text", "reason", "field_count")
-        return _store(database, feed, good, bad)
+        return _store(database, feed, good, records.explained(bound.where(~is_good), width))
 
 
 def load_multiline(database: Database, lines: DataFrame, feed: Feed) -> StoredTable:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.feeds import Feed
@@ -22,13 +22,14 @@ HOT_ONE_IN = 200
 def value_sketches(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
     """A HyperLogLog ``sketch`` of the non-null values per feed, field and year."""
 
-    def sketched(feed: Feed, rows: DataFrame) -> DataFrame:
+    def sketch(field: str) -> Column:
         # Values are hashed first because the sketch would take empty text for no value.
-        sketches = (
-            F.hll_sketch_agg(F.when(F.isnotnull(field), F.xxhash64(field)), SKETCH_LG_K).alias(field)
-            for field in feed.fields
-        )
-        per_field = rows.groupBy("year").agg(*sketches).unpivot("year", None, "field", "sketch")
+        hashed = F.when(F.isnotnull(field), F.xxhash64(field))
+        return F.hll_sketch_agg(hashed, SKETCH_LG_K).alias(field)
+
+    def sketched(feed: Feed, rows: DataFrame) -> DataFrame:
+        per_year = rows.groupBy("year").agg(*map(sketch, feed.fields))
+        per_field = per_year.unpivot("year", None, "field", "sketch")
         return per_field.select(F.lit(feed.name).alias("feed"), "field", "year", "sketch")
 
     return union_all(sketched(feed, rows) for feed, rows in feeds.items())

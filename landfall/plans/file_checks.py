@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.feeds import FEEDS, Feed
 from landfall.functions import csv_text, paths
+from landfall.functions.values import checksum
 from landfall.operators import records
+from landfall.operators.bags import union_all
 from landfall.operators.joins import lookup
 from landfall.operators.ordered import with_total_before
 from landfall.operators.records import PLACE
@@ -83,23 +85,46 @@ def path_audit(lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
 def duplicate_files(lines: DataFrame) -> DataFrame:
     """CSV files with the same records, in the same order, as one that landed before them.
 
-    Headers, line ends and blank lines do not count. Files are grouped by fingerprint and each is
-    matched with its group's original only, so a thousand copies give a thousand rows.
+    Headers, line ends and blank lines do not count.
     """
     prints = _fingerprints(lines.where(F.col("file_path").endswith(".csv")))
-    prints = files.spilled(prints, files.work_folder(lines.sparkSession, "fingerprints"))
-    same_content = ["record_count", "fingerprint"]
+    copies = _later_copies(prints, "file_path", ["record_count", "fingerprint"])
+    return copies.select("file_path", F.col("original").alias("original_path"), "record_count")
+
+
+def resent_files(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
+    """Files of exported feeds that hold the same rows as one that landed before them.
+
+    Exports keep no line order, so a file's content is the count and checksum of its rows. Each
+    task reduces its rows to one such pair per file, and only those are shuffled.
+    """
+    prints = union_all(
+        rows.groupBy(F.lit(feed.name).alias("feed"), "file_id").agg(
+            F.min("landed_at").alias("landed_at"),
+            F.count("*").alias("row_count"),
+            checksum(feed.fields).alias("checksum"),
+        )
+        for feed, rows in feeds.items()
+    )
+    copies = _later_copies(prints, "file_id", ["feed", "row_count", "checksum"])
+    return copies.selectExpr("feed", "file_id", "original AS original_file_id", "row_count")
+
+
+def _later_copies(prints: DataFrame, file: str, content: Sequence[str]) -> DataFrame:
+    """The files that are not the first to land with their content, each with that ``original``.
+
+    A file is matched with its group's original only, so a thousand copies give a thousand rows.
+    """
+    prints = files.spilled(prints, files.work_folder(prints.sparkSession, "fingerprints"))
+    first = F.min(F.struct("landed_at", file))
     originals = (
-        prints.groupBy(*same_content)
-        .agg(F.min(F.struct("landed_at", "file_path")).alias("first"), F.count("*").alias("files"))
+        prints.groupBy(*content)
+        .agg(first[file].alias("original"), F.count("*").alias("files"))
         .where(F.col("files") > 1)
-        .select(*same_content, F.col("first.file_path").alias("original_path"))
-    )
-    return (
-        lookup(prints, originals, same_content, spread_by="file_path", how="inner")
-        .where(F.col("file_path") != F.col("original_path"))
-        .select("file_path", "original_path", "record_count")
+        .drop("files")
     )
+    matched = lookup(prints, originals, content, spread_by=file, how="inner")
+    return matched.where(F.col(file) != F.col("original"))
 
 
 def _fingerprints(lines: DataFrame) -> DataFrame:

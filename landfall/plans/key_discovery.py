@@ -122,18 +122,35 @@ def _summed_over_blocks(
     sets = list(dict.fromkeys(sets))
 
     def count_in_block(block: pa.Table) -> pa.Table:
-        @cache
-        def numbered(chosen: FieldSet) -> np.ndarray:
-            return pd.factorize(combined(chosen))[0]
-
-        def combined(chosen: FieldSet) -> np.ndarray:
-            """One integer per row, which is equal just where all the chosen fields are."""
-            if len(chosen) > 1:
-                return numbered(chosen[:-1]) * len(block) + numbered(chosen[-1:])
-            return block[chosen[0]].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+        codes = {
+            field: block[field].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+            for field in block.column_names
+        }
+        most_varied_first = sorted(codes, key=lambda field: -codes[field].max())
 
-        counts = [np.count_nonzero(np.diff(np.sort(combined(chosen)))) + 1 for chosen in sets]
-        numbered.cache_clear()
+        @cache
+        def ambiguous(chosen: FieldSet) -> tuple[np.ndarray, np.ndarray]:
+            """The rows that share their combination with another row, and its number.
+
+            A row that is alone stays so when fields are added, and need not be looked at again.
+            """
+            if not chosen:
+                return np.arange(len(block)), np.zeros(len(block), np.int64)
+            places, numbers = refined(chosen)
+            numbers = pd.factorize(numbers)[0]
+            is_shared = np.bincount(numbers)[numbers] > 1
+            return places[is_shared], numbers[is_shared]
+
+        def refined(chosen: FieldSet) -> tuple[np.ndarray, np.ndarray]:
+            places, numbers = ambiguous(chosen[:-1])
+            return places, numbers * len(block) + codes[chosen[-1]][places]
+
+        def count(chosen: FieldSet) -> int:
+            _, numbers = refined(tuple(sorted(chosen, key=most_varied_first.index)))
+            return len(block) - np.count_nonzero(np.diff(np.sort(numbers)) == 0)
+
+        counts = [count(chosen) for chosen in sets]
+        ambiguous.cache_clear()
         return pa.table({"number": range(len(sets)), "count": counts})
 
     spark, blocks = rows.sparkSession, max(math.ceil(blocks), 1)

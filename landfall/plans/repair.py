@@ -48,7 +48,7 @@ def repair_and_replay(database: Database, feed: Feed) -> StoredTable:
         entries = repaired.select(*PLACE, "line_text", "reason", "repair", "fields")
         log = database.table(f"repairs_{feed.name}").create_if_missing(entries.schema)
         log.append(entries, receipt)
-        raw.append(records.as_rows(repaired, feed, F.col("fields").getItem), receipt)
+        raw.append(records.as_rows(repaired, feed), receipt)
         quarantine.replace(attempts.where(F.isnull("repair")).drop("repair", "fields"))
     return log
 

@@ -28,6 +28,7 @@ INVOICE_LINE_READERS: Readers = {
     "LastEditedBy": as_id,
     "LastEditedWhen": as_time,
 }
+ITEM_JSON_FIELDS = ("CustomFields", "Tags")
 
 
 def store_typed(database: Database, rows: DataFrame, feed: Feed, readers: Readers) -> StoredTable:
@@ -61,11 +62,8 @@ def store_typed(database: Database, rows: DataFrame, feed: Feed, readers: Reader
 def delivery_events(invoices: DataFrame) -> DataFrame:
     """One row per element of ``Events`` in each invoice's JSON; broken JSON gives no rows."""
     document = json_text.parsed(F.col("ReturnedDeliveryData"))
-    events = invoices.select(
-        "InvoiceID",
-        "file_id",
-        F.posexplode(F.try_variant_get(document, "$.Events", "array<variant>")).alias("at", "event"),
-    )
+    listed = F.try_variant_get(document, "$.Events", "array<variant>")
+    events = invoices.select("InvoiceID", "file_id", F.posexplode(listed).alias("at", "event"))
     members = events.select(
         "InvoiceID",
         "file_id",
@@ -76,3 +74,19 @@ def delivery_events(invoices: DataFrame) -> DataFrame:
     )
     time = F.col("event_time")
     return members.withColumn("event_time", F.when(time == F.trim(time), as_time(time)))
+
+
+def item_attributes(items: DataFrame) -> DataFrame:
+    """Put ``origin`` and ``tags`` in the place of the JSON in ``CustomFields`` and ``Tags``.
+
+    ``tags`` lists the different strings in ``Tags``, sorted. Senders repeat that list inside
+    ``CustomFields``, which stands in if ``Tags`` is no JSON array. Without either, it is null.
+    """
+    documents = items.withColumns({f: json_text.parsed(F.col(f)) for f in ITEM_JSON_FIELDS})
+    custom, tags = F.col("CustomFields"), F.col("Tags")
+    listed = F.coalesce(json_text.strings_in(tags), json_text.strings_in(custom, "$.Tags"))
+    return documents.select(
+        *items.drop(*ITEM_JSON_FIELDS).columns,
+        json_text.string_member(custom, "Origin").alias("origin"),
+        F.sort_array(F.array_distinct(listed)).alias("tags"),
+    )

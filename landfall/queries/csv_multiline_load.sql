@@ -13,7 +13,8 @@ counted AS (
     WHERE line_no > 1
 ),
 numbered AS (
-    SELECT *, max(line_no) FILTER (starts) OVER (PARTITION BY file_path ORDER BY line_no) AS first_line
+    SELECT *,
+        max(line_no) FILTER (starts) OVER (PARTITION BY file_path ORDER BY line_no) AS first_line
     FROM counted
 ),
 joined AS (

@@ -32,7 +32,8 @@ walks(customer_id, reached, earlier) AS (
     WHERE payer IS NOT NULL AND NOT list_contains(earlier, reached)
 )
 SELECT customer_id,
-    CASE WHEN id IS NULL THEN 'dead_end' WHEN payer IS NULL THEN 'resolved' ELSE 'loop' END AS status,
+    CASE WHEN id IS NULL THEN 'dead_end' WHEN payer IS NULL THEN 'resolved' ELSE 'loop' END
+        AS status,
     if(status = 'resolved', reached, NULL) AS root_id,
     if(status = 'resolved', len(earlier), NULL)::INT AS hops
 FROM walks LEFT JOIN links ON id = reached

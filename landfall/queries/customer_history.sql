@@ -13,7 +13,8 @@ WITH versions AS (
 ),
 changes AS (
     FROM versions
-    QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY customer_id ORDER BY valid_from)
+    QUALIFY tracked
+        IS DISTINCT FROM lag(tracked) OVER (PARTITION BY customer_id ORDER BY valid_from)
 )
 SELECT customer_id, valid_from,
     lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) AS valid_to,

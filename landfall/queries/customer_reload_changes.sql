@@ -39,11 +39,13 @@ new_state AS (
 ),
 old_values AS (
     FROM old_state UNPIVOT INCLUDE NULLS (old_value FOR field IN (COLUMNS(* EXCLUDE (
-        customer_id, CustomerID, LastEditedBy, ValidFrom, ValidTo, year, month, file_id, landed_at))))
+        customer_id, CustomerID, LastEditedBy, ValidFrom, ValidTo, year, month, file_id, landed_at
+    ))))
 ),
 new_values AS (
     FROM new_state UNPIVOT INCLUDE NULLS (new_value FOR field IN (COLUMNS(* EXCLUDE (
-        customer_id, CustomerID, LastEditedBy, ValidFrom, ValidTo, year, month, file_id, landed_at))))
+        customer_id, CustomerID, LastEditedBy, ValidFrom, ValidTo, year, month, file_id, landed_at
+    ))))
 )
 SELECT customer_id, field, old_value, new_value
 FROM old_values JOIN new_values USING (customer_id, field)

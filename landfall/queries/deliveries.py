@@ -71,7 +71,8 @@ def csv_record_repair(
     ``fields`` that were replayed; both are null for a record that stays in quarantine.
     """
     database = database or Database.scratch(spark)
-    deliveries.load_tolerantly(database, read_lines(spark, export_dir), INVOICE_LINE, all_years=True)
+    lines = read_lines(spark, export_dir)
+    deliveries.load_tolerantly(database, lines, INVOICE_LINE, all_years=True)
     repaired = repair.repair_and_replay(database, INVOICE_LINE).read()
     remaining = deliveries.quarantine_table(database, INVOICE_LINE).read().drop("field_count")
     return repaired.unionByName(remaining, allowMissingColumns=True)

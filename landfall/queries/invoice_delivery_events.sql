@@ -1,7 +1,8 @@
 -- One row per element of each invoice's Events array.
 WITH documents AS (
     SELECT InvoiceID, file_id,
-        json_extract(if(json_valid(ReturnedDeliveryData), ReturnedDeliveryData, NULL), '$.Events[*]')
+        json_extract(if(json_valid(ReturnedDeliveryData), ReturnedDeliveryData, NULL),
+            '$.Events[*]')
             AS events
     FROM sales_invoice
 ),

@@ -2,14 +2,16 @@
 WITH headers AS (
     SELECT TRY_CAST(regexp_extract(InvoiceID, '^ *(\d{1,18}) *$', 1) AS BIGINT) AS invoice_id,
         max(TRY_CAST(regexp_extract(TotalDryItems, '^ *(\d{1,18}) *$', 1) AS BIGINT)
-            + TRY_CAST(regexp_extract(TotalChillerItems, '^ *(\d{1,18}) *$', 1) AS BIGINT)) AS stated
+            + TRY_CAST(regexp_extract(TotalChillerItems, '^ *(\d{1,18}) *$', 1) AS BIGINT))
+            AS stated
     FROM sales_invoice
     WHERE invoice_id IS NOT NULL
     GROUP BY ALL
 ),
 details AS (
     SELECT TRY_CAST(regexp_extract(InvoiceID, '^ *(\d{1,18}) *$', 1) AS BIGINT) AS invoice_id,
-        count(DISTINCT TRY_CAST(regexp_extract(InvoiceLineID, '^ *(\d{1,18}) *$', 1) AS BIGINT)) AS n
+        count(DISTINCT TRY_CAST(regexp_extract(InvoiceLineID, '^ *(\d{1,18}) *$', 1) AS BIGINT))
+            AS n
     FROM sales_invoice_line
     WHERE invoice_id IS NOT NULL
     GROUP BY ALL

@@ -37,7 +37,8 @@ dated AS (
 ),
 calendar AS (
     SELECT *,
-        unnest((SELECT generate_series(min(first_day), max(first_day), INTERVAL 1 MONTH) FROM dated))
+        unnest((SELECT generate_series(min(first_day), max(first_day), INTERVAL 1 MONTH)
+            FROM dated))
             AS first_day
     FROM feeds
 )

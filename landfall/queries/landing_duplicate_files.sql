@@ -11,7 +11,8 @@ files AS (
     GROUP BY file_path
 )
 SELECT file_path,
-    first_value(file_path) OVER (PARTITION BY records ORDER BY landed_at, file_path) AS original_path,
+    first_value(file_path) OVER (PARTITION BY records ORDER BY landed_at, file_path)
+        AS original_path,
     len(records) AS record_count
 FROM files
 WHERE len(records) > 0

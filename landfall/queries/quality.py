@@ -7,9 +7,17 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.feeds import INVOICE, INVOICE_LINE
+from landfall.feeds import FEEDS, INVOICE, INVOICE_LINE
 from landfall.operators.bags import union_all
-from landfall.plans import audits, estimates, forecast, key_discovery, profiles
+from landfall.plans import (
+    audits,
+    estimates,
+    file_checks,
+    forecast,
+    key_discovery,
+    profiles,
+    version_checks,
+)
 from landfall.sources.exports import read_feed, read_feeds
 from landfall.sources.tables import Database
 
@@ -46,6 +54,23 @@ def raw_key_discovery(spark: SparkSession, export_dir: str) -> DataFrame:
     return key_discovery.near_keys(lines.select(*INVOICE_LINE.fields))
 
 
+def feed_resent_files(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Find files of the seven feeds that were sent again, and whose rows every load repeats."""
+    return file_checks.resent_files(read_feeds(spark, export_dir))
+
+
+def version_period_audit(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Find versions of customers, categories and items that do not end where the next begins."""
+    with_periods = [feed for feed in FEEDS if "ValidTo" in feed.fields]
+    return version_checks.broken_periods(read_feeds(spark, export_dir, with_periods))
+
+
+def version_order_audit(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Find ids for which an older version landed last, so that the last file must not win."""
+    versioned = [feed for feed in FEEDS if feed.version_time]
+    return version_checks.overtaken_versions(read_feeds(spark, export_dir, versioned))
+
+
 def invoice_folder_mismatch(spark: SparkSession, export_dir: str) -> DataFrame:
     """Count invoices that lie in another month's folder than that of their date."""
     return audits.misplaced_invoices(read_feed(spark, export_dir, INVOICE))

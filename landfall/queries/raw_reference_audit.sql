@@ -37,8 +37,12 @@ offered(parent, text, is_loaded) AS (
     SELECT 'warehouse_stock_group', StockGroupID, year IN ('2013')
     FROM warehouse_stock_group
 ),
-children AS (SELECT *, TRY_CAST(regexp_extract(text, '^ *(\d{1,18}) *$', 1) AS BIGINT) AS id FROM wanted),
-parents AS (SELECT *, TRY_CAST(regexp_extract(text, '^ *(\d{1,18}) *$', 1) AS BIGINT) AS id FROM offered)
+children AS (
+    SELECT *, TRY_CAST(regexp_extract(text, '^ *(\d{1,18}) *$', 1) AS BIGINT) AS id FROM wanted
+),
+parents AS (
+    SELECT *, TRY_CAST(regexp_extract(text, '^ *(\d{1,18}) *$', 1) AS BIGINT) AS id FROM offered
+)
 SELECT feed, field, id AS missing_id, count(*) AS row_count,
     bool_or(EXISTS (FROM parents p WHERE p.parent = c.parent AND p.id = c.id)) AS in_other_year
 FROM children c

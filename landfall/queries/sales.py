@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall import feeds
 from landfall.functions.values import as_id
 from landfall.operators.bags import copies_on_each_side
+from landfall.operators.versions import current_rows
 from landfall.plans import current, sales, sample, typed
 from landfall.sources.exports import landed_before, read_feed, read_feeds
 from landfall.sources.tables import Database
@@ -78,7 +79,7 @@ def customer_dimension(
 
 
 def customer_bill_to_roots(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Follow each customer's bill-to chain to the account that pays, exposing loops and dead ends."""
+    """Follow each customer's bill-to chain to the payer, exposing loops and dead ends."""
     return sales.bill_to_roots(read_feed(spark, export_dir, feeds.CUSTOMER))
 
 
@@ -95,6 +96,14 @@ def stock_item_dimension(
     return database.table("stock_item_dimension").replace(dimension).read()
 
 
+def stock_item_attributes(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Unpack the origin and tags that each current stock item carries as JSON text."""
+    items = read_feed(spark, export_dir, feeds.STOCK_ITEM)
+    return typed.item_attributes(
+        current_rows(items, feeds.STOCK_ITEM, "stock_item_id", typed.ITEM_JSON_FIELDS)
+    )
+
+
 def sales_fact(spark: SparkSession, export_dir: str, database: Database | None = None) -> DataFrame:
     """Store each current invoice line with the customer and date of its current invoice."""
     database = database or Database.scratch(spark)
@@ -123,4 +132,5 @@ def invoice_sample(
         table.read().select(as_id("InvoiceID").alias("invoice_id"))
         for table in sample.sample_by_id(database, rows, "InvoiceID", share).values()
     )
-    return copies_on_each_side(invoice_ids, line_ids).toDF("invoice_id", "invoice_rows", "line_rows")
+    counts = copies_on_each_side(invoice_ids, line_ids)
+    return counts.toDF("invoice_id", "invoice_rows", "line_rows")

@@ -1,6 +1,7 @@
 -- Each current invoice line, with the customer and date of its current invoice.
 WITH lines AS (
-    SELECT *, TRY_CAST(regexp_extract(InvoiceLineID, '^ *(\d{1,18}) *$', 1) AS BIGINT) AS invoice_line_id
+    SELECT *,
+        TRY_CAST(regexp_extract(InvoiceLineID, '^ *(\d{1,18}) *$', 1) AS BIGINT) AS invoice_line_id
     FROM sales_invoice_line
     WHERE invoice_line_id IS NOT NULL
     QUALIFY 1 = row_number() OVER (PARTITION BY invoice_line_id ORDER BY
@@ -39,4 +40,5 @@ SELECT invoice_line_id,
     TRY_CAST(regexp_extract(replace(InvoiceDate, '0000-', '?'),
         '^ *(\d{4}-\d\d-\d\d) *$', 1) AS DATE) AS invoice_date
 FROM lines
-LEFT JOIN invoices ON id = TRY_CAST(regexp_extract(lines.InvoiceID, '^ *(\d{1,18}) *$', 1) AS BIGINT)
+LEFT JOIN invoices
+    ON id = TRY_CAST(regexp_extract(lines.InvoiceID, '^ *(\d{1,18}) *$', 1) AS BIGINT)

@@ -1,6 +1,7 @@
 -- The current row of each item, with the current names of its groups.
 WITH items AS (
-    SELECT *, TRY_CAST(regexp_extract(StockItemID, '^ *(\d{1,18}) *$', 1) AS BIGINT) AS stock_item_id
+    SELECT *,
+        TRY_CAST(regexp_extract(StockItemID, '^ *(\d{1,18}) *$', 1) AS BIGINT) AS stock_item_id
     FROM warehouse_stock_item
     WHERE stock_item_id IS NOT NULL
     QUALIFY 1 = row_number() OVER (PARTITION BY stock_item_id ORDER BY

@@ -20,6 +20,11 @@ def literal(path: str) -> str:
     return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
 
 
+def unescaped(pattern: str) -> str:
+    """The path that `literal` made this pattern from."""
+    return re.sub(r"\\(.)", r"\1", pattern)
+
+
 def any_of(names: Iterable[str]) -> str:
     """A wildcard pattern that matches exactly these names."""
     return "{" + ",".join(map(literal, sorted(set(names)))) + "}"

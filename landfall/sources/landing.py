@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from landfall.feeds import FOLDER_COLUMNS, Feed
 from landfall.sources import files
-from landfall.sources.tables import Database
+from landfall.sources.tables import Database, TableError, sql_text
 
 CSV_OPTIONS = {
     # Skip each file's first line. Fields bind by position, whatever the header says.
@@ -17,8 +18,8 @@ CSV_OPTIONS = {
     # A quote inside a quoted field is doubled; a backslash is an ordinary character.
     "escape": '"',
     "unescapedQuoteHandling": "RAISE_ERROR",
-    # With a null marker that never occurs, an empty field is null and "" stays empty text.
-    "nullValue": "\u0000",
+    # With a null marker that no field can hold, an empty field is null and "" stays empty text.
+    "nullValue": "\n",
     # A wrong field count fails the read. Pruned reads, such as counts, would not notice it.
     "mode": "FAILFAST",
     "columnPruning": "false",
@@ -58,18 +59,33 @@ def define_external(database: Database, landing_root: str, feed: Feed) -> None:
     for year in feed.years:
         if not month_folders(spark, landing_root, feed, year):
             raise LayoutError(f"no folder matches {folder}/year={year}/month=*")
-    name = f"{database.name}.{feed.external_name}"
+    name = external_name(database, feed)
+    # Dropping a managed table would delete its files.
+    if spark.catalog.tableExists(name) and _definition(spark, name)["type"] != "EXTERNAL":
+        raise TableError(f"{name} exists and is not an external table")
+    options = CSV_OPTIONS | {"basePath": folder}
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(
-        name, _months_pattern(folder, feed), "csv", feed.schema, basePath=folder, **CSV_OPTIONS
-    )
+    spark.sql(f"""
+        CREATE TABLE {name} ({feed.schema.toDDL()}) USING csv
+        OPTIONS ({", ".join(f"{key} {sql_text(value)}" for key, value in options.items())})
+        LOCATION {sql_text(_months_pattern(folder, feed))}
+    """)
+
+
+def external_name(database: Database, feed: Feed) -> str:
+    return f"{database.name}.{feed.external_name}"
 
 
 def read_external(database: Database, feed: Feed) -> DataFrame:
-    """The external table over the files present now; Spark would reuse an older listing."""
-    name = f"{database.name}.{feed.external_name}"
-    database.spark.catalog.refreshTable(name)
-    return _with_declared_columns(database.spark.table(name), feed)
+    """The external table over the files present now.
+
+    Read by name, the table keeps the session's first listing of its files, and refreshing it
+    lists them three times over. Reading the pattern that the catalog holds lists them once.
+    """
+    pattern = _definition(database.spark, external_name(database, feed))["location"]
+    folder = files.unescaped(pattern.rsplit("/", len(FOLDER_COLUMNS))[0])
+    reader = database.spark.read.schema(feed.schema).options(basePath=folder, **CSV_OPTIONS)
+    return _with_declared_columns(reader.csv(pattern), feed)
 
 
 def month_spellings(month: int) -> list[str]:
@@ -120,6 +136,11 @@ def list_files(spark: SparkSession, landing_root: str, feed: Feed) -> DataFrame:
     return listing.load([files.literal(path) for path in folders]).selectExpr("path AS file_path")
 
 
+def _definition(spark: SparkSession, table: str) -> dict:
+    [(description,)] = spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").collect()
+    return json.loads(description)
+
+
 def _months_pattern(folder: str, feed: Feed) -> str:
     return f"{files.literal(folder)}/year={files.any_of(feed.years)}/month=*"
 

@@ -54,8 +54,7 @@ class Database:
         self.name = _identifier(name)
         if location:
             self.location = files.qualified(spark, location)
-            quoted = re.sub(r"(['\\])", r"\\\1", self.location)
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{quoted}'")
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {sql_text(self.location)}")
         else:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
             self.location = spark.catalog.getDatabase(name).locationUri
@@ -69,6 +68,12 @@ class Database:
         """Open a table at its current version. It need not exist yet."""
         return StoredTable(self, name)
 
+    def tables(self) -> list[StoredTable]:
+        """The tables in the database's folder, whether the catalog knows them or not."""
+        logs = files.matching(self.spark, f"{files.literal(self.location)}/*/_versions")
+        found = (self.table(log.split("/")[-2]) for log in logs)
+        return [table for table in found if table.exists]
+
 
 class StoredTable:
     """A table as of the moment it was opened, plus the writes made through this object.
@@ -108,9 +113,21 @@ class StoredTable:
 
     @property
     def folders(self) -> list[str]:
-        """The folders that hold the table's rows. Others beside them are no longer read."""
+        """The folders that hold the table's rows."""
         return [f"{self.location}/{folder}" for folder in self._version.folders]
 
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier versions and of writes that have not been published.
+
+        They can be deleted once no job that began earlier is still reading or writing.
+        """
+        current = set(self._version.folders)
+        partly_used = {folder.partition("/")[0] for folder in current if "/" in folder}
+        written = set(self._names_in("", "[^_]*")) - partly_used
+        for write in partly_used:
+            written.update(f"{write}/{part}" for part in self._names_in(write, f"{_PART}=*"))
+        return [f"{self.location}/{folder}" for folder in sorted(written - current)]
+
     def last_sequence(self, writer: str) -> int:
         """The sequence number of the writer's latest receipt, or -1 without one."""
         return self._version.receipts.get(writer, -1)
@@ -206,8 +223,11 @@ class StoredTable:
             rows.write.parquet(path)
             return [folder]
         rows.withColumn(_PART, F.expr(split_by)).write.partitionBy(_PART).parquet(path)
-        written = files.matching(self.spark, f"{files.literal(path)}/{_PART}=*")
-        return [f"{folder}/{part.rpartition('/')[2]}" for part in written]
+        return [f"{folder}/{part}" for part in self._names_in(folder, f"{_PART}=*")]
+
+    def _names_in(self, folder: str, pattern: str) -> list[str]:
+        paths = files.matching(self.spark, f"{files.literal(self.location)}/{folder}/{pattern}")
+        return [path.rpartition("/")[2] for path in paths]
 
     def _publish(self, receipt: Receipt | None, **changes) -> None:
         receipts = self._version.receipts | ({receipt.writer: receipt.sequence} if receipt else {})
@@ -219,6 +239,11 @@ class StoredTable:
         self.register()
 
 
+def sql_text(text: str) -> str:
+    """The text as a SQL string literal."""
+    return "'" + re.sub(r"(['\\])", r"\\\1", text) + "'"
+
+
 def _part_of(folder: str) -> str:
     return unquote(folder.partition(f"/{_PART}=")[2])
 

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.feeds import Feed
-from landfall.functions import csv_text
+from landfall.functions.values import row_digest
 from landfall.operators import records
+from landfall.operators.bags import without_nearby_copies
 from landfall.operators.merge import merge
 from landfall.plans import current
 from landfall.plans.deliveries import quarantine_table
@@ -32,7 +33,7 @@ def load_files(
     every: str | None = None,
     batch_bytes: int | None = None,
 ) -> StreamingQuery:
-    """Append each file of the feed's years to ``raw_<feed>`` once. A bad record stops the stream."""
+    """Append each file of the feed's years to ``raw_<feed>`` once; a bad record stops it."""
     rows = landing.read_stream(database.spark, landing_root, feed, batch_bytes)
     database.table(feed.raw_name).create_if_missing(feed.schema)
 
@@ -47,17 +48,13 @@ def drop_repeats(
 ) -> StreamingQuery:
     """Append to ``distinct_<feed>`` each combination of the feed's fields when it first occurs.
 
-    `dropDuplicates` would send every copy of a row to one task. An aggregation folds copies
-    before the shuffle, and a row is new if the first batch that held it is also the last.
+    The state holds a 16-byte digest per row and not the row. Copies that lie close together are
+    dropped before the shuffle, so a row that is sent millions of times does not swamp one task.
     """
     name = f"distinct_{feed.name}"
-    new_rows = (
-        rows.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*feed.fields)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .select(*feed.fields)
-    )
+    digested = rows.select(*feed.fields, row_digest(feed.fields).alias("row_digest"))
+    thinned = without_nearby_copies(digested, "row_digest")
+    new_rows = thinned.dropDuplicates(["row_digest"]).select(*feed.fields)
     database.table(name).create_if_missing(new_rows.schema)
 
     def write(batch: DataFrame, receipt: Receipt) -> None:
@@ -109,9 +106,7 @@ def validate_lines(
 
 def _line_counts(lines: DataFrame, feed: Feed) -> DataFrame:
     """What each line adds to its file's counts. A header adds zeros, so empty files show too."""
-    record = csv_text.without_carriage_return(F.col("line_text"))
-    is_good = csv_text.has_fields(record, len(feed.fields))
-    return lines.withColumn("is_good", F.when(records.is_record(), is_good)).select(
+    return lines.withColumn("is_good", F.when(records.is_record(), records.is_good([feed]))).select(
         "file_path",
         F.col("is_good").eqNullSafe(True).cast("bigint").alias("good_records"),
         F.col("is_good").eqNullSafe(False).cast("bigint").alias("bad_records"),

@@ -17,7 +17,7 @@ from landfall.sources.exports import LINES
 
 MISSING = [None, "", "  ", "NULL", " NULL "]
 IDS = [*map(str, range(1, 25)), "07", " 7 ", "0", "9" * 18, "9" * 19, "-1", "?", "٧", "7\t", "+7"]
-NUMBERS = ["0", "1", "2", "-3", "12.50", "12,50", " -0.125 ", "1.2345", "1e3", "NaN", "5.", "9" * 15]
+NUMBERS = [*"012", "-3", "12.50", "12,50", " -0.125 ", "1.2345", "1e3", "NaN", "5.", "9" * 15]
 DATES = ["2013-01-05", " 2016-06-30 ", "2013-02-30", "2016-6-1", "0001-01-01", "0000-01-01"]
 TIMES = [
     "2013-01-01 00:00:00",
@@ -54,7 +54,8 @@ TEXTS = [
 DOCUMENTS = [
     '{"Events": [{"Status": "Loaded", "Time": "2013-01-02 08:15:00", "Driver": "D\\u00e9"}]}',
     ' {"Events": [{"Status": 5, "Driver": {"a": 1}, "Time": " 2013-01-02 08:15:00"}]} ',
-    '{"Events": [null, 1, "x", [], {"status": "lower", "Status": "", "Time": "2013-02-30 00:00:00"}]}',
+    '{"Events": [null, 1, "x", [], {"status": "lower", "Status": "",'
+    ' "Time": "2013-02-30 00:00:00"}]}',
     '{"Events": [{"Status": "Loaded"}]} trailing',
     '{"Events": [{"Status": "Loaded"}]}]',
     '{"Events": [{"Status": "Loaded"}]}, 1',
@@ -65,7 +66,29 @@ DOCUMENTS = [
     "{'Events': [{}]}",
     '{"Events": [{"Status": "Loa',
 ]
-FOLDERS = [("2013", "01"), ("2013", "3"), ("2014", "12"), ("2016", "06"), ("2016", "6"), ("2016", "13")]
+TAG_LISTS = [
+    '["b", "a", "b"]',
+    ' ["\\u00e9", "", 1, null, ["x"]] ',
+    "[]",
+    '["cut",',
+    '["a"] b',
+    '"a"',
+]
+CUSTOM_FIELDS = [
+    '{"Origin": "North", "Tags": ["z", true, "Z"]}',
+    '{"Origin": 7, "Tags": "no list"}',
+    '{"origin": "North"}',
+    '{"Origin": "Nor',
+]
+JSON_TEXTS = {"ReturnedDeliveryData": DOCUMENTS, "Tags": TAG_LISTS, "CustomFields": CUSTOM_FIELDS}
+FOLDERS = [
+    ("2013", "01"),
+    ("2013", "3"),
+    ("2014", "12"),
+    ("2016", "06"),
+    ("2016", "6"),
+    ("2016", "13"),
+]
 LANDING_TIMES = [
     datetime(2013, 1, 2),
     datetime(2013, 1, 5),
@@ -85,7 +108,8 @@ def write(folder: Path, rows: int = 240, seed: int = 0) -> str:
         schema = pa.schema([*((column, pa.string()) for column in feed.columns), *arrival])
         _write_table(folder / f"{feed.name}.parquet", _feed_rows(rng, feed, rows), schema)
     text = [("file_path", pa.string()), ("line_no", pa.int64()), ("line_text", pa.string())]
-    _write_table(folder / f"{LINES}.parquet", _lines(rng, rows // 3), pa.schema([*text, arrival[1]]))
+    schema = pa.schema([*text, arrival[1]])
+    _write_table(folder / f"{LINES}.parquet", _lines(rng, rows // 3), schema)
     return str(folder)
 
 
@@ -104,11 +128,11 @@ def _value(rng: random.Random, field: str) -> str | None:
         return rng.choice(DATES)
     if field.endswith(("Price", "Rate", "Amount", "Profit", "Quantity", "Items", "Limit")):
         return rng.choice(NUMBERS)
-    return rng.choice(DOCUMENTS if field == "ReturnedDeliveryData" else TEXTS)
+    return rng.choice(JSON_TEXTS.get(field, TEXTS))
 
 
 def _feed_rows(rng: random.Random, feed: Feed, count: int) -> list[tuple]:
-    """New rows, exact repeats, and versions that differ from an earlier row in one field."""
+    """New rows, repeats, versions that differ in one field, and files that are sent again."""
     places = [(*rng.choice(FOLDERS), file_id, rng.choice(LANDING_TIMES)) for file_id in range(30)]
     rows = []
     for _ in range(count):
@@ -119,7 +143,13 @@ def _feed_rows(rng: random.Random, feed: Feed, count: int) -> list[tuple]:
             values = [v if f == changed else e for f, v, e in zip(feed.fields, values, earlier)]
             place = rng.choice([place, earlier[-4:]])
         rows.append((*values, *place))
-    return rows + [(*[None] * len(feed.fields), *place) for place in places[: min(count, 6)]]
+    rows += [(*[None] * len(feed.fields), *place) for place in places[: min(count, 6)]]
+    for file_id in range(len(places), len(places) + 6):
+        original = rng.randrange(3)
+        place = (*rng.choice(FOLDERS), file_id, rng.choice(LANDING_TIMES))
+        sent_again = [(*row[:-4], *place) for row in reversed(rows) if row[-2] == original]
+        rows += sent_again[rng.choice([0, 0, 1]) :]
+    return rows
 
 
 def _record(rng: random.Random, fields: list[str], line_breaks: bool) -> str:

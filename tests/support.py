@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.feeds import FEEDS, Feed
 from landfall.operators.bags import literal_rows
 from landfall.sources.exports import LINES, LINES_SCHEMA, feed_schema
+from landfall.sources.tables import Database
 
 TOY = Feed("toy", "csv/toy", ("2013",), ("A", "B", "C"))
 LANDED = datetime(2013, 2, 1)
@@ -105,6 +106,10 @@ def land_ids(root: Path, files: dict[str, str]) -> str:
     return land(root, TOY, placed)
 
 
+def stored(database: Database, name: str, *columns: str) -> DataFrame:
+    return database.table(name).read().select(*columns)
+
+
 def raw_ids(database: Database) -> str:
     """The sorted ids in the toy feed's raw table, as a SQL reader sees it."""
     rows = database.spark.table(f"{database.name}.{TOY.raw_name}").collect()

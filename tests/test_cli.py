@@ -51,6 +51,15 @@ def test_topping_up_twice_loads_once(database, run, toy, tmp_path, command):
     assert raw_ids(database) == "1"
 
 
+def test_tables_are_listed_and_made_known_to_a_new_catalog(spark, database, capsys):
+    table = database.table("t").replace(spark.range(5))
+    [replaced] = table.folders
+    table.replace(spark.range(1))
+    assert main(["tables", "--database", "new_catalog", "--location", database.location]) == 0
+    assert capsys.readouterr().out == f"new_catalog.t: version 2, 1 folders\n  unused: {replaced}\n"
+    assert_rows(spark.table("new_catalog.t"), [(0,)])
+
+
 def test_a_failed_load_is_reported_in_the_exit_status(run, toy, tmp_path, capsys):
     root = land(tmp_path, TOY, {"year=2013/month=01/bad.csv": "A,B,C\n1"})
     assert run("load", *toy, "--landing-root", root) == 1

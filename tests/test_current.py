@@ -9,7 +9,7 @@ from landfall.plans import current, typed
 from landfall.queries import plain_sql
 from landfall.sources.exports import read_feed
 from landfall.sources.tables import Receipt
-from tests.support import assert_matches_sql, assert_rows, exported
+from tests.support import assert_matches_sql, assert_rows, exported, stored
 
 
 def shuffled_batches(rows):
@@ -33,13 +33,15 @@ def test_a_late_version_revives_one_that_had_changed_nothing(spark, database):
     def version(year, name):
         return {"CustomerID": "1", "CustomerName": name, "ValidFrom": f"{year}-01-01 00:00:00"}
 
-    for batch in ([version(2013, "A"), version(2015, "A")], [version(2014, "B"), version("?", "C")]):
+    on_time = [version(2013, "A"), version(2015, "A")]
+    late = [version(2014, "B"), version("?", "C")]
+    for batch in (on_time, late):
         history = current.extend_customer_history(database, exported(spark, CUSTOMER, batch))
     assert_rows(
         history.read().select("CustomerName", "valid_to"),
         [("A", datetime(2014, 1, 1)), ("B", datetime(2015, 1, 1)), ("A", None)],
     )
-    assert_rows(database.table("rejected_customer_versions").read().select("CustomerName"), [("C",)])
+    assert_rows(stored(database, "rejected_customer_versions", "CustomerName"), [("C",)])
 
 
 def test_rows_without_an_id_are_rejected_once_per_batch(spark, database):

@@ -9,11 +9,16 @@ from landfall.operators import records
 from landfall.plans import deliveries, repair
 from landfall.sources.exports import read_lines
 from landfall.sources.tables import StoredTable
-from tests.support import TOY, Killed, assert_rows, bag, fail_on_call, given_tables, toy_lines
-
-
-def stored(database, name, *columns):
-    return database.table(name).read().select(*columns)
+from tests.support import (
+    TOY,
+    Killed,
+    assert_rows,
+    bag,
+    fail_on_call,
+    given_tables,
+    stored,
+    toy_lines,
+)
 
 
 def test_a_strict_load_names_the_bad_line_and_keeps_the_old_table(spark, database):
@@ -24,7 +29,8 @@ def test_a_strict_load_names_the_bad_line_and_keeps_the_old_table(spark, databas
 
 
 def test_only_feeds_that_load_get_a_table(spark, database, export_dirs):
-    outcomes = deliveries.load_all_strictly(database, read_lines(spark, export_dirs["odd"])).collect()
+    lines = read_lines(spark, export_dirs["odd"])
+    outcomes = deliveries.load_all_strictly(database, lines).collect()
     assert {row.status for row in outcomes} == {"no_files", "bad_path", "bad_record", "loaded"}
     for row in outcomes:
         assert database.table(f"raw_{row.feed}").exists == (row.status == "loaded")
@@ -36,7 +42,11 @@ def test_a_tolerant_load_puts_each_record_in_exactly_one_table(spark, database):
     assert_rows(stored(database, "raw_toy", "line_no", "A"), [(3, "4"), (6, "A")])
     assert_rows(
         stored(database, "quarantine_toy", "line_no", "line_text", "reason"),
-        [(2, '1,"open,3', "bad_quoting"), (5, "7,8", "too_few_fields"), (7, "1,2,3,\r", "too_many_fields")],
+        [
+            (2, '1,"open,3', "bad_quoting"),
+            (5, "7,8", "too_few_fields"),
+            (7, "1,2,3,\r", "too_many_fields"),
+        ],
     )
 
 
@@ -48,7 +58,7 @@ def test_a_load_by_header_reports_skipped_files_and_bad_records(spark, database)
     assert_rows(stored(database, "skipped_files_toy", "unclear_fields"), [(("A", "C"),)])
 
 
-def test_a_multiline_load_joins_good_records_and_quarantines_every_line_of_bad_ones(spark, database):
+def test_a_multiline_load_joins_good_records_and_quarantines_bad_ones_by_line(spark, database):
     body = ['1,"a\r', "", 'b ""c"" d","e', 'f"', '2,"too', 'short"', "3,,", '4,5" stray,6', "7,8,9"]
     deliveries.load_multiline(database, toy_lines(spark, a=['"A,B,C', *body]), TOY)
     assert_rows(

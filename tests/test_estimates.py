@@ -125,6 +125,21 @@ def test_keys_on_the_very_mark_and_keys_with_nulls_are_found(spark):
     assert_rows(near_keys(frame), expected)
 
 
+@pytest.mark.parametrize("block_rows", [40, 400])
+def test_discovered_keys_do_not_depend_on_blocks_or_hot_values(spark, block_rows):
+    rng = random.Random(0)
+    rows = []
+    for n in range(900):
+        often_null, fills_in = (str(n), "same") if n % 3 else (None, str(n))
+        rows.append((often_null, str(n // 30), str(n % 30), rng.choice("ab"), fills_in))
+    rows += [rows[0]] * 300 + rng.choices(rows, k=100)
+    fields = ["often_null", "high", "low", "coin", "fills_in"]
+    expected = near_keys_by_hand(fields, rows)
+    assert {"often_null,fills_in", "high,low"} <= {names for names, *_ in expected}
+    frame = literal_rows(spark, rows, ", ".join(f"{field} string" for field in fields))
+    assert_rows(near_keys(frame, block_rows=block_rows), expected)
+
+
 def test_a_sample_holds_a_tenth_of_the_invoices_with_all_their_rows(spark, database, export_dir):
     rows = {feed: rows_of(export_dir, feed) for feed in (INVOICE, INVOICE_LINE)}
     headers, lines = (Counter(id_of(row["InvoiceID"]) for row in r) for r in rows.values())
@@ -144,4 +159,5 @@ def test_whether_an_id_is_sampled_does_not_depend_on_other_rows(spark, database,
         return sample_by_id(database, {INVOICE: rows}, "InvoiceID", 0.3)[INVOICE].read()
 
     invoices, of_2014 = read_feed(spark, export_dirs["ordinary"], INVOICE), F.col("year") == "2014"
-    assert bag(sample(invoices.where(of_2014).repartition(5))) == bag(sample(invoices).where(of_2014))
+    from_one_year = sample(invoices.where(of_2014).repartition(5))
+    assert bag(from_one_year) == bag(sample(invoices).where(of_2014))

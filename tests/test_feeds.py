@@ -18,7 +18,9 @@ def test_only_invoices_and_their_lines_load_a_second_year():
 
 
 def test_feeds_can_be_declared_in_settings():
-    settings = '[{"name": "vans", "folder": "csv/vans/", "years": [2020], "fields": ["Id", "Plate"]}]'
+    settings = """[
+        {"name": "vans", "folder": "csv/vans/", "years": [2020], "fields": ["Id", "Plate"]}
+    ]"""
     assert feeds_from_json(settings) == (Feed("vans", "csv/vans", ("2020",), ("Id", "Plate")),)
 
 

@@ -35,7 +35,11 @@ def split_by_hand(record):
 @pytest.mark.parametrize(
     ("reader", "readable", "unreadable"),
     [
-        (values.as_id, {" 07 ": 7, "9" * 18: 10**18 - 1}, ["-1", "+1", "9" * 19, "٧", "7\t", "7\n"]),
+        (
+            values.as_id,
+            {" 07 ": 7, "9" * 18: 10**18 - 1},
+            ["-1", "+1", "9" * 19, "٧", "7\t", "7\n"],
+        ),
         (values.as_integer, {"-12": -12, "0": 0}, ["1.0", "--1", "1e3"]),
         (
             values.as_amount,
@@ -67,6 +71,7 @@ def test_missing_values_have_several_spellings(spark):
 @pytest.mark.parametrize("fingerprint", [values.row_hash, values.row_digest])
 def test_row_fingerprints_notice_where_a_value_stands(spark, fingerprint):
     pairs = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("null", "a"), (None, None)]
+    pairs += [("a,", "a"), ("a", ",a"), (",a", None), ("", ""), ("", None), (None, "")]
     rows = literal_rows(spark, pairs, "x string, y string")
     assert rows.select(fingerprint(["x", "y"])).distinct().count() == len(pairs)
 
@@ -89,6 +94,7 @@ def test_a_field_of_a_million_characters_is_split_whole(spark):
     value = 'a", ' * 250_000
     record = 'x,"' + value.replace('"', '""') + '"'
     assert evaluate(spark, csv_text.field_count, [record]) == {record: 2}
+    assert evaluate(spark, lambda text: csv_text.has_fields(text, 2), [record]) == {record: True}
     assert evaluate(spark, csv_text.split_fields, [record]) == {record: ["x", value]}
 
 
@@ -101,6 +107,7 @@ def test_json_must_be_one_whole_value_and_the_member_a_string(spark):
     expected = {' {"a": "\\u00e9"} ': "é", '{"a": ""}': ""} | dict.fromkeys(
         ['{"a": 1}', '{"A": "x"}', '{"a": "x"', '{"a": "x"} y', '{"a": "x"}]', '{"a": "x"}, 1', ""]
     )
+    expected |= dict.fromkeys(f'{{"a": {other}}}' for other in ["true", "1.5", "1e99", "[]", "{}"])
 
     def member(text):
         return json_text.string_member(json_text.parsed(text), "a")

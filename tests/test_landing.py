@@ -5,6 +5,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 
 from landfall.sources import landing
+from landfall.sources.tables import TableError
 from tests.support import TOY, assert_rows, land
 
 JANUARY = "year=2013/month=01"
@@ -85,6 +86,23 @@ def test_redefining_points_the_name_elsewhere_and_keeps_the_files(spark, externa
     assert_rows(external({}).select("A"), [("old",)])
 
 
+def test_a_managed_table_of_the_same_name_is_not_dropped(spark, external, database):
+    name = landing.external_name(database, TOY)
+    spark.range(1).write.saveAsTable(name)
+    with pytest.raises(TableError, match="not an external table"):
+        external({f"{JANUARY}/a.csv": "A,B,C\n"})
+    assert_rows(spark.table(name), [(0,)])
+
+
+def test_sql_readers_get_the_same_strict_reading(spark, external, database):
+    name = landing.external_name(database, TOY)
+    external({f"{JANUARY}/a.csv": 'A,B,C\n,"","a ""b"" \\"\n'})
+    assert_rows(spark.table(name), [(None, "", 'a "b" \\', "2013", "01")])
+    external({f"{JANUARY}/bad.csv": "A,B,C\n1,2\n"})
+    with pytest.raises(Py4JJavaError, match="bad.csv"):
+        spark.table(name).count()
+
+
 def test_a_year_without_folders_is_refused(external):
     with pytest.raises(landing.LayoutError, match="year=1999"):
         external({f"{JANUARY}/a.csv": "A,B,C\n"}, TOY.over(["2013", "1999"]))

@@ -13,7 +13,10 @@ BUSINESS = {
         "CustomerID,CustomerName,CustomerCategoryID,ValidFrom",
         {
             "2013/01": ["1,Old name,5,2013-01-01 00:00:00", "1,No start,5,?"],
-            "2015/03": [" 01,New name,6,2015-03-01 12:00:00", "2,Late joiner,9,2015-03-02 00:00:00"],
+            "2015/03": [
+                " 01,New name,6,2015-03-01 12:00:00",
+                "2,Late joiner,9,2015-03-02 00:00:00",
+            ],
         },
     ),
     feeds.CUSTOMER_CATEGORY: (
@@ -35,7 +38,10 @@ BUSINESS = {
             "2016/01": ["103,99,7,5.00,", "101,11,7,4.00,"],
         },
     ),
-    feeds.STOCK_GROUP: ("StockGroupID,StockGroupName", {"2013/9": ["3,Toys"], "2013/10": ["3,Games"]}),
+    feeds.STOCK_GROUP: (
+        "StockGroupID,StockGroupName",
+        {"2013/9": ["3,Toys"], "2013/10": ["3,Games"]},
+    ),
     feeds.STOCK_ITEM: (
         "StockItemID,StockItemName,UnitPrice,ValidFrom",
         {"2013/01": ["7,Kite,1.00,2013-01-01 00:00:00", "7,Big kite,1.50,2014-06-01 00:00:00"]},
@@ -56,7 +62,9 @@ def land_business(root):
 def test_sales_carry_customers_and_items_as_of_the_invoice_date(database, tmp_path):
     sales = mart.load_and_build(database, land_business(tmp_path)).read()
     assert_rows(
-        sales.select("invoice_line_id", "customer_name", "category_name", "item_name", "list_price"),
+        sales.select(
+            "invoice_line_id", "customer_name", "category_name", "item_name", "list_price"
+        ),
         [
             (100, "Old name", "Kiosk", "Kite", 1),
             (101, "New name", "Store", "Big kite", 1.5),

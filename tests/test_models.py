@@ -30,7 +30,8 @@ def predictions(spark, counts):
 
 
 def usual_count(day):
-    return (day.year - 2010) * [0, 30, 30, 30, 30, 30, 10][day.weekday()] * (2 if day.month > 9 else 1)
+    by_weekday = [0, 30, 30, 30, 30, 30, 10]
+    return (day.year - 2010) * by_weekday[day.weekday()] * (2 if day.month > 9 else 1)
 
 
 def test_the_forecast_beats_weekday_means(spark):
@@ -57,7 +58,8 @@ def test_the_forecast_is_moved_neither_by_an_outlier_nor_by_the_days_it_predicts
 
 
 def test_a_short_history_falls_back_on_weekday_means(spark):
-    counts = {date(2016, 6, 23): 10, date(2016, 6, 30): 20, date(2016, 7, 6): 1, date(2016, 7, 7): 1}
+    counts = {date(2016, 6, 23): 10, date(2016, 6, 30): 20}
+    counts |= {date(2016, 7, 6): 1, date(2016, 7, 7): 1}
     assert_rows(predictions(spark, counts), [(date(2016, 7, 6), 1, 0), (date(2016, 7, 7), 1, 15)])
 
 

@@ -50,7 +50,8 @@ def test_validity_periods_do_not_depend_on_the_blocks(spark, block_seconds):
     versions, expected = [], []
     for key in range(60):
         seconds = sorted(rng.sample(range(60), rng.randint(1, 50)))
-        own = [(key, datetime(2013, 1, 1, 0, 0, s), rng.choice(["a", "a", "", None])) for s in seconds]
+        starts = [datetime(2013, 1, 1, second=second) for second in seconds]
+        own = [(key, start, rng.choice(["a", "a", "", None])) for start in starts]
         changes = [next(run) for _, run in groupby(own, lambda version: version[2])]
         ends = [start for _, start, _ in changes[1:]] + [None]
         versions += own
@@ -73,7 +74,9 @@ def test_as_of_day_finds_the_last_version_begun_by_the_end_of_the_day(spark):
     ]
     found = ordered.as_of_day(
         literal_rows(spark, [*probes, (None, date.max), (1, None)], "key int, day date"),
-        literal_rows(spark, [*versions, (1, None, -1)], "key int, valid_from timestamp_ntz, name int"),
+        literal_rows(
+            spark, [*versions, (1, None, -1)], "key int, valid_from timestamp_ntz, name int"
+        ),
         "key",
         "day",
     )
@@ -87,6 +90,13 @@ def test_halving_keeps_the_odd_copy_also_across_chunks(spark):
     assert bag(bags.halved(rows, chunk_copies=4)) == halves
 
 
+def test_nearby_copies_are_thinned_out_and_no_key_is_lost(spark, settings):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
+    rows = spark.range(0, 1000, numPartitions=2).selectExpr("if(id % 10 = 0, id, -1) AS key")
+    expected = [(key,) for key in range(0, 1000, 10)] + [(-1,)] * 10
+    assert_rows(bags.without_nearby_copies(rows, "key"), expected)
+
+
 def test_merge_rewrites_only_the_parts_of_the_batch(spark, database):
     table = database.table("t").replace(spark.range(40), split_by=by_id_range("id", 10))
     before = set(table.folders)

@@ -11,7 +11,17 @@ from landfall.sources import files
 from landfall.sources.exports import LINES, stream_feed, stream_lines
 from landfall.sources.tables import StoredTable
 from landfall.streaming import loads, monitors
-from tests.support import TOY, assert_rows, exported, fail_on_call, land, land_ids, raw_ids, toy_lines
+from tests.support import (
+    TOY,
+    assert_rows,
+    exported,
+    fail_on_call,
+    land,
+    land_ids,
+    raw_ids,
+    stored,
+    toy_lines,
+)
 
 NOON = datetime(2013, 3, 8, 12)
 TICK = timedelta(microseconds=1)
@@ -107,7 +117,7 @@ def test_the_newest_item_wins_whole(spark, database, tmp_path, send, run_with_cr
         database.table("current_warehouse_stock_item").read().select("id", "Brand"),
         [(1, "newer"), (2, None)],
     )
-    assert_rows(database.table("rejected_warehouse_stock_item").read().select("Brand"), [("no id",)])
+    assert_rows(stored(database, "rejected_warehouse_stock_item", "Brand"), [("no id",)])
 
 
 def test_a_file_split_over_batches_is_counted_once(spark, database, tmp_path, run_with_crash):
@@ -119,7 +129,8 @@ def test_a_file_split_over_batches_is_counted_once(spark, database, tmp_path, ru
     start().awaitTermination()
     lines.where("line_no <= 3").write.mode("append").parquet(str(tmp_path / f"{LINES}.parquet"))
     run_with_crash(start, at_write=3)
-    assert_rows(database.table("file_counts_toy").read().drop("file_path"), [(2, 2, 2), (0, 0, None)])
+    counts = database.table("file_counts_toy").read()
+    assert_rows(counts.drop("file_path"), [(2, 2, 2), (0, 0, None)])
     assert_rows(database.table("quarantine_toy").read().select("line_no"), [(2,), (5,)])
     assert raw_ids(database) == "14"
 

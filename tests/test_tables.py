@@ -87,6 +87,15 @@ def test_replacing_a_part_leaves_the_other_parts_files_in_place(spark, database)
     assert_rows(spark.table(table.name), ids(1, 2, 4, 5, 9))
 
 
+def test_folders_of_earlier_versions_and_replaced_parts_are_listed_as_unused(spark, database):
+    table = database.table("t").replace(spark.range(1))
+    assert table.unused_folders() == []
+    earlier = {*table.folders, *table.replace(spark.range(6), split_by="id % 3").folders}
+    table.replace_parts(["0"], spark.range(9, 10))
+    assert table.unused_folders() == sorted(earlier - set(table.folders))
+    assert len(table.unused_folders()) == 2
+
+
 def test_a_table_without_rows_keeps_its_columns(spark, database):
     table = database.table("t").replace(spark.range(0), split_by="id % 2")
     assert spark.table(table.name).columns == table.read().columns == ["id"]
@@ -102,7 +111,8 @@ def test_tables_outlive_the_catalog_wherever_they_lie(spark, tmp_path):
 
 def test_work_folders_lie_in_the_shared_folder_and_scratch_ones_are_removed(spark):
     with files.scratch_folder(spark, "test") as folder:
-        shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        shared = named or spark.sparkContext.getCheckpointDir()
         assert folder.startswith(files.qualified(spark, shared))
         assert_rows(files.spilled(spark.range(2), folder), ids(0, 1))
     assert not Path(folder.removeprefix("file:")).exists()
