@@ -12,15 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landfall import feeds as known
 from landfall.feeds import FEEDS, Feed, feeds_from_json
-from landfall.plans import load, mart, upkeep
-from landfall.queries import deliveries, quality, sales
-from landfall.sources import exports
+from landfall.plans import audits, deliveries, load, mart, repair, upkeep
+from landfall.queries import deliveries as delivery_queries
+from landfall.queries import quality, sales
+from landfall.sources import exports, files, landing
 from landfall.sources.tables import Database
 from landfall.streaming import loads, monitors
 
 QUERIES = {
     name: query
-    for module in (deliveries, quality, sales)
+    for module in (delivery_queries, quality, sales)
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__
 }
@@ -31,6 +32,12 @@ WATCHES = (
     "daily-landings",
     "overdue-invoices",
 )
+LINE_LOADS = {
+    "strict": deliveries.load_strictly,
+    "tolerant": deliveries.load_tolerantly,
+    "by-header": deliveries.load_by_header,
+    "multiline": deliveries.load_multiline,
+}
 MEGABYTE = 1024 * 1024
 
 
@@ -104,6 +111,21 @@ def _compact(args: Namespace) -> None:
         upkeep.compact(args.database.table(feed.raw_name), args.file_mb * MEGABYTE)
 
 
+def _reconcile(args: Namespace) -> int:
+    """Compare each raw table with its years' landed files, row by row. Fail if rows are missing."""
+    missing_rows = 0
+    for feed in args.feeds:
+        years = args.year or feed.years
+        folders = landing.month_folders(args.spark, args.landing_root, feed, files.any_of(years))
+        landed = landing.read_paths(args.spark, args.landing_root, feed, folders)
+        raw = args.database.table(feed.raw_name).read().select(*feed.columns)
+        per_folder = audits.reconcile(landed, raw.where(raw["year"].isin(*years)))
+        for folder in per_folder.orderBy("year", "month").collect():
+            print(feed.name, *(f"{name}={value}" for name, value in folder.asDict().items()))
+            missing_rows += folder.missing_rows
+    return 1 if missing_rows else 0
+
+
 def _tables(args: Namespace) -> None:
     """List the stored tables with the folders that they no longer read, and register them."""
     for table in args.database.tables():
@@ -126,6 +148,19 @@ def _export(args: Namespace) -> None:
             exports.export_feed(args.spark, args.landing_root, feed, args.export_dir)
 
 
+def _load_lines(args: Namespace) -> None:
+    """Replace raw tables from the exported lines of files that the regular load cannot take."""
+    lines = exports.read_lines(args.spark, args.export_dir)
+    for feed in args.feeds:
+        LINE_LOADS[args.mode](args.database, lines, feed)
+
+
+def _repair(args: Namespace) -> None:
+    """Move the repairable records that a tolerant load has quarantined into its raw table."""
+    for feed in args.feeds:
+        repair.repair_and_replay(args.database, feed)
+
+
 def _query(args: Namespace) -> None:
     """Run a ready-made query on an export folder, and show or store its result."""
     query = QUERIES[args.name]
@@ -170,11 +205,12 @@ def _chosen_feeds(settings: Path | None, names: Sequence[str] | None) -> list[Fe
 
 
 def _parser() -> ArgumentParser:
-    landing, database, export = (ArgumentParser(add_help=False) for _ in range(3))
-    landing.add_argument("--landing-root", required=True, help="folder of the feeds' folders")
+    root, database, export, years = (ArgumentParser(add_help=False) for _ in range(4))
+    root.add_argument("--landing-root", required=True, help="folder of the feeds' folders")
     database.add_argument("--database", required=True, help="catalog database of the tables")
     database.add_argument("--location", help="its folder (default: the one the catalog names)")
     export.add_argument("--export-dir", required=True, help="folder of the Parquet exports")
+    years.add_argument("--year", nargs="+", help="years to read in place of the feeds' own")
 
     def feeds(required: bool = False) -> ArgumentParser:
         options = ArgumentParser(add_help=False)
@@ -193,24 +229,27 @@ def _parser() -> ArgumentParser:
 
     every = 'look for input this often, such as "1 minute" (default: work off what is there)'
 
-    options = command("load", _load, landing, database, feeds())
+    options = command("load", _load, root, database, feeds(), years)
     options.add_argument("--step", nargs="+", choices=load.STEPS, help="default: all three")
-    options.add_argument("--year", nargs="+", help="years to read in place of the feeds' own")
     options.add_argument("--run-id", help="name the run, so that starting it again resumes it")
-    command("load-new-files", _load_new_files, landing, database, feeds())
-    command("stream", _stream, landing, database, feeds()).add_argument("--every", help=every)
-    command("backfill", _backfill, landing, database, feeds())
-    options = command("reload-month", _reload_month, landing, database, feeds(required=True))
+    command("load-new-files", _load_new_files, root, database, feeds())
+    command("stream", _stream, root, database, feeds()).add_argument("--every", help=every)
+    command("backfill", _backfill, root, database, feeds())
+    options = command("reload-month", _reload_month, root, database, feeds(required=True))
     options.add_argument("--year", type=int, required=True)
     options.add_argument("--month", type=int, required=True, choices=range(1, 13))
     options = command("undo-doubling", _undo_doubling, database, feeds(required=True))
     options.add_argument("--run-id", required=True, help="starting the same run again does nothing")
     options = command("compact", _compact, database, feeds())
     options.add_argument("--file-mb", type=int, default=upkeep.TARGET_FILE_BYTES // MEGABYTE)
+    command("reconcile", _reconcile, root, database, feeds(), years)
     command("tables", _tables, database)
-    command("mart", _mart, landing, database)
-    options = command("export", _export, landing, export, feeds())
+    command("mart", _mart, root, database)
+    options = command("export", _export, root, export, feeds())
     options.add_argument("--lines-only", action="store_true", help="for files that would not load")
+    options = command("load-lines", _load_lines, export, database, feeds(required=True))
+    options.add_argument("--mode", choices=LINE_LOADS, required=True)
+    command("repair", _repair, database, feeds(required=True))
     options = command("query", _query, export, database)
     options.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="%(choices)s")
     options.add_argument("--into", help="replace this table of the database with the result")

@@ -22,6 +22,7 @@ class Feed:
         years: The year folders that its regular load reads.
         fields: Its fields in file order, all text. The first one holds the row's id.
         version_time: The field that tells which version of an id is newer, if there is one.
+        multi_line: Accept line breaks inside quoted fields. Each file is then read by one task.
     """
 
     name: str
@@ -29,6 +30,7 @@ class Feed:
     years: tuple[str, ...]
     fields: tuple[str, ...]
     version_time: str | None = None
+    multi_line: bool = False
 
     def __post_init__(self) -> None:
         for word in (self.name, *self.years, *self.fields):
@@ -77,6 +79,7 @@ def feeds_from_json(settings: str) -> tuple[Feed, ...]:
             years=tuple(str(year) for year in entry["years"]),
             fields=tuple(entry["fields"]),
             version_time=entry.get("version_time"),
+            multi_line=entry.get("multi_line", False),
         )
         for entry in json.loads(settings)
     )

@@ -73,11 +73,11 @@ def checksum(columns: Iterable[Column | str]) -> Column:
 def row_digest(columns: Sequence[str]) -> Column:
     """Sixteen bytes of the SHA-256 of text columns, to stand in for a wide row in a shuffle.
 
-    The values are preceded by their lengths, so no two different rows are hashed as the same
-    text. Among a trillion rows, the chance that any two share a digest is about 1 in 10**15.
+    Two bytes that never occur in UTF-8 separate the values and mark nulls, so different rows give
+    different text. Among a trillion rows, the chance that any two share a digest is about 1e-15.
     """
-    lengths = (f"ifnull(string(octet_length(`{column}`)), '')" for column in columns)
-    text = F.concat_ws(",", *map(F.expr, lengths), *columns)
+    marked = ", ".join(f"ifnull(`{column}`, string(X'FE'))" for column in columns)
+    text = F.expr(f"concat_ws(string(X'FF'), {marked})")
     return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
 
 

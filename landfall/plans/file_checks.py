@@ -85,10 +85,17 @@ def path_audit(lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
 def duplicate_files(lines: DataFrame) -> DataFrame:
     """CSV files with the same records, in the same order, as one that landed before them.
 
-    Headers, line ends and blank lines do not count.
+    Headers, line ends and blank lines do not count. A first pass, which shuffles one row per
+    file, finds those that hold the same records in any order. Only their lines are then ranked.
     """
-    prints = _fingerprints(lines.where(F.col("file_path").endswith(".csv")))
-    copies = _later_copies(prints, "file_path", ["record_count", "fingerprint"])
+    lines = lines.where(F.col("file_path").endswith(".csv"))
+    sums = records.records(lines).groupBy("file_path").agg(checksum(["record"]).alias("checksum"))
+    shared = sums.groupBy("checksum").count().where(F.col("count") > 1)
+    with files.scratch_folder(lines.sparkSession, "suspects") as folder:
+        # Once the names are stored, Spark knows whether it can broadcast them.
+        suspects = files.spilled(sums.join(shared, "checksum", "semi").drop("checksum"), folder)
+        prints = _fingerprints(lookup(lines, suspects, ["file_path"], "line_no", how="inner"))
+        copies = _later_copies(prints, "file_path", ["record_count", "fingerprint"])
     return copies.select("file_path", F.col("original").alias("original_path"), "record_count")
 
 
@@ -128,7 +135,7 @@ def _later_copies(prints: DataFrame, file: str, content: Sequence[str]) -> DataF
 
 
 def _fingerprints(lines: DataFrame) -> DataFrame:
-    """One row per file that has records, with a 240-bit fingerprint of them and their order.
+    """One row per file, with a 240-bit fingerprint of its records and their order.
 
     Each record is hashed together with its rank, and the hashes are combined by exclusive or.
     That can be done in any order, so no task needs to see a whole file.
@@ -143,9 +150,8 @@ def _fingerprints(lines: DataFrame) -> DataFrame:
     def word(index: int) -> Column:
         return F.bit_xor(F.conv(F.substring("hash", 15 * index + 1, 15), 16, 10).cast("bigint"))
 
-    per_file = ranked.groupBy("file_path").agg(
+    return ranked.groupBy("file_path").agg(
         F.min("landed_at").alias("landed_at"),
         F.count("digest").alias("record_count"),
         F.array(*map(word, range(_FINGERPRINT_WORDS))).alias("fingerprint"),
     )
-    return per_file.where(F.col("record_count") > 0)

@@ -7,6 +7,7 @@ in the raw table twice. Run only the first two steps to get each row once.
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -131,6 +132,6 @@ def _run_step(feed: Feed, step: str, action: Callable[[], None]) -> None:
 
 
 def _reason(error: Exception) -> str:
-    """The error's own message, without the JVM's stack trace."""
+    """The error's own message on one line, without the JVM's stack trace."""
     message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
-    return message.partition("\n")[0]
+    return " ".join(re.split(r"\n\s*(?:at |JVM stacktrace:)", message)[0].split())

@@ -1,55 +1,72 @@
 """Recognize a file's columns from their values, to catch swaps under a missing or wrong header.
 
 Each column of each file is boiled down to a few numbers that describe the form, size and variety
-of its values. A random forest learns them from files whose header names the declared fields. It
-is shown neither a column's name nor its position.
+of its values. A naive Bayes model learns what is usual for each field from files whose header
+names the declared fields. It is shown neither a column's name nor its position.
+
+The model is one aggregation to fit and one row per field to store. It takes each number to follow
+Student's t distribution, whose heavy tails keep one odd number from outvoting all the others.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.feeds import Feed
 from landfall.functions import csv_text, values
 from landfall.operators import records
-from landfall.operators.bags import literal_rows
-from landfall.sources import files
 
-TREES = 40
-TREE_DEPTH = 10
+DEGREES_OF_FREEDOM = 3
+# A feature may never vary within a field in training. It is still allowed to vary by this share
+# of how much it does between fields.
+LEAST_SPREAD = 0.02
+
+_COLUMN = ["file_path", "field_no"]
 
 
-def train(lines: DataFrame, feed: Feed, model_path: str) -> None:
-    """Fit the forest to the labelled columns and store it at `model_path`, which must be new.
+def train(lines: DataFrame, feed: Feed) -> DataFrame:
+    """The model: per ``field``, the ``usual`` mean and spread of each feature.
 
-    Columns of short files say little and weigh less. One blank example per field, of almost no
-    weight, lets a model be fitted before any labelled file has landed.
+    Columns of short files say little and weigh less.
     """
-    blanks = literal_rows(
-        lines.sparkSession,
-        [([0.0] * len(_features()), label, 1e-6) for label in range(len(feed.fields))],
-        "features array<double>, label bigint, weight double",
-    )
-    examples = (
-        column_features(lines, feed)
-        .join(header_labels(lines, feed), ["file_path", "field_no"])
-        .select("features", "label", F.log1p("record_count").alias("weight"))
-        .unionByName(blanks)
+    examples = column_features(lines, feed).join(header_labels(lines, feed), _COLUMN)
+    value, weight = F.col("value"), F.log1p("record_count")
+    mean, mean_square = (F.sum(weight * value**power) / F.sum(weight) for power in (1, 2))
+    within_field = F.sqrt(F.greatest(mean_square - mean**2, F.lit(0.0)))
+    between_fields = F.stddev_pop("mean").over(Window.partitionBy("feature"))
+    return (
+        examples.select("field", "record_count", F.posexplode("features").alias("feature", "value"))
+        .groupBy("field", "feature")
+        .agg(mean.alias("mean"), within_field.alias("spread"))
+        .withColumn("spread", F.col("spread") + LEAST_SPREAD * between_fields + 1e-6)
+        .groupBy("field")
+        .agg(F.sort_array(F.collect_list(F.struct("feature", "mean", "spread"))).alias("usual"))
     )
-    forest = RandomForestClassifier(numTrees=TREES, maxDepth=TREE_DEPTH, weightCol="weight", seed=0)
-    with files.scratch_folder(lines.sparkSession, "examples") as folder:
-        forest.fit(_as_vectors(files.spilled(examples, folder))).save(model_path)
 
 
-def predict(lines: DataFrame, feed: Feed, model_path: str) -> DataFrame:
-    """The stored model's ``predicted_field`` for each ``file_path`` and ``field_no``."""
-    forest = RandomForestClassificationModel.load(model_path)
-    predictions = forest.transform(_as_vectors(column_features(lines, feed)))
-    field = F.get(F.lit(list(feed.fields)), F.col("prediction").cast("int"))
-    return predictions.select("file_path", "field_no", field.alias("predicted_field"))
+def predict(model: DataFrame, lines: DataFrame, feed: Feed) -> DataFrame:
+    """The likeliest ``predicted_field`` for each ``file_path`` and ``field_no``.
+
+    A model that has seen no labelled file cannot tell fields apart, and names the first.
+    """
+
+    def surprise(value: Column, usual: Column) -> Column:
+        distance = ((value - usual["mean"]) / usual["spread"]) ** 2 / DEGREES_OF_FREEDOM
+        return F.log(usual["spread"]) + (DEGREES_OF_FREEDOM + 1) / 2 * F.log1p(distance)
+
+    def scored(candidate: Column) -> Column:
+        surprises = F.zip_with("features", candidate["usual"], surprise)
+        total = F.aggregate(surprises, F.lit(0.0), lambda so_far, more: so_far + more)
+        return F.struct(total.alias("surprise"), candidate["field"].alias("field"))
+
+    candidates = model.agg(F.collect_list(F.struct("field", "usual"))).scalar()
+    best = F.array_min(F.transform("candidates", scored))["field"]
+    return (
+        column_features(lines, feed)
+        .withColumn("candidates", candidates)
+        .select(*_COLUMN, F.coalesce(best, F.lit(feed.id_field)).alias("predicted_field"))
+    )
 
 
 def column_features(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -66,6 +83,9 @@ def column_features(lines: DataFrame, feed: Feed) -> DataFrame:
         .withColumn("text", csv_text.unquoted(F.col("text")))
         .withColumn("text", F.when(~values.is_missing("text"), F.trim("text")))
         .withColumn("number", values.as_amount("text").cast("double"))
+        # Whole powers of two only: ids grow over the years, and their range must not be learned.
+        .withColumn("magnitude", F.floor(F.log2(F.abs("number") + 0.125)))
+        .withColumn("last_character", F.substring("text", -1, 1))
     )
     features = (F.zeroifnull(feature).cast("double") for feature in _features())
     return cells.groupBy("file_path", (F.col("index") + 1).alias("field_no")).agg(
@@ -74,7 +94,7 @@ def column_features(lines: DataFrame, feed: Feed) -> DataFrame:
 
 
 def header_labels(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Per ``file_path`` and ``field_no``, the index of the field that the header names there.
+    """Per ``file_path`` and ``field_no``, the declared ``field`` that the header names there.
 
     Only headers that hold exactly the declared names, in any order, are trusted.
     """
@@ -88,16 +108,14 @@ def header_labels(lines: DataFrame, feed: Feed) -> DataFrame:
         .select(
             "file_path",
             (F.col("index") + 1).alias("field_no"),
-            (F.array_position(declared, F.col("name")) - 1).alias("label"),
+            F.map_from_arrays(declared, F.lit(list(feed.fields)))[F.col("name")].alias("field"),
         )
     )
 
 
 def _features() -> list[Column]:
-    text, number = F.col("text"), F.col("number")
-    # Whole powers of two only: ids grow over the years, and the model must not learn their range.
-    magnitude = F.floor(F.log2(F.abs(number) + 0.125))
-    decimals = F.length(F.regexp_extract(text, r"[.,]([0-9]++)\z", 1))
+    text, number, magnitude = F.col("text"), F.col("number"), F.col("magnitude")
+    decimals = F.when(number.isNotNull() & text.contains("."), F.length(text) - F.instr(text, "."))
     different = F.approx_count_distinct(text)
 
     def share(condition: Column) -> Column:
@@ -105,12 +123,12 @@ def _features() -> list[Column]:
 
     return [
         share(F.when(text.isNotNull(), number.isNotNull())),
-        share(values.is_spelled(text, values.TIME)),
+        share(number.isNull() & values.is_spelled(text, values.TIME)),
         share(number < 0),
-        share(F.right(text, F.lit(1)).isin("0", "5")),
-        share(F.right(text, F.lit(1)).isin("0", "2", "4", "6", "8")),
+        share(F.col("last_character").isin("0", "5")),
+        share(F.col("last_character").isin("0", "2", "4", "6", "8")),
         F.avg(F.length(text)),
-        F.avg(decimals),
+        F.try_divide(F.sum(decimals), F.count(text)),
         F.avg(magnitude),
         F.min(magnitude),
         F.max(magnitude),
@@ -119,7 +137,3 @@ def _features() -> list[Column]:
         F.try_divide(F.approx_count_distinct(F.floor(number / 10)), different),
         F.log1p(F.try_divide(F.max(number) - F.min(number), different)),
     ]
-
-
-def _as_vectors(features: DataFrame) -> DataFrame:
-    return features.withColumn("features", array_to_vector(F.col("features")))

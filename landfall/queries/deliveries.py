@@ -11,7 +11,6 @@ from landfall.feeds import CUSTOMER, INVOICE, INVOICE_LINE
 from landfall.operators.bags import literal_rows
 from landfall.operators.records import month_csv_lines
 from landfall.plans import deliveries, file_checks, recognition, repair
-from landfall.sources import files
 from landfall.sources.exports import read_lines
 from landfall.sources.tables import Database
 
@@ -97,11 +96,11 @@ def csv_column_recognition(
 ) -> DataFrame:
     """Name the columns of one year's invoice line files, with a model learned on the others."""
     database = database or Database.scratch(spark)
-    model_path = f"{database.location}/_models/columns-{files.unique_name()}"
     lines = month_csv_lines(read_lines(spark, export_dir), [INVOICE_LINE], all_years=True)
     in_year = F.col("file_path").startswith(f"{INVOICE_LINE.folder}/year={year}/")
-    recognition.train(lines.where(~in_year), INVOICE_LINE, model_path)
-    return recognition.predict(lines.where(in_year), INVOICE_LINE, model_path)
+    model = recognition.train(lines.where(~in_year), INVOICE_LINE)
+    stored = database.table(f"column_model_{INVOICE_LINE.name}").replace(model)
+    return recognition.predict(stored.read(), lines.where(in_year), INVOICE_LINE)
 
 
 def landing_path_audit(spark: SparkSession, export_dir: str) -> DataFrame:

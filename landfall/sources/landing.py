@@ -18,8 +18,8 @@ CSV_OPTIONS = {
     # A quote inside a quoted field is doubled; a backslash is an ordinary character.
     "escape": '"',
     "unescapedQuoteHandling": "RAISE_ERROR",
-    # With a null marker that no field can hold, an empty field is null and "" stays empty text.
-    "nullValue": "\n",
+    # With a null marker that no text holds, an empty field is null and "" stays empty text.
+    "nullValue": "\uffff\n",
     # A wrong field count fails the read. Pruned reads, such as counts, would not notice it.
     "mode": "FAILFAST",
     "columnPruning": "false",
@@ -63,7 +63,7 @@ def define_external(database: Database, landing_root: str, feed: Feed) -> None:
     # Dropping a managed table would delete its files.
     if spark.catalog.tableExists(name) and _definition(spark, name)["type"] != "EXTERNAL":
         raise TableError(f"{name} exists and is not an external table")
-    options = CSV_OPTIONS | {"basePath": folder}
+    options = _options(feed) | {"basePath": folder}
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"""
         CREATE TABLE {name} ({feed.schema.toDDL()}) USING csv
@@ -84,7 +84,7 @@ def read_external(database: Database, feed: Feed) -> DataFrame:
     """
     pattern = _definition(database.spark, external_name(database, feed))["location"]
     folder = files.unescaped(pattern.rsplit("/", len(FOLDER_COLUMNS))[0])
-    reader = database.spark.read.schema(feed.schema).options(basePath=folder, **CSV_OPTIONS)
+    reader = database.spark.read.schema(feed.schema).options(basePath=folder, **_options(feed))
     return _with_declared_columns(reader.csv(pattern), feed)
 
 
@@ -108,7 +108,7 @@ def read_paths(
     spark: SparkSession, landing_root: str, feed: Feed, paths: Sequence[str]
 ) -> DataFrame:
     """Read just the given files or month folders of a feed."""
-    reader = spark.read.schema(feed.schema).options(**CSV_OPTIONS)
+    reader = spark.read.schema(feed.schema).options(**_options(feed))
     if paths:
         reader = reader.option("basePath", feed_folder(spark, landing_root, feed))
     return _with_declared_columns(reader.csv([files.literal(path) for path in paths]), feed)
@@ -121,7 +121,7 @@ def read_stream(
     folder = feed_folder(spark, landing_root, feed)
     # Spark needs a base path that exists, and the feed's first file may be yet to come.
     base_path = files.nearest_existing(spark, folder)
-    reader = spark.readStream.schema(feed.schema).options(basePath=base_path, **CSV_OPTIONS)
+    reader = spark.readStream.schema(feed.schema).options(basePath=base_path, **_options(feed))
     # By default Spark passes over a file whose time is a week behind the newest it has seen.
     reader = reader.option("maxFileAge", "36500d")
     if batch_bytes:
@@ -136,6 +136,10 @@ def list_files(spark: SparkSession, landing_root: str, feed: Feed) -> DataFrame:
     return listing.load([files.literal(path) for path in folders]).selectExpr("path AS file_path")
 
 
+def _options(feed: Feed) -> dict[str, str]:
+    return CSV_OPTIONS | {"multiLine": str(feed.multi_line).lower()}
+
+
 def _definition(spark: SparkSession, table: str) -> dict:
     [(description,)] = spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").collect()
     return json.loads(description)

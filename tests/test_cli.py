@@ -51,6 +51,24 @@ def test_topping_up_twice_loads_once(database, run, toy, tmp_path, command):
     assert raw_ids(database) == "1"
 
 
+def test_reconciling_fails_once_a_landed_row_is_not_loaded(run, toy, tmp_path, capsys):
+    options = (*toy, "--landing-root", land_ids(tmp_path, {"2013/01/a": "1", "2014/01/a": "2"}))
+    assert run("load", *options) == run("reconcile", *options) == 0
+    land_ids(tmp_path, {"2013/01/b": "3"})
+    assert run("reconcile", *options) == 1
+    assert capsys.readouterr().out.endswith("raw_rows=2 missing_rows=1 surplus_rows=1\n")
+
+
+def test_a_file_that_fails_the_load_is_salvaged_from_its_lines(database, run, toy, tmp_path):
+    root = land(tmp_path / "in", TOY, {"year=2013/month=01/a.csv": "A,B,C\n1,x,y\n2;x;y\n3\n"})
+    export = ("--export-dir", str(tmp_path / "exports"))
+    assert main(["export", "--lines-only", "--landing-root", root, *export]) == 0
+    assert run("load-lines", "--mode", "tolerant", *toy, *export) == 0
+    assert raw_ids(database) == "1"
+    assert run("repair", *toy) == 0
+    assert raw_ids(database) == "12"
+
+
 def test_tables_are_listed_and_made_known_to_a_new_catalog(spark, database, capsys):
     table = database.table("t").replace(spark.range(5))
     [replaced] = table.folders

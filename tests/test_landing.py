@@ -1,5 +1,7 @@
 """Reading landed files in place. The files, broken ones included, are made up for the tests."""
 
+from dataclasses import replace
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
@@ -50,6 +52,11 @@ def test_a_bad_record_fails_whichever_columns_are_read(external, record, columns
         rows.groupBy(*columns).count().collect()
 
 
+def test_a_feed_can_allow_line_breaks_inside_quotes(external):
+    rows = external({f"{JANUARY}/a.csv": 'A,B,C\n"x\ny","\n",\n'}, replace(TOY, multi_line=True))
+    assert_rows(rows.select(*TOY.fields), [("x\ny", "\n", None)])
+
+
 def test_only_visible_files_of_the_feeds_years_count_and_folders_stay_text(external):
     names = ["2013/month=01/a", "2013/month=1/a", "2016/month=06/a", "2014/month=01/a"]
     names += ["2013/month=01/_manifest", "2013/month=01/.partial"]

@@ -59,6 +59,13 @@ def test_a_bad_file_is_named_and_the_table_is_kept(database, root, tmp_path, ste
     assert raw_ids(database) == "112222"
 
 
+def test_a_stray_folder_level_is_named(database, root, tmp_path):
+    land(tmp_path, TOY, {"year=2013/month=02/day=03/a.csv": "A,B,C\n1,2,3\n"})
+    with pytest.raises(LoadFailed, match="month=02/day=03") as failure:
+        load(database, root, TOY)
+    assert "org.apache" not in str(failure.value)
+
+
 def test_a_step_is_tried_twice_and_then_the_load_stops(database, root, monkeypatch):
     calls = fail_on_call(monkeypatch, loading, "replace_raw", {1, 2, 3}, OSError)
     with pytest.raises(LoadFailed):

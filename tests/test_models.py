@@ -83,18 +83,18 @@ def test_columns_of_a_held_out_year_are_recognized(spark, scale):
         if sorted(names.get(path, [])) == sorted(INVOICE_LINE.fields)
     ]
     assert len(hits) >= 100
-    assert fmean(hits) >= 0.9
+    assert fmean(hits) >= 0.95
 
 
-def test_recognition_goes_by_values_and_not_by_header_or_position(spark, tmp_path):
+def test_recognition_goes_by_values_and_not_by_header_or_position(spark):
     def body(order, first):
         rows = ([str(n), f"item no. {n}", f"{n}.25"] for n in range(first, first + 25))
         return [",".join(row[at] for at in order) for row in rows]
 
     training = {f"f{n}": ["A,B,C", *body([0, 1, 2], 30 * n)] for n in range(12)}
-    recognition.train(toy_lines(spark, **training), TOY, str(tmp_path / "model"))
+    model = recognition.train(toy_lines(spark, **training), TOY)
     swapped = toy_lines(spark, a=["A,B,C", *body([2, 0, 1], 100), ",,", "too,short"])
-    found = recognition.predict(swapped, TOY, str(tmp_path / "model"))
+    found = recognition.predict(model, swapped, TOY)
     assert_rows(found.drop("file_path"), [(1, "C"), (2, "A"), (3, "B")])
 
 
