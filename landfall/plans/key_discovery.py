@@ -17,7 +17,6 @@ from functools import cache
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -137,7 +136,7 @@ def _summed_over_blocks(
             if not chosen:
                 return np.arange(len(block)), np.zeros(len(block), np.int64)
             places, numbers = refined(chosen)
-            numbers = pd.factorize(numbers)[0]
+            numbers = pa.array(numbers).dictionary_encode().indices.to_numpy().astype(np.int64)
             is_shared = np.bincount(numbers)[numbers] > 1
             return places[is_shared], numbers[is_shared]
 

@@ -7,7 +7,7 @@ right fields:
     With a semicolon, tab or bar as separator, the record is good.
 ``stray_quote``
     With quotes that do not enclose a whole field taken as text, the field count is right. An
-    opening quote that is never closed is dropped.
+    opening quote that is never closed is dropped, unless the file ends within its field.
 ``surplus_fields`` and ``missing_fields``
     Fields are dropped from the end, or nulls added there. At least half of the fields must be
     present, and every value must look like those its field has in the raw table.
@@ -62,8 +62,9 @@ def attempt_repairs(quarantined: DataFrame, good_rows: DataFrame, feed: Feed) ->
         .groupBy("file_path")
         .agg(F.max("line_no").alias("last_line"))
     )
-    # A short record at the end of its file may be cut off in the middle of its last value.
-    is_cut_off = (count < width) & (F.col("line_no") == F.col("last_line"))
+    # A file that ends in a short record or an open quote may be cut off in the middle of a value.
+    ends_file = F.col("line_no") == F.col("last_line")
+    is_cut_off = ends_file & F.coalesce(count < width, record.rlike(r',"[^",]*+\z'))
     trusted = F.when(count.isNotNull(), F.least(count - is_cut_off.cast("int"), F.lit(width)))
     nulls = F.array_repeat(F.lit(None).cast("string"), width - trusted)
     readings = (
@@ -74,11 +75,12 @@ def attempt_repairs(quarantined: DataFrame, good_rows: DataFrame, feed: Feed) ->
     )
 
     in_place = (2 * trusted >= width) & _look_as_usual(F.col("resized"), good_rows, feed)
+    reads_leniently = (F.size("lenient") == width) & ~is_cut_off
     candidates = [
         ("wrong_separator", csv_text.has_fields(record, width, s), csv_text.split_fields(record, s))
         for s in OTHER_SEPARATORS
     ] + [
-        ("stray_quote", count.isNull() & (F.size("lenient") == width), F.col("lenient")),
+        ("stray_quote", count.isNull() & reads_leniently, F.col("lenient")),
         ("surplus_fields", (count > width) & in_place, F.col("resized")),
         ("missing_fields", (count < width) & in_place, F.col("resized")),
     ]

@@ -7,7 +7,7 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import IntegerType
 
 from landfall.feeds import FOLDER_COLUMNS, Feed
 from landfall.operators import bags
@@ -68,14 +68,14 @@ def load_new_files(database: Database, landing_root: str, feed: Feed) -> int:
     raw = database.table(feed.raw_name)
     raw.create_if_missing(feed.schema.add("load_run", IntegerType()))
     ledger = database.table(f"loaded_files_{feed.name}")
-    ledger.create_if_missing(StructType.fromDDL("file_path string, load_run int"), "load_run")
     run = max(raw.last_sequence(_NEW_FILES), 0) + 1
 
-    loaded = ledger.read().where(F.col("load_run") < run)
-    new = landing.list_files(spark, landing_root, feed).join(loaded, "file_path", "left_anti")
-    ledger.replace_parts([str(run)], new.withColumn("load_run", F.lit(run)).hint("rebalance"))
+    listed = landing.list_files(spark, landing_root, feed).withColumn("load_run", F.lit(run))
+    if run > 1:
+        listed = listed.unionByName(ledger.read().where(F.col("load_run") < run))
+    ledger.replace(listed.groupBy("file_path").agg(F.min("load_run").alias("load_run")))
     # Only names are fetched: the same list that Spark holds to plan any scan of these files.
-    paths = [path for (path,) in ledger.read([str(run)]).select("file_path").collect()]
+    paths = [new.file_path for new in ledger.read().where(F.col("load_run") == run).collect()]
     rows = landing.read_paths(spark, landing_root, feed, paths)
     raw.append(rows.withColumn("load_run", F.lit(run)), Receipt(_NEW_FILES, run))
     return len(paths)

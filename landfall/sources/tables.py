@@ -23,6 +23,8 @@ from pyspark.sql.types import StructType
 
 from landfall.sources import files
 
+MAX_FOLDERS = 64
+
 _PART = "table_part"
 
 
@@ -170,7 +172,13 @@ class StoredTable:
         return self
 
     def append(self, rows: DataFrame, receipt: Receipt | None = None) -> StoredTable:
-        """Add rows to an existing table, binding columns by position."""
+        """Add rows to an existing table, binding columns by position.
+
+        Each append adds a folder. So that a stream cannot pile them up without end, a table that
+        is not split has its smaller ones rewritten as one whenever it reaches `MAX_FOLDERS`.
+        """
+        if not self.split_by and len(self._version.folders) >= MAX_FOLDERS:
+            self._join_small_folders()
         return self.replace_parts((), rows, receipt)
 
     def replace_parts(
@@ -194,6 +202,15 @@ class StoredTable:
         action = "ALTER" if self.spark.catalog.tableExists(self.name) else "CREATE"
         self.spark.sql(f"{action} VIEW {self.name} AS {query}")
 
+    def _join_small_folders(self) -> None:
+        by_size = sorted(
+            self._version.folders,
+            key=lambda folder: files.size_in_bytes(self.spark, f"{self.location}/{folder}"),
+        )
+        half = len(by_size) // 2
+        joined = self._write(self._read(by_size[:half], self.schema), split_by=None)
+        self._publish(None, folders=by_size[half:] + joined)
+
     def _is_repeat(self, receipt: Receipt | None) -> bool:
         if receipt is None or not self.has(receipt):
             return False

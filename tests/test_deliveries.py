@@ -100,6 +100,14 @@ def test_repairs_need_evidence_that_values_are_in_place(damaged):
     assert_rows(stored(damaged, "quarantine_toy", "line_text"), left)
 
 
+def test_a_quoted_value_that_the_files_end_cuts_off_is_not_replayed(spark, database):
+    lines = toy_lines(spark, a=["A,B,C", '1,x,"12.50', '2,x,"12.'])
+    deliveries.load_tolerantly(database, lines, TOY)
+    repair.repair_and_replay(database, TOY)
+    assert_rows(stored(database, "raw_toy", "A", "C"), [("1", "12.50")])
+    assert_rows(stored(database, "quarantine_toy", "line_no"), [(3,)])
+
+
 def test_a_repair_that_is_stopped_and_repeated_replays_each_record_once(damaged, monkeypatch):
     fail_on_call(monkeypatch, StoredTable, "replace", {1}, Killed)
     with pytest.raises(Killed):

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from landfall.sources import files
+from landfall.sources import files, tables
 from landfall.sources.tables import Database, Receipt, StoredTable, TableError
 from tests.support import assert_rows
 
@@ -33,6 +33,17 @@ def test_append_binds_by_position(spark, database):
     assert_rows(spark.table(table.name), [("a1", "b1"), ("a2", "b2")])
 
 
+def test_many_appends_leave_few_folders_and_large_ones_untouched(spark, database, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 4)
+    table = database.table("t").replace(spark.range(10_000))
+    [large] = table.folders
+    for number in range(10_000, 10_007):
+        table.append(spark.range(number, number + 1, numPartitions=1), Receipt("a", number))
+    assert len(table.folders) == 4
+    assert large in table.folders
+    assert_rows(spark.table(table.name), ids(*range(10_007)))
+
+
 def test_append_refuses_a_missing_table_and_rows_of_another_shape(spark, database):
     with pytest.raises(TableError, match="does not exist"):
         database.table("t").append(spark.range(1))
