@@ -24,6 +24,12 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle in this session starts out with."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, by column name. A column that a frame lacks is null there."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
@@ -36,7 +42,7 @@ def halved(rows: DataFrame, chunk_copies: int = CHUNK_COPIES) -> DataFrame:
     whole_chunks = (
         counted.where(F.col("copies") >= chunk_copies)
         .withColumn("chunk", F.explode(F.sequence(F.lit(1), F.expr(f"copies div {chunk_copies}"))))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "chunk", *rows.columns)
+        .repartition(shuffle_tasks(rows.sparkSession), "chunk", *rows.columns)
         .select(*rows.columns, F.lit(chunk_copies).alias("copies"))
     )
     rest = counted.withColumn("copies", (F.col("copies") % chunk_copies).cast("int"))

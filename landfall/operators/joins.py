@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from landfall.operators.bags import literal_rows
+from landfall.operators.bags import literal_rows, shuffle_tasks
 
-TASK_ROWS = 250_000
-MAX_SALTED_KEYS = 2_000
+# No key gets more than one in this many of the rows that a task would get in an even shuffle.
+SLICES_PER_TASK = 4
+# A key with no more rows than this is never worth splitting.
+LEAST_SLICE_ROWS = 10_000
 
 
 def lookup(
@@ -20,15 +22,15 @@ def lookup(
     spread_by: str,
     how: str = "left",
     counted_in: DataFrame | None = None,
-    task_rows: int = TASK_ROWS,
+    least_slice_rows: int = LEAST_SLICE_ROWS,
 ) -> DataFrame:
     """Join `rows` to a `table` that has at most one row per key.
 
     A table within the session's broadcast limit is left for Spark to broadcast. Otherwise the
-    keys are counted first, and a key with more than `task_rows` rows is split over several tasks,
-    each with its own copy of the table's row. Adaptive execution cannot be relied on for this:
-    it does not split a join that reads straight from an aggregation. The counts only steer the
-    layout; every row is joined whatever they say.
+    keys are counted first, and a heavy key is cut into slices that go to different tasks, each
+    with its own copy of the table's row. Adaptive execution cannot be relied on for this: it does
+    not split a join that reads straight from an aggregation. The counts only steer the layout;
+    every row is joined whatever they say.
 
     Args:
         spread_by: A column of `rows` that varies within a key. Hashing it, and not drawing a
@@ -41,18 +43,11 @@ def lookup(
         return rows.join(table, keys, how)
 
     key_hash = F.xxhash64(*keys).alias("key_hash")
-    heaviest = (
-        (rows if counted_in is None else counted_in)
-        .groupBy(key_hash)
-        .agg(F.ceil(F.count("*") / task_rows).alias("salts"))
-        .where(F.col("salts") > 1)
-        .orderBy(F.desc("salts"))
-        .take(MAX_SALTED_KEYS)
-    )
-    if not heaviest:
+    counted = (rows if counted_in is None else counted_in).select(key_hash)
+    if not (heavy := _heavy_keys(counted, least_slice_rows)):
         return rows.join(table, keys, how)
 
-    hot = F.broadcast(literal_rows(rows.sparkSession, heaviest, "key_hash long, salts long"))
+    hot = F.broadcast(literal_rows(rows.sparkSession, heavy, "key_hash long, salts long"))
     salts = F.coalesce("salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -64,6 +59,19 @@ def lookup(
     return spread.join(copies, [*keys, "salt"], how).drop("salt")
 
 
+def _heavy_keys(hashes: DataFrame, least_slice_rows: int) -> list[Row]:
+    """Each ``key_hash`` that fills more than one slice, with its number of slices.
+
+    There are fewer such keys than slices, so their number is bounded by that of the tasks.
+    """
+    total = hashes.count()
+    if total <= least_slice_rows:
+        return []
+    slices = SLICES_PER_TASK * shuffle_tasks(hashes.sparkSession)
+    salts = F.ceil(F.count("*") / max(total / slices, least_slice_rows)).alias("salts")
+    return hashes.groupBy("key_hash").agg(salts).where(F.col("salts") > 1).collect()
+
+
 def _is_broadcast(table: DataFrame) -> bool:
     """Whether Spark's own size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

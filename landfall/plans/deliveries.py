@@ -111,7 +111,9 @@ def load_by_header(database: Database, lines: DataFrame, feed: Feed) -> StoredTa
         _set_aside(database.table(f"skipped_files_{feed.name}"), skipped)
 
         layouts = headers.where(is_usable).drop("unclear_fields")
-        bound = lookup(records.records(lines), layouts, ["file_path"], "line_no", how="inner")
+        bound = lookup(
+            records.records(lines), layouts, ["file_path"], "line_no", how="inner", counted_in=lines
+        )
         record, width, usual_width = F.col("record"), F.col("width"), len(feed.fields)
         is_good = F.when(width == usual_width, csv_text.has_fields(record, usual_width)).otherwise(
             csv_text.field_count(record).eqNullSafe(width)

@@ -89,11 +89,16 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
     file, finds those that hold the same records in any order. Only their lines are then ranked.
     """
     lines = lines.where(F.col("file_path").endswith(".csv"))
-    sums = records.records(lines).groupBy("file_path").agg(checksum(["record"]).alias("checksum"))
-    shared = sums.groupBy("checksum").count().where(F.col("count") > 1)
+    sums = (
+        records.records(lines)
+        .groupBy("file_path")
+        .agg(F.min("landed_at").alias("landed_at"), checksum(["record"]).alias("checksum"))
+    )
+    alike = _later_copies(sums, "file_path", ["checksum"])
+    suspects = alike.select(F.explode(F.array("file_path", "original")).alias("file_path"))
     with files.scratch_folder(lines.sparkSession, "suspects") as folder:
         # Once the names are stored, Spark knows whether it can broadcast them.
-        suspects = files.spilled(sums.join(shared, "checksum", "semi").drop("checksum"), folder)
+        suspects = files.spilled(suspects.distinct(), folder)
         prints = _fingerprints(lookup(lines, suspects, ["file_path"], "line_no", how="inner"))
         copies = _later_copies(prints, "file_path", ["record_count", "fingerprint"])
     return copies.select("file_path", F.col("original").alias("original_path"), "record_count")

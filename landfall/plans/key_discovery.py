@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.bags import literal_rows
+from landfall.operators.bags import literal_rows, shuffle_tasks
 from landfall.sources import files
 
 FieldSet = tuple[str, ...]
@@ -152,8 +152,8 @@ def _summed_over_blocks(
         ambiguous.cache_clear()
         return pa.table({"number": range(len(sets)), "count": counts})
 
-    spark, blocks = rows.sparkSession, max(math.ceil(blocks), 1)
-    tasks = min(blocks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    blocks = max(math.ceil(blocks), 1)
+    tasks = min(blocks, shuffle_tasks(rows.sparkSession))
     totals = (
         rows.withColumn("_block", F.pmod(F.hash(*by), blocks))
         .repartitionById(tasks, "_block")

@@ -65,17 +65,16 @@ def build(database: Database) -> StoredTable:
     groups = sales.group_names_by_item(raw[feeds.STOCK_ITEM_GROUP], raw[feeds.STOCK_GROUP])
 
     with files.scratch_folder(database.spark, "mart") as folder:
-        facts = files.spilled(sales.sales_fact(raw[feeds.INVOICE_LINE], raw[feeds.INVOICE]), folder)
-
-        # Everything about a customer or an item on a day is gathered before it meets the lines.
-        buyers = files.spilled(_as_of_invoice(facts, customers, "customer_id"), folder)
+        # Customers are looked up per invoice, before the far more numerous lines are joined.
+        headers = files.spilled(sales.invoice_headers(raw[feeds.INVOICE]), folder)
+        buyers = files.spilled(_as_of_invoice(headers, customers, "customer_id"), folder)
         named = _as_of_invoice(buyers, categories, "category_id")
         buyers = lookup(buyers, named, ["category_id", "invoice_date"], "customer_id")
-        goods = _as_of_invoice(facts, items, "stock_item_id").join(groups, "stock_item_id", "left")
+        headers = lookup(headers, buyers, ["customer_id", "invoice_date"], "invoice_id")
 
-        wide = facts
-        for table, key in ((buyers, "customer_id"), (goods, "stock_item_id")):
-            wide = lookup(wide, table, [key, "invoice_date"], "invoice_line_id", counted_in=facts)
+        facts = files.spilled(sales.lines_with_headers(raw[feeds.INVOICE_LINE], headers), folder)
+        goods = _as_of_invoice(facts, items, "stock_item_id").join(groups, "stock_item_id", "left")
+        wide = lookup(facts, goods, ["stock_item_id", "invoice_date"], "invoice_line_id")
         mart = database.table("mart_sales").replace(wide.select(*COLUMNS))
 
     database.table("mart_monthly_sales").replace(_monthly_totals(mart.read()))

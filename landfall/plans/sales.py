@@ -85,6 +85,11 @@ def stock_item_dimension(items: DataFrame, links: DataFrame, groups: DataFrame)
 
 def sales_fact(lines: DataFrame, invoices: DataFrame) -> DataFrame:
     """Each current invoice line, with the customer and date of its current invoice, if landed."""
+    return lines_with_headers(lines, invoice_headers(invoices))
+
+
+def lines_with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Each current invoice line, with the columns of its ``invoice_id``'s one row in `headers`."""
     wanted = ["InvoiceID", "StockItemID", "ExtendedPrice", "LineProfit"]
     invoice_id = as_id("InvoiceID").alias("invoice_id")
     details = current_rows(lines, INVOICE_LINE, "invoice_line_id", wanted).select(
@@ -94,11 +99,10 @@ def sales_fact(lines: DataFrame, invoices: DataFrame) -> DataFrame:
         as_amount("ExtendedPrice").alias("extended_price"),
         as_amount("LineProfit").alias("line_profit"),
     )
-    headers = invoice_headers(invoices)
     facts = lookup(
         details, headers, ["invoice_id"], "invoice_line_id", counted_in=lines.select(invoice_id)
     )
-    return facts.select(*details.columns, "customer_id", "invoice_date")
+    return facts.select(*details.columns, *headers.drop("invoice_id").columns)
 
 
 def invoice_headers(invoices: DataFrame) -> DataFrame:

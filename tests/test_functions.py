@@ -1,3 +1,5 @@
+"""Column expressions. The broken CSV and JSON texts are made up for the tests."""
+
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import product

@@ -29,7 +29,7 @@ def test_lookup_splits_hot_keys_and_gives_the_rows_of_a_plain_join(
     key = "CASE WHEN id % 10 < 6 THEN 7 WHEN id % 10 < 9 THEN NULL ELSE id END AS key"
     rows = spark.range(10_000).selectExpr("id", key)
     table = spark.range(5_000).selectExpr("id AS key", "-id AS found")
-    joined = lookup(rows, table, ["key"], "id", how, task_rows=100)
+    joined = lookup(rows, table, ["key"], "id", how, least_slice_rows=100)
     assert bag(joined) == bag(rows.join(table, "key", how))
     task_sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(task_sizes) < 2_500
