@@ -77,8 +77,10 @@ def _load_new_files(args: Namespace) -> None:
 
 def _stream(args: Namespace) -> None:
     """Append files to the raw tables as they land, each once."""
+    batch_bytes = args.batch_mb and args.batch_mb * MEGABYTE
     streams = [
-        loads.load_files(args.database, args.landing_root, feed, args.every) for feed in args.feeds
+        loads.load_files(args.database, args.landing_root, feed, args.every, batch_bytes)
+        for feed in args.feeds
     ]
     if args.every:
         args.spark.streams.awaitAnyTermination()
@@ -233,7 +235,9 @@ def _parser() -> ArgumentParser:
     options.add_argument("--step", nargs="+", choices=load.STEPS, help="default: all three")
     options.add_argument("--run-id", help="name the run, so that starting it again resumes it")
     command("load-new-files", _load_new_files, root, database, feeds())
-    command("stream", _stream, root, database, feeds()).add_argument("--every", help=every)
+    options = command("stream", _stream, root, database, feeds())
+    options.add_argument("--every", help=every)
+    options.add_argument("--batch-mb", type=int, help="work off a backlog in batches of this size")
     command("backfill", _backfill, root, database, feeds())
     options = command("reload-month", _reload_month, root, database, feeds(required=True))
     options.add_argument("--year", type=int, required=True)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from landfall.operators.bags import literal_rows, shuffle_tasks
 
-# No key gets more than one in this many of the rows that a task would get in an even shuffle.
+# This many slices of a heavy key make up the rows that a task gets in an even shuffle.
 SLICES_PER_TASK = 4
 # A key with no more rows than this is never worth splitting.
 LEAST_SLICE_ROWS = 10_000
@@ -22,7 +22,6 @@ def lookup(
     spread_by: str,
     how: str = "left",
     counted_in: DataFrame | None = None,
-    least_slice_rows: int = LEAST_SLICE_ROWS,
 ) -> DataFrame:
     """Join `rows` to a `table` that has at most one row per key.
 
@@ -44,7 +43,7 @@ def lookup(
 
     key_hash = F.xxhash64(*keys).alias("key_hash")
     counted = (rows if counted_in is None else counted_in).select(key_hash)
-    if not (heavy := _heavy_keys(counted, least_slice_rows)):
+    if not (heavy := _heavy_keys(counted)):
         return rows.join(table, keys, how)
 
     hot = F.broadcast(literal_rows(rows.sparkSession, heavy, "key_hash long, salts long"))
@@ -59,16 +58,16 @@ def lookup(
     return spread.join(copies, [*keys, "salt"], how).drop("salt")
 
 
-def _heavy_keys(hashes: DataFrame, least_slice_rows: int) -> list[Row]:
+def _heavy_keys(hashes: DataFrame) -> list[Row]:
     """Each ``key_hash`` that fills more than one slice, with its number of slices.
 
     There are fewer such keys than slices, so their number is bounded by that of the tasks.
     """
     total = hashes.count()
-    if total <= least_slice_rows:
+    if total <= LEAST_SLICE_ROWS:
         return []
     slices = SLICES_PER_TASK * shuffle_tasks(hashes.sparkSession)
-    salts = F.ceil(F.count("*") / max(total / slices, least_slice_rows)).alias("salts")
+    salts = F.ceil(F.count("*") / max(total / slices, LEAST_SLICE_ROWS)).alias("salts")
     return hashes.groupBy("key_hash").agg(salts).where(F.col("salts") > 1).collect()
 
 

@@ -46,6 +46,11 @@ def settings(spark: SparkSession) -> Iterator:
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def no_broadcasts(settings) -> None:
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+
+
 @pytest.fixture(scope="session")
 def export_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     """Export folders by kind: ordinary data, deliberately odd rows, and no rows at all."""

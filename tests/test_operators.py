@@ -8,28 +8,23 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from landfall.operators import bags, ordered
+from landfall.operators import bags, joins, ordered
 from landfall.operators.bags import literal_rows
 from landfall.operators.hierarchy import resolve_roots
-from landfall.operators.joins import lookup
 from landfall.operators.merge import by_id_range, merge
 from tests.support import assert_rows, bag
 
 
-@pytest.fixture
-def no_broadcasts(settings):
-    settings("spark.sql.autoBroadcastJoinThreshold", -1)
-
-
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_lookup_splits_hot_keys_and_gives_the_rows_of_a_plain_join(
-    spark, settings, no_broadcasts, how
+    spark, settings, no_broadcasts, monkeypatch, how
 ):
+    monkeypatch.setattr(joins, "LEAST_SLICE_ROWS", 100)
     settings("spark.sql.adaptive.coalescePartitions.enabled", False)
     key = "CASE WHEN id % 10 < 6 THEN 7 WHEN id % 10 < 9 THEN NULL ELSE id END AS key"
     rows = spark.range(10_000).selectExpr("id", key)
     table = spark.range(5_000).selectExpr("id AS key", "-id AS found")
-    joined = lookup(rows, table, ["key"], "id", how, least_slice_rows=100)
+    joined = joins.lookup(rows, table, ["key"], "id", how)
     assert bag(joined) == bag(rows.join(table, "key", how))
     task_sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(task_sizes) < 2_500

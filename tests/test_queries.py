@@ -6,6 +6,7 @@ import pytest
 
 from landfall import queries
 from landfall.cli import QUERIES
+from landfall.operators import joins
 from tests.support import assert_matches_sql, physical_plan
 
 WITH_SQL = sorted(
@@ -20,6 +21,24 @@ def test_query_gives_the_rows_of_its_sql(spark, export_dir, name):
     assert_matches_sql(QUERIES[name](spark, export_dir), export_dir, queries.plain_sql(name))
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "csv_load_by_header",
+        "csv_multiline_load",
+        "customer_bill_to_roots",
+        "customer_dimension",
+        "landing_duplicate_files",
+        "sales_fact",
+        "stock_item_dimension",
+    ],
+)
+def test_salted_joins_give_the_same_rows(spark, export_dirs, no_broadcasts, monkeypatch, name):
+    monkeypatch.setattr(joins, "LEAST_SLICE_ROWS", 1)
+    odd = export_dirs["odd"]
+    assert_matches_sql(QUERIES[name](spark, odd), odd, queries.plain_sql(name))
+
+
 @pytest.mark.parametrize("name", ["csv_header_drift", "invoice_delivery_events"])
 def test_row_by_row_queries_do_not_shuffle(spark, export_dirs, name):
     assert "Exchange" not in physical_plan(QUERIES[name](spark, export_dirs["ordinary"]))
