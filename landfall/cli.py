@@ -42,6 +42,7 @@ MEGABYTE = 1024 * 1024
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command in the active or a new Spark session, and return its exit status."""
     parser = _parser()
     args = parser.parse_args(argv)
     if "feed" in args:

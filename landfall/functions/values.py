@@ -37,6 +37,7 @@ def as_id(text: Column | str) -> Column:
 
 
 def as_integer(text: Column | str) -> Column:
+    """An optional minus and one to eighteen digits, as a number."""
     return _if_spelled(text, INTEGER).try_cast("bigint")
 
 

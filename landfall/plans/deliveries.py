@@ -142,6 +142,7 @@ def load_multiline(database: Database, lines: DataFrame, feed: Feed) -> StoredTa
 
 
 def quarantine_table(database: Database, feed: Feed) -> StoredTable:
+    """``quarantine_<feed>``: the place, text and fault of each record that was set aside."""
     return database.table(f"quarantine_{feed.name}")
 
 

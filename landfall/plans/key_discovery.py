@@ -13,6 +13,7 @@ import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import cache
 from itertools import combinations
 
@@ -47,16 +48,19 @@ def near_keys(
         return not any(set(key) < set(chosen) for key in found)
 
     with files.scratch_folder(rows.sparkSession, "key-discovery") as folder:
+        # The set of all fields contains any anchor, so the first shuffle counts the rows exactly.
         first = tally = _tally(rows, fields[0], [fields, *unsettled], block_rows, folder)
         total = first.at_most[fields]
-        needed = max(-(-total * percent // 100), 1)
+        needed = max(Fraction(percent, 100) * total, 1)
         while unsettled:
             unsettled = [s for s in unsettled if tally.at_most[s] >= needed]
             anchored = [s for s in unsettled if tally.anchor in s]
+            # Small sets go first, since a key makes it needless to count the sets around it.
             for size in sizes:
                 counts = tally.exactly([s for s in anchored if len(s) == size and is_minimal(s)])
                 found |= {s: count for s, count in counts.items() if count >= needed}
 
+            # The most varied field is the next anchor: it has the fewest hot values.
             if unsettled := [s for s in unsettled if tally.anchor not in s and is_minimal(s)]:
                 anchor = max(_fields_of(unsettled), key=lambda field: first.at_most[(field,)])
                 tally = _tally(rows, anchor, unsettled, block_rows, folder)
@@ -97,6 +101,7 @@ class _Tally:
 def _tally(
     rows: DataFrame, anchor: str, sets: Sequence[FieldSet], block_rows: int, folder: str
 ) -> _Tally:
+    """Shuffle by the anchor. Rows whose value of it would overfill a block are kept apart."""
     rows = rows.select(*_fields_of(sets))
     frequencies = rows.groupBy(F.xxhash64(anchor).alias("hot_hash")).count()
     hot_values = files.spilled(frequencies.where(F.col("count") > block_rows), folder)

@@ -113,6 +113,10 @@ def load_all(
 def finished_steps(database: Database, feed: Feed, run_id: str) -> set[str]:
     """The steps of a run that need not run again, going only by what is stored."""
     raw = database.table(feed.raw_name)
+    replaces = [writer for writer in raw.writers if re.fullmatch(f"load .* {REPLACE}", writer)]
+    if _receipt(run_id, REPLACE).writer in replaces[:-1]:
+        # A later run has replaced the table, and would have dropped this run's append with it.
+        return set(STEPS)
     copies = {step for step in (REPLACE, APPEND) if raw.has(_receipt(run_id, step))}
     return copies | {DEFINE} if copies else set()
 

@@ -23,20 +23,24 @@ LINES_SCHEMA = "file_path string, line_no bigint, line_text string, landed_at ti
 
 
 def feed_schema(feed: Feed) -> StructType:
+    """The columns of a feed's export."""
     return feed.schema.add("file_id", LongType()).add("landed_at", TimestampNTZType())
 
 
 def read_feed(spark: SparkSession, export_dir: str, feed: Feed) -> DataFrame:
+    """A feed's exported rows, of all years."""
     return spark.read.schema(feed_schema(feed)).parquet(_path(export_dir, feed.name))
 
 
 def read_feeds(
     spark: SparkSession, export_dir: str, feeds: Sequence[Feed] = FEEDS
 ) -> dict[Feed, DataFrame]:
+    """The exported rows of each feed."""
     return {feed: read_feed(spark, export_dir, feed) for feed in feeds}
 
 
 def read_lines(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The numbered lines of all exported files."""
     return spark.read.schema(LINES_SCHEMA).parquet(_path(export_dir, LINES))
 
 
@@ -46,10 +50,12 @@ def stream_feed(spark: SparkSession, export_dir: str, feed: Feed) -> DataFrame:
 
 
 def stream_lines(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The exported lines as a stream."""
     return spark.readStream.schema(LINES_SCHEMA).parquet(_path(export_dir, LINES))
 
 
 def landed_before(day: date) -> Column:
+    """Whether a row landed before the day began, in UTC."""
     return F.col("landed_at") < F.lit(day.isoformat()).cast("timestamp_ntz")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def unique_name() -> str:
+    """Twelve random hexadecimal digits."""
     return uuid.uuid4().hex[-12:]
 
 
@@ -56,11 +57,13 @@ def nearest_existing(spark: SparkSession, folder: str) -> str:
 
 
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
     file_system, resolved = _resolve(spark, folder)
     return file_system.getContentSummary(resolved).getLength()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
     file_system, resolved = _resolve(spark, path)
     with closing(file_system.open(resolved)) as stream:
         return bytes(stream.readAllBytes()).decode()

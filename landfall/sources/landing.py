@@ -31,6 +31,7 @@ class LayoutError(Exception):
 
 
 def feed_folder(spark: SparkSession, landing_root: str, feed: Feed) -> str:
+    """The absolute path of the folder that holds the feed's years."""
     return files.qualified(spark, f"{landing_root}/{feed.folder}")
 
 
@@ -73,6 +74,7 @@ def define_external(database: Database, landing_root: str, feed: Feed) -> None:
 
 
 def external_name(database: Database, feed: Feed) -> str:
+    """The external table's name for SQL, with its database."""
     return f"{database.name}.{feed.external_name}"
 
 

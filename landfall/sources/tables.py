@@ -111,6 +111,7 @@ class StoredTable:
 
     @property
     def split_by(self) -> str | None:
+        """The SQL expression that names each row's part, if the table is split."""
         return self._version.split_by
 
     @property
@@ -130,11 +131,17 @@ class StoredTable:
             written.update(f"{write}/{part}" for part in self._names_in(write, f"{_PART}=*"))
         return [f"{self.location}/{folder}" for folder in sorted(written - current)]
 
+    @property
+    def writers(self) -> list[str]:
+        """The writers that have left a receipt, in the order of their first."""
+        return list(self._version.receipts)
+
     def last_sequence(self, writer: str) -> int:
         """The sequence number of the writer's latest receipt, or -1 without one."""
         return self._version.receipts.get(writer, -1)
 
     def has(self, receipt: Receipt) -> bool:
+        """Whether this write, or a later one of the same writer, has been published."""
         return receipt.sequence <= self.last_sequence(receipt.writer)
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
@@ -148,7 +155,9 @@ class StoredTable:
         return {label for (label,) in labels.collect()}
 
     def create_if_missing(self, schema: StructType, split_by: str | None = None) -> StoredTable:
+        """Publish the table without rows, unless it exists."""
         if not self.exists:
+            self._refuse_foreign_table()
             self._publish(None, schema=schema.toNullable().jsonValue(), split_by=split_by)
         return self
 
@@ -211,6 +220,14 @@ class StoredTable:
         joined = self._write(self._read(by_size[:half], self.schema), split_by=None)
         self._publish(None, folders=by_size[half:] + joined)
 
+    def _refuse_foreign_table(self) -> None:
+        """A table that other code made under this name may lie in the very same folder."""
+        catalog = self.spark.catalog
+        if self.exists or not catalog.tableExists(self.name):
+            return
+        if catalog.getTable(self.name).tableType != "VIEW":
+            raise TableError(f"{self.name} was not made by this library; drop or rename it first")
+
     def _is_repeat(self, receipt: Receipt | None) -> bool:
         if receipt is None or not self.has(receipt):
             return False
@@ -234,6 +251,7 @@ class StoredTable:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _write(self, rows: DataFrame, split_by: str | None) -> list[str]:
+        self._refuse_foreign_table()
         folder = files.unique_name()
         path = f"{self.location}/{folder}"
         if split_by is None:

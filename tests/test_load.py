@@ -98,6 +98,15 @@ def test_a_stopped_run_resumes(database, root, monkeypatch, owner, function, cal
     assert raw_ids(database) == "112222"
 
 
+def test_a_stopped_run_adds_nothing_once_a_later_run_has_loaded(database, root, monkeypatch):
+    fail_on_call(monkeypatch, files, "write_new_text", {2}, Killed)
+    with pytest.raises(Killed):
+        load(database, root, TOY, run_id="stopped")
+    load(database, root, TOY, run_id="later")
+    assert load(database, root, TOY, run_id="stopped") == []
+    assert raw_ids(database) == "112222"
+
+
 def test_rows_of_an_unfinished_append_are_not_seen(spark, database, root, monkeypatch):
     fail_on_call(monkeypatch, files, "write_new_text", {2}, Killed)
     with pytest.raises(Killed):

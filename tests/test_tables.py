@@ -80,6 +80,17 @@ def test_a_repeated_write_catches_the_catalog_up(spark, database, monkeypatch):
     assert_rows(spark.table(table.name), ids(0, 1))
 
 
+def test_nothing_is_written_into_a_table_that_other_code_made(spark, database):
+    table = database.table("t")
+    spark.range(1).write.saveAsTable(table.name)
+    before = files.matching(spark, f"{table.location}/*")
+    with pytest.raises(TableError, match="drop or rename"):
+        table.replace(spark.range(2))
+    with pytest.raises(TableError, match="drop or rename"):
+        table.create_if_missing(spark.range(2).schema)
+    assert files.matching(spark, f"{table.location}/*") == before != []
+
+
 def test_a_writer_that_was_overtaken_is_refused(spark, database):
     slow = database.table("t").replace(spark.range(1))
     database.table("t").append(spark.range(1, 2))
