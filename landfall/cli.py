@@ -8,6 +8,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall import feeds as known
@@ -16,7 +17,7 @@ from landfall.plans import audits, deliveries, load, mart, repair, upkeep
 from landfall.queries import deliveries as delivery_queries
 from landfall.queries import quality, sales
 from landfall.sources import exports, files, landing
-from landfall.sources.tables import Database
+from landfall.sources.tables import Database, TableError
 from landfall.streaming import loads, monitors
 
 QUERIES = {
@@ -56,7 +57,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     args.spark = SparkSession.builder.appName(f"landfall {args.command}").getOrCreate()
     if "database" in args:
         args.database = Database(args.spark, args.database, args.location)
-    return args.run(args) or 0
+    try:
+        return args.run(args) or 0
+    except (deliveries.BadRecord, landing.LayoutError, TableError) as error:
+        print(f"{args.command} failed: {error}")
+        return 1
 
 
 def _load(args: Namespace) -> int:
@@ -143,12 +148,17 @@ def _mart(args: Namespace) -> None:
     mart.load_and_build(args.database, args.landing_root)
 
 
-def _export(args: Namespace) -> None:
+def _export(args: Namespace) -> int:
     """Add newly landed files to an export folder, which `query` and `watch` read."""
     exports.export_lines(args.spark, args.landing_root, args.export_dir)
-    if not args.lines_only:
-        for feed in args.feeds:
+    status = 0
+    for feed in [] if args.lines_only else args.feeds:
+        try:
             exports.export_feed(args.spark, args.landing_root, feed, args.export_dir)
+        except (PySparkException, landing.LayoutError) as error:
+            print(f"{feed.name}: only its lines were exported: {load.short_message(error)}")
+            status = 1
+    return status
 
 
 def _load_lines(args: Namespace) -> None:

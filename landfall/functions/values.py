@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 # How the feeds spell their values.
 ID = "[0-9]{1,18}"
 INTEGER = "-?[0-9]{1,18}"
+DECIMAL = INTEGER + r"\.[0-9]{1,18}"
 AMOUNT = "-?[0-9]{1,15}(?:[.,][0-9]{1,3})?"
 DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 TIME = DATE + " (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
@@ -56,6 +57,22 @@ def as_time(text: Column | str) -> Column:
     return _if_spelled(text, TIME).try_cast("timestamp_ntz")
 
 
+def kind_of(text: Column) -> Column:
+    """'integer', 'decimal', 'date', 'time' or 'text', and null for a missing value.
+
+    Cheap tests come first, so that most values meet one pattern and plain words meet none.
+    """
+    return (
+        F.when(is_missing(text), None)
+        .when(~F.substring(F.ltrim(text), 1, 1).between("-", "9"), "text")
+        .when(text.contains(":") & as_time(text).isNotNull(), "time")
+        .when(text.contains(".") & is_spelled(text, DECIMAL), "decimal")
+        .when(is_spelled(text, INTEGER), "integer")
+        .when(as_date(text).isNotNull(), "date")
+        .otherwise("text")
+    )
+
+
 def seconds_between(earlier: Column, later: Column) -> Column:
     """The exact number of seconds, fractions included, between two times without zone."""
     return (later - earlier).cast("decimal(18,6)")

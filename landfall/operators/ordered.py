@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-BLOCK_POSITIONS = 100_000
+BLOCK_POSITIONS = 20_000
 BLOCK_SECONDS = 7 * 24 * 3600
 
 

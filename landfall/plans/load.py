@@ -121,6 +121,13 @@ def finished_steps(database: Database, feed: Feed, run_id: str) -> set[str]:
     return copies | {DEFINE} if copies else set()
 
 
+def short_message(error: Exception) -> str:
+    """The error's own message on one line, without stack trace or query plan."""
+    message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+    own_part = re.split(r"\n\s*(?:at |JVM stacktrace:|=== Streaming Query)", message)[0]
+    return " ".join(own_part.split())
+
+
 def _receipt(run_id: str, step: str) -> Receipt:
     return Receipt(f"load {run_id} {step}")
 
@@ -130,12 +137,7 @@ def _run_step(feed: Feed, step: str, action: Callable[[], None]) -> None:
         try:
             return action()
         except Exception as error:
+            reason = short_message(error)
             if attempt == ATTEMPTS:
-                raise LoadFailed(feed, step, _reason(error)) from error
-            log.warning("%s: %s failed and is tried again: %s", feed.name, step, _reason(error))
-
-
-def _reason(error: Exception) -> str:
-    """The error's own message on one line, without the JVM's stack trace."""
-    message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
-    return " ".join(re.split(r"\n\s*(?:at |JVM stacktrace:)", message)[0].split())
+                raise LoadFailed(feed, step, reason) from error
+            log.warning("%s: %s failed and is tried again: %s", feed.name, step, reason)

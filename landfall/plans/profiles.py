@@ -15,7 +15,6 @@ from landfall.operators.bags import literal_rows, union_all
 # A type is suggested if at least this percentage of a field's present values fits it.
 FIT_PERCENT = 95
 
-_DECIMAL = values.INTEGER + r"\.[0-9]{1,18}"
 # The types that can be suggested, narrowest first, and the kinds of value that fit each.
 _FITTING_KINDS = {
     "integer": ["integer"],
@@ -51,23 +50,13 @@ def suggest_types(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
 
     Each task reduces its rows to a few counters per field, so next to nothing is shuffled.
     """
-    # Cheap tests come first, so that most values meet one pattern and plain text meets none.
-    value = F.col("value")
-    kind = (
-        F.when(~F.substring(F.ltrim(value), 1, 1).between("-", "9"), None)
-        .when(value.contains(":") & values.as_time(value).isNotNull(), "time")
-        .when(value.contains(".") & values.is_spelled(value, _DECIMAL), "decimal")
-        .when(values.is_spelled(value, values.INTEGER), "integer")
-        .when(values.as_date(value).isNotNull(), "date")
-    )
     counts = (
         _cells(feeds)
-        .where(~values.is_missing("value"))
-        .groupBy("field_no", kind.alias("kind"))
+        .groupBy("field_no", values.kind_of(F.col("value")).alias("kind"))
         .count()
         .groupBy("field_no")
         .agg(
-            F.sum("count").alias("present_count"),
+            _rows_with(F.isnotnull("kind")).alias("present_count"),
             *(
                 _rows_with(F.col("kind").isin(kinds)).alias(f"{name}_count")
                 for name, kinds in _FITTING_KINDS.items()

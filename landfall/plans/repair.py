@@ -105,14 +105,8 @@ def _split_leniently(record: Column) -> Column:
 
 
 def _look(text: Column) -> Column:
-    return (
-        F.when(values.is_missing(text), None)
-        .when(values.is_spelled(text, values.INTEGER), "integer")
-        .when(values.is_spelled(text, values.AMOUNT), "amount")
-        .when(values.is_spelled(text, values.DATE), "date")
-        .when(values.is_spelled(text, values.TIME), "time")
-        .otherwise("text")
-    )
+    """The kind of a value, with a decimal comma as good as a point."""
+    return values.kind_of(F.replace(text, F.lit(","), F.lit(".")))
 
 
 def _look_as_usual(fields: Column, good_rows: DataFrame, feed: Feed) -> Column:

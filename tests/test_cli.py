@@ -62,7 +62,9 @@ def test_reconciling_fails_once_a_landed_row_is_not_loaded(run, toy, tmp_path, c
 def test_a_file_that_fails_the_load_is_salvaged_from_its_lines(database, run, toy, tmp_path):
     root = land(tmp_path / "in", TOY, {"year=2013/month=01/a.csv": "A,B,C\n1,x,y\n2;x;y\n3\n"})
     export = ("--export-dir", str(tmp_path / "exports"))
+    assert main(["export", "--landing-root", root, *map(str, toy), *export]) == 1
     assert main(["export", "--lines-only", "--landing-root", root, *export]) == 0
+    assert run("load-lines", "--mode", "strict", *toy, *export) == 1
     assert run("load-lines", "--mode", "tolerant", *toy, *export) == 0
     assert raw_ids(database) == "1"
     assert run("repair", *toy) == 0

@@ -70,6 +70,13 @@ def test_missing_values_have_several_spellings(spark):
     assert evaluate(spark, values.is_missing, expected) == expected
 
 
+def test_each_value_has_one_kind(spark):
+    expected = {" -7": "integer", "0.50": "decimal", "2016-02-29": "date", "NULL": None, None: None}
+    expected |= {"2016-02-29 08:15:00 ": "time"}
+    expected |= dict.fromkeys(["2013-02-29", "08:15", "1.", "1,5", "/", "n/a"], "text")
+    assert evaluate(spark, values.kind_of, expected) == expected
+
+
 @pytest.mark.parametrize("fingerprint", [values.row_hash, values.row_digest])
 def test_row_fingerprints_notice_where_a_value_stands(spark, fingerprint):
     pairs = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("null", "a"), (None, None)]

@@ -78,12 +78,16 @@ def test_a_stream_that_starts_on_an_empty_folder_reads_year_and_month(database,
     assert_rows(database.table("raw_toy").read(), [("1", None, "", "2013", "01")])
 
 
-def test_a_bad_record_stops_the_stream_and_adds_nothing(database, tmp_path):
+def test_a_bad_record_stops_the_stream_until_its_file_is_mended(database, tmp_path):
     root = land(tmp_path, TOY, {"year=2013/month=01/bad.csv": "A,B,C\n1,2,3\n4,5\n"})
     with pytest.raises(StreamingQueryException, match="bad.csv"):
         loads.load_files(database, root, TOY).awaitTermination()
     assert raw_ids(database) == ""
 
+    land_ids(tmp_path, {"2013/01/bad": "14"})
+    loads.load_files(database, root, TOY).awaitTermination()
+    assert raw_ids(database) == "14"
+
 
 def test_repeats_are_recognized_across_restarts(spark, database, tmp_path, send, run_with_crash):
     def start():
