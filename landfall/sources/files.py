@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -84,10 +85,9 @@ def work_folder(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="landfall-"))
-        shared = context.getCheckpointDir()
+        shared = _local_work_root()
     return qualified(spark, f"{shared}/landfall/{label}-{unique_name()}")
 
 
@@ -113,6 +113,12 @@ def spilled(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
 
 
+@cache
+def _local_work_root() -> str:
+    """A folder for a session that runs in one process and names no shared one."""
+    return tempfile.mkdtemp(prefix="landfall-")
+
+
 def _glob(spark: SparkSession, pattern: str):
     file_system, resolved = _resolve(spark, pattern)
     return file_system.globStatus(resolved) or []
