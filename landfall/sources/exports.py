@@ -46,12 +46,13 @@ def read_lines(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def stream_feed(spark: SparkSession, export_dir: str, feed: Feed) -> DataFrame:
     """A feed's export as a stream of the files that are added to it."""
-    return spark.readStream.schema(feed_schema(feed)).parquet(_path(export_dir, feed.name))
+    reader = files.stream_reader(spark).schema(feed_schema(feed))
+    return reader.parquet(_path(export_dir, feed.name))
 
 
 def stream_lines(spark: SparkSession, export_dir: str) -> DataFrame:
     """The exported lines as a stream."""
-    return spark.readStream.schema(LINES_SCHEMA).parquet(_path(export_dir, LINES))
+    return files.stream_reader(spark).schema(LINES_SCHEMA).parquet(_path(export_dir, LINES))
 
 
 def landed_before(day: date) -> Column:
@@ -81,9 +82,9 @@ def export_lines(spark: SparkSession, landing_root: str, export_dir: str) -> Non
     if files.matching(spark, f"{files.literal(_path(export_dir, LINES))}/*.parquet"):
         known = read_lines(spark, export_dir).where(F.col("line_no") == 1)
         new = new.join(known, "file_path", "left_anti")
-    # Only names are fetched: the same list that Spark holds to plan any scan of these files.
-    paths = [files.literal(f"{root}/{path}") for (path,) in new.collect()]
-    _numbered_lines(spark, root, paths).write.mode("append").parquet(_path(export_dir, LINES))
+    for group in files.path_groups(new):
+        lines = _numbered_lines(spark, root, [files.literal(f"{root}/{path}") for path in group])
+        lines.write.mode("append").parquet(_path(export_dir, LINES))
 
 
 def _numbered_lines(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:

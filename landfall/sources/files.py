@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import tempfile
 import uuid
@@ -10,6 +11,10 @@ from contextlib import closing, contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+
+PATHS_PER_GROUP = 10_000
 
 
 def unique_name() -> str:
@@ -49,6 +54,11 @@ def last_matching(spark: SparkSession, pattern: str) -> str | None:
     return statuses[len(statuses) - 1].getPath().toString() if statuses else None
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, resolved = _resolve(spark, path)
+    return file_system.exists(resolved)
+
+
 def nearest_existing(spark: SparkSession, folder: str) -> str:
     """The folder if it exists, or else the closest one above it that does."""
     file_system, resolved = _resolve(spark, qualified(spark, folder))
@@ -113,6 +123,24 @@ def spilled(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))
 
 
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader of file streams that takes every new file, however old its modification time.
+
+    By default Spark silently passes over a file that is a week older than the newest it has seen.
+    """
+    return spark.readStream.option("maxFileAge", "365000d")
+
+
+def path_groups(listed: DataFrame) -> Iterator[list[str]]:
+    """Every ``file_path`` of a listing of any length, about `PATHS_PER_GROUP` at a time."""
+    with scratch_folder(listed.sparkSession, "paths") as folder:
+        paths = spilled(listed.select("file_path"), folder)
+        groups = math.ceil(paths.count() / PATHS_PER_GROUP)
+        for group in range(groups):
+            chosen = paths.where(F.pmod(F.xxhash64("file_path"), F.lit(groups)) == group)
+            yield [path for (path,) in chosen.collect()]
+
+
 @cache
 def _local_work_root() -> str:
     """A folder for a session that runs in one process and names no shared one."""
