@@ -12,6 +12,7 @@ from __future__ import annotations
 import dataclasses
 import json
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -21,9 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from landfall.operators.bags import checksums
 from landfall.sources import files
 
 MAX_FOLDERS = 64
+# A table remembers the receipts of this many writers: those that wrote last.
+MAX_WRITERS = 1_000
 
 _PART = "table_part"
 
@@ -90,9 +94,9 @@ class StoredTable:
         self.spark = database.spark
         self.name = f"{database.name}.{_identifier(name)}"
         self.location = f"{database.location}/{name}"
-        newest = files.last_matching(self.spark, f"{files.literal(self.location)}/_versions/*.json")
-        stored = json.loads(files.read_text(self.spark, newest)) if newest else {}
-        self._version = _Version(**stored)
+        newest = self._newest_number()
+        stored = files.read_text(self.spark, self._version_path(newest)) if newest else "{}"
+        self._version = _Version(**json.loads(stored))
 
     @property
     def version(self) -> int:
@@ -119,6 +123,11 @@ class StoredTable:
         """The folders that hold the table's rows."""
         return [f"{self.location}/{folder}" for folder in self._version.folders]
 
+    @property
+    def parts(self) -> set[str]:
+        """The parts that hold rows."""
+        return {_part_of(folder) for folder in self._version.folders}
+
     def unused_folders(self) -> list[str]:
         """The folders of earlier versions and of writes that have not been published.
 
@@ -133,7 +142,7 @@ class StoredTable:
 
     @property
     def writers(self) -> list[str]:
-        """The writers that have left a receipt, in the order of their first."""
+        """The writers that have left a receipt, in the order of their latest."""
         return list(self._version.receipts)
 
     def last_sequence(self, writer: str) -> int:
@@ -181,14 +190,27 @@ class StoredTable:
         return self
 
     def append(self, rows: DataFrame, receipt: Receipt | None = None) -> StoredTable:
-        """Add rows to an existing table, binding columns by position.
+        """Add rows to an existing table, in a new folder, binding columns by position."""
+        return self.replace_parts((), rows, receipt)
 
-        Each append adds a folder. So that a stream cannot pile them up without end, a table that
-        is not split has its smaller ones rewritten as one whenever it reaches `MAX_FOLDERS`.
+    def join_small_folders(self) -> StoredTable:
+        """Rewrite the smaller half of the folders as one, if an unsplit table has `MAX_FOLDERS`.
+
+        This is upkeep for jobs that append without end. It is published only if no row changed.
         """
-        if not self.split_by and len(self._version.folders) >= MAX_FOLDERS:
-            self._join_small_folders()
-        return self.replace_parts((), rows, receipt)
+        if self.split_by or len(self._version.folders) < MAX_FOLDERS:
+            return self
+        by_size = sorted(
+            self._version.folders,
+            key=lambda folder: files.size_in_bytes(self.spark, f"{self.location}/{folder}"),
+        )
+        half = len(by_size) // 2
+        rows = self._read(by_size[:half], self.schema)
+        joined = self._write(rows, split_by=None)
+        if checksums(self._read(joined, self.schema), []).first() != checksums(rows, []).first():
+            raise TableError(f"the rewrite of {self.name} does not hold the same rows")
+        self._publish(None, folders=by_size[half:] + joined)
+        return self
 
     def replace_parts(
         self, parts: Collection[str], rows: DataFrame, receipt: Receipt | None = None
@@ -211,14 +233,19 @@ class StoredTable:
         action = "ALTER" if self.spark.catalog.tableExists(self.name) else "CREATE"
         self.spark.sql(f"{action} VIEW {self.name} AS {query}")
 
-    def _join_small_folders(self) -> None:
-        by_size = sorted(
-            self._version.folders,
-            key=lambda folder: files.size_in_bytes(self.spark, f"{self.location}/{folder}"),
-        )
-        half = len(by_size) // 2
-        joined = self._write(self._read(by_size[:half], self.schema), split_by=None)
-        self._publish(None, folders=by_size[half:] + joined)
+    def _version_path(self, number: int) -> str:
+        return f"{self.location}/_versions/{number:010d}.json"
+
+    def _newest_number(self) -> int:
+        """Versions are numbered without gaps, so a few probes find the last without a listing."""
+
+        def is_missing(number: int) -> bool:
+            return not files.exists(self.spark, self._version_path(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
 
     def _refuse_foreign_table(self) -> None:
         """A table that other code made under this name may lie in the very same folder."""
@@ -265,11 +292,14 @@ class StoredTable:
         return [path.rpartition("/")[2] for path in paths]
 
     def _publish(self, receipt: Receipt | None, **changes) -> None:
-        receipts = self._version.receipts | ({receipt.writer: receipt.sequence} if receipt else {})
+        receipts = self._version.receipts
+        if receipt:
+            others = [entry for entry in receipts.items() if entry[0] != receipt.writer]
+            receipts = dict([*others, receipt][-MAX_WRITERS:])
         number = self.version + 1
         version = dataclasses.replace(self._version, number=number, receipts=receipts, **changes)
         content = json.dumps(dataclasses.asdict(version))
-        files.write_new_text(self.spark, f"{self.location}/_versions/{number:010d}.json", content)
+        files.write_new_text(self.spark, self._version_path(number), content)
         self._version = version
         self.register()
 

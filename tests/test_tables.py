@@ -39,11 +39,42 @@ def test_many_appends_leave_few_folders_and_large_ones_untouched(spark, database
     [large] = table.folders
     for number in range(10_000, 10_007):
         table.append(spark.range(number, number + 1, numPartitions=1), Receipt("a", number))
-    assert len(table.folders) == 4
+        table.join_small_folders()
+    assert len(table.folders) == 3
     assert large in table.folders
     assert_rows(spark.table(table.name), ids(*range(10_007)))
 
 
+def test_a_refused_or_repeated_append_to_a_full_table_publishes_nothing(
+    spark, database, monkeypatch
+):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
+    table = database.table("t").replace(spark.range(1)).append(spark.range(1), Receipt("a"))
+    table.append(spark.range(1), Receipt("a"))
+    with pytest.raises(TableError):
+        table.append(spark.sql("SELECT 'text'"))
+    assert database.table("t").version == 2
+
+
+def test_folders_are_not_joined_if_a_row_would_be_lost(spark, database, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
+    table = database.table("t").replace(spark.range(3)).append(spark.range(3))
+    write = table._write
+    monkeypatch.setattr(table, "_write", lambda rows, split_by: write(rows.limit(2), split_by))
+    with pytest.raises(TableError, match="same rows"):
+        table.join_small_folders()
+    assert database.table("t").version == 2
+
+
+def test_opening_a_table_lists_nothing_and_old_writers_are_forgotten(spark, database, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_WRITERS", 3)
+    monkeypatch.delattr(files, "_glob")
+    for number, writer in enumerate("abcadaef", start=1):
+        database.table("t").replace(spark.range(1), Receipt(writer, number))
+        assert database.table("t").version == number
+    assert database.table("t").writers == ["a", "e", "f"]
+
+
 def test_append_refuses_a_missing_table_and_rows_of_another_shape(spark, database):
     with pytest.raises(TableError, match="does not exist"):
         database.table("t").append(spark.range(1))
@@ -131,10 +162,14 @@ def test_tables_outlive_the_catalog_wherever_they_lie(spark, tmp_path):
     assert_rows(spark.table(table.name), ids(0, 1, 0))
 
 
-def test_work_folders_lie_in_the_shared_folder_and_scratch_ones_are_removed(spark):
+def test_scratch_folders_are_removed_and_leave_the_sessions_settings_alone(spark):
+    before = spark.sparkContext.getCheckpointDir()
     with files.scratch_folder(spark, "test") as folder:
-        named = spark.conf.get("spark.checkpoint.dir", None)
-        shared = named or spark.sparkContext.getCheckpointDir()
-        assert folder.startswith(files.qualified(spark, shared))
         assert_rows(files.spilled(spark.range(2), folder), ids(0, 1))
     assert not Path(folder.removeprefix("file:")).exists()
+    assert spark.sparkContext.getCheckpointDir() == before
+
+
+def test_work_folders_lie_in_the_shared_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.conf, "get", {"spark.checkpoint.dir": str(tmp_path)}.get)
+    assert files.work_folder(spark, "test").startswith(f"file:{tmp_path}/")
