@@ -25,12 +25,18 @@ def without_carriage_return(line: Column) -> Column:
 
 def has_fields(record: Column, count: int, separator: str = ",") -> Column:
     """Whether the record is soundly quoted and has exactly this many fields."""
-    return _is_sound(record, separator, further_fields=f"{{{count - 1}}}")
+    return record.rlike(record_pattern(count, separator))
+
+
+def record_pattern(count: int | None, separator: str = ",") -> str:
+    """A regular expression for soundly quoted records of this many fields, or of any number."""
+    field, further_fields = _field(separator), "*" if count is None else f"{{{count - 1}}}"
+    return rf"\A{field}(?:{re.escape(separator)}{field}){further_fields}+\z"
 
 
 def field_count(record: Column, separator: str = ",") -> Column:
     """The number of fields, or null if the quoting is not sound. `has_fields` is cheaper."""
-    is_sound = _is_sound(record, separator, further_fields="*")
+    is_sound = record.rlike(record_pattern(None, separator))
     return F.when(is_sound, F.size(written_fields(record, separator)))
 
 
@@ -76,8 +82,3 @@ def ascii_lower(text: Column) -> Column:
 
 def _field(separator: str) -> str:
     return f'(?:{QUOTED_FIELD}|[^{re.escape(separator)}"]*+)'
-
-
-def _is_sound(record: Column, separator: str, further_fields: str) -> Column:
-    field = _field(separator)
-    return record.rlike(rf"\A{field}(?:{re.escape(separator)}{field}){further_fields}+\z")

@@ -1,29 +1,42 @@
-"""Read a feed's landed CSV files in place, strictly and with every column as text."""
+"""Read a feed's landed CSV files in place, strictly and with every column as text.
+
+Spark's CSV reader forgives a quote that is never closed, and does not look at records that a filter
+rules out. So files are read as lines, and one expression checks and splits each line. It is the
+same for loads, streams and the external table, and needs neither a shuffle nor a second read.
+"""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import BooleanType
 
 from landfall.feeds import FOLDER_COLUMNS, Feed
+from landfall.functions.csv_text import record_pattern
+from landfall.operators.bags import literal_rows
 from landfall.sources import files
 from landfall.sources.tables import Database, TableError, sql_text
 
-CSV_OPTIONS = {
-    # Skip each file's first line. Fields bind by position, whatever the header says.
-    "header": "true",
+_FIELD_OPTIONS = {
     # A quote inside a quoted field is doubled; a backslash is an ordinary character.
     "escape": '"',
-    "unescapedQuoteHandling": "RAISE_ERROR",
     # With a null marker that no text holds, an empty field is null and "" stays empty text.
     "nullValue": "\uffff\n",
-    # A wrong field count fails the read. Pruned reads, such as counts, would not notice it.
+    "unescapedQuoteHandling": "RAISE_ERROR",
     "mode": "FAILFAST",
-    "columnPruning": "false",
 }
+_MULTI_LINE_OPTIONS = _FIELD_OPTIONS | {"header": "true", "multiLine": "true"}
+# No quoting, and a separator that is no character: each line after the header is one value.
+_WHOLE_LINE_OPTIONS = {"header": "true", "sep": "\uffff", "quote": "", "mode": "FAILFAST"}
+# A record in a whole file's text: all up to a line end that is not inside quotes.
+_MULTI_LINE_RECORD = r'((?:[^"\r\n]++|"[^"]*+"?)*+)(?:\r\n?|\n|\z)'
 
 
 class LayoutError(Exception):
@@ -50,27 +63,23 @@ def landed_years(spark: SparkSession, landing_root: str, feed: Feed) -> list[str
 
 
 def define_external(database: Database, landing_root: str, feed: Feed) -> None:
-    """Create or replace the catalog table ``ext_<feed>`` over all months of the feed's years.
+    """Create or replace ``ext_<feed>`` over all months of the feed's years, in one statement.
 
-    No data is read or moved. A year without any month folder is refused, since a replace from
-    such a table would quietly drop that year from the raw table.
+    It is a view of a path pattern, so every query reads the files that are present by then. No
+    data is moved. A year without any month folder is refused, since a replace from such a table
+    would quietly drop that year from the raw table.
     """
     spark = database.spark
     folder = feed_folder(spark, landing_root, feed)
     for year in feed.years:
-        if not month_folders(spark, landing_root, feed, year):
+        if not files.last_matching(spark, _months_pattern(folder, feed.over([year]))):
             raise LayoutError(f"no folder matches {folder}/year={year}/month=*")
     name = external_name(database, feed)
-    # Dropping a managed table would delete its files.
-    if spark.catalog.tableExists(name) and _definition(spark, name)["type"] != "EXTERNAL":
-        raise TableError(f"{name} exists and is not an external table")
-    options = _options(feed) | {"basePath": folder}
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"""
-        CREATE TABLE {name} ({feed.schema.toDDL()}) USING csv
-        OPTIONS ({", ".join(f"{key} {sql_text(value)}" for key, value in options.items())})
-        LOCATION {sql_text(_months_pattern(folder, feed))}
-    """)
+    exists = spark.catalog.tableExists(name)
+    if exists and _definition(spark, name)["type"] != "VIEW":
+        raise TableError(f"{name} exists and is not an external table of this library")
+    query = _external_query(_months_pattern(folder, feed), feed)
+    spark.sql(f"{'ALTER' if exists else 'CREATE'} VIEW {name} AS {query}")
 
 
 def external_name(database: Database, feed: Feed) -> str:
@@ -79,15 +88,11 @@ def external_name(database: Database, feed: Feed) -> str:
 
 
 def read_external(database: Database, feed: Feed) -> DataFrame:
-    """The external table over the files present now.
-
-    Read by name, the table keeps the session's first listing of its files, and refreshing it
-    lists them three times over. Reading the pattern that the catalog holds lists them once.
-    """
-    pattern = _definition(database.spark, external_name(database, feed))["location"]
+    """The files that the external table's pattern matches now."""
+    query = _definition(database.spark, external_name(database, feed))["view_text"]
+    pattern = re.search("FROM [a-z]+[.]`((?:[^`]|``)*)`", query)[1].replace("``", "`")
     folder = files.unescaped(pattern.rsplit("/", len(FOLDER_COLUMNS))[0])
-    reader = database.spark.read.schema(feed.schema).options(basePath=folder, **_options(feed))
-    return _with_declared_columns(reader.csv(pattern), feed)
+    return _read(database.spark.read.option("basePath", folder), pattern, feed)
 
 
 def month_spellings(month: int) -> list[str]:
@@ -110,10 +115,10 @@ def read_paths(
     spark: SparkSession, landing_root: str, feed: Feed, paths: Sequence[str]
 ) -> DataFrame:
     """Read just the given files or month folders of a feed."""
-    reader = spark.read.schema(feed.schema).options(**_options(feed))
-    if paths:
-        reader = reader.option("basePath", feed_folder(spark, landing_root, feed))
-    return _with_declared_columns(reader.csv([files.literal(path) for path in paths]), feed)
+    if not paths:
+        return literal_rows(spark, [], feed.schema.toDDL())
+    reader = spark.read.option("basePath", feed_folder(spark, landing_root, feed))
+    return _read(reader, [files.literal(path) for path in paths], feed)
 
 
 def read_stream(
@@ -122,13 +127,10 @@ def read_stream(
     """The feed's years as a stream that also finds month folders made after it started."""
     folder = feed_folder(spark, landing_root, feed)
     # Spark needs a base path that exists, and the feed's first file may be yet to come.
-    base_path = files.nearest_existing(spark, folder)
-    reader = spark.readStream.schema(feed.schema).options(basePath=base_path, **_options(feed))
-    # By default Spark passes over a file whose time is a week behind the newest it has seen.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = files.stream_reader(spark).option("basePath", files.nearest_existing(spark, folder))
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return _with_declared_columns(reader.csv(_months_pattern(folder, feed)), feed)
+    return _read(reader, _months_pattern(folder, feed), feed)
 
 
 def list_files(spark: SparkSession, landing_root: str, feed: Feed) -> DataFrame:
@@ -138,8 +140,72 @@ def list_files(spark: SparkSession, landing_root: str, feed: Feed) -> DataFrame:
     return listing.load([files.literal(path) for path in folders]).selectExpr("path AS file_path")
 
 
-def _options(feed: Feed) -> dict[str, str]:
-    return CSV_OPTIONS | {"multiLine": str(feed.multi_line).lower()}
+def _read(
+    reader: DataFrameReader | DataStreamReader, paths: str | list[str], feed: Feed
+) -> DataFrame:
+    if feed.multi_line:
+        rows = reader.schema(feed.schema).options(**_MULTI_LINE_OPTIONS).csv(paths)
+    else:
+        rows = reader.schema("line string, year string, month string").text(paths)
+    if surplus := [column for column in rows.columns if column not in ("line", *feed.columns)]:
+        raise LayoutError(f"{feed.folder} has folder levels below month: {', '.join(surplus)}")
+    if feed.multi_line:
+        return rows.select(F.inline(F.array(F.struct(*feed.fields))), *FOLDER_COLUMNS)
+    body = rows.withColumn("line", F.when(~_is_first_line(), F.col("line")))
+    return body.selectExpr(_fields_sql(feed), *FOLDER_COLUMNS)
+
+
+def _is_first_line() -> Column:
+    """Whether a line opens its file. The CSV reader's header would be the first non-blank line.
+
+    Text has no line numbers, but a task reads its splits one after the other. Only a hash of the
+    split goes to Python, which remembers the last one.
+    """
+
+    @F.arrow_udf(BooleanType())
+    def opens_split(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last = None
+        for batch in batches:
+            splits = batch.to_numpy()
+            yield pa.array(np.append(splits[0] != last, splits[1:] != splits[:-1]))
+            last = splits[-1]
+
+    split = F.expr("xxhash64(_metadata.file_path, _metadata.file_block_start)")
+    return F.expr("_metadata.file_block_start = 0") & opens_split(split)
+
+
+def _fields_sql(feed: Feed) -> str:
+    """SQL that splits a ``line``. As a generator, it runs whatever a query selects or filters."""
+    schema = sql_text(", ".join(f"`{field}` string" for field in feed.fields))
+    options = ", ".join(sql_text(word) for option in _FIELD_OPTIONS.items() for word in option)
+    fault = f"' has a record that is not {len(feed.fields)} soundly quoted fields on one line'"
+    is_sound = f"line RLIKE {sql_text(record_pattern(len(feed.fields)))}"
+    checked = f"if({is_sound}, line, raise_error(_metadata.file_path || {fault}))"
+    return f"inline(if(line != '', array(from_csv({checked}, {schema}, map({options}))), NULL))"
+
+
+def _external_query(pattern: str, feed: Feed) -> str:
+    """SQL that reads the files as `_read` does.
+
+    A view can call no Python, so here the CSV reader skips the headers. Unlike a load, it also
+    passes over blank lines before a header, and over lines of nothing but spaces.
+    """
+    path = f"`{pattern.replace('`', '``')}`"
+    if feed.multi_line:
+        records = f"regexp_extract_all(value, {sql_text(_MULTI_LINE_RECORD)})"
+        line = f"explode(filter({records}, (record, place) -> place > 0))"
+        source = f"text.{path} WITH ('wholetext' = 'true')"
+    else:
+        options = (f"{sql_text(key)} = {sql_text(text)}" for key, text in _WHOLE_LINE_OPTIONS.items())
+        line, source = "concat(*)", f"csv.{path} WITH ({', '.join(options)})"
+    # Without a declared schema, Spark would read the folder name 06 as the number 6.
+    year, month = (f"split_part(_metadata.file_path, '/', {level})" for level in (-3, -2))
+    fault = "_metadata.file_path || ' has folder levels below month'"
+    return f"""
+        SELECT {_fields_sql(feed)}, substr({year}, 6) AS year, substr({month}, 7) AS month
+        FROM (SELECT {line} AS line, _metadata FROM {source})
+        WHERE if(startswith({month}, 'month='), true, raise_error({fault}))
+    """
 
 
 def _definition(spark: SparkSession, table: str) -> dict:
@@ -149,10 +215,3 @@ def _definition(spark: SparkSession, table: str) -> dict:
 
 def _months_pattern(folder: str, feed: Feed) -> str:
     return f"{files.literal(folder)}/year={files.any_of(feed.years)}/month=*"
-
-
-def _with_declared_columns(rows: DataFrame, feed: Feed) -> DataFrame:
-    surplus = [column for column in rows.columns if column not in feed.columns]
-    if surplus:
-        raise LayoutError(f"{feed.folder} has folder levels below month: {', '.join(surplus)}")
-    return rows

@@ -3,12 +3,11 @@
 from dataclasses import replace
 
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from landfall.sources import landing
 from landfall.sources.tables import TableError
-from tests.support import TOY, assert_rows, land
+from tests.support import TOY, assert_rows, land, physical_plan
 
 JANUARY = "year=2013/month=01"
 
@@ -34,6 +33,7 @@ def external(database, tmp_path):
         pytest.param("A,B,C\n#1,  ,\tx \n", [("#1", "  ", "\tx ")], id="nothing trimmed"),
         pytest.param("\ufeffA,B,C\r\né,商,📦\r\n", [("é", "商", "📦")], id="CRLF and Unicode"),
         pytest.param("A,B,C\n\n7,x,y\n\n7,x,y\n", [("7", "x", "y")] * 2, id="blanks, repeats"),
+        pytest.param("\n1,a,b\n2,c,d", [("1", "a", "b"), ("2", "c", "d")], id="blank first line"),
         pytest.param("A,B,C\n", [], id="header only"),
         pytest.param("", [], id="empty file"),
     ],
@@ -43,18 +43,34 @@ def test_values_are_read_as_sent(external, text, expected):
 
 
 @pytest.mark.parametrize(
-    "record", ["7,x", "7,x,y,z", "7,x,y,", '7,"x\nx",y', '7,x,"y\ny"', '7,"x"x,y']
+    "record",
+    ["7,x", "7,x,y,z", "7,x,y,", '7,"x\nx",y', '7,x,"y\ny"', '7,"x"x,y', '7,a,"x\n2,b,y"', '7,a,"cut'],
 )
-@pytest.mark.parametrize("columns", [[], ["A"]])
-def test_a_bad_record_fails_whichever_columns_are_read(external, record, columns):
-    rows = external({f"{JANUARY}/bad.csv": f"A,B,C\n1,2,3\n{record}\n"})
-    with pytest.raises(Py4JJavaError, match="bad.csv"):
-        rows.groupBy(*columns).count().collect()
+def test_a_bad_record_fails_however_the_table_is_read(spark, external, database, record):
+    loaded = external({f"{JANUARY}/bad.csv": f"A,B,C\n1,2,3\n{record}\n"})
+    for rows in (loaded, spark.table(landing.external_name(database, TOY))):
+        for query in (rows.groupBy().count(), rows.select("A"), rows.where("A = '1'")):
+            with pytest.raises(SparkRuntimeException, match="bad.csv"):
+                query.collect()
 
 
-def test_a_feed_can_allow_line_breaks_inside_quotes(external):
+def test_a_line_of_spaces_fails_a_load(external):
+    with pytest.raises(SparkRuntimeException, match="bad.csv"):
+        external({f"{JANUARY}/bad.csv": "A,B,C\n  \n1,2,3"}).count()
+
+
+def test_many_files_in_one_task_each_lose_only_their_header(external, settings):
+    settings("spark.sql.files.openCostInBytes", 0)
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    rows = external({f"{JANUARY}/{n}.csv": f"{n},,\n{n},,\n{n},," for n in range(40)})
+    assert rows.rdd.getNumPartitions() < 40 and "Exchange" not in physical_plan(rows)
+    assert_rows(rows.where("A > '3'").select("A"), [(str(n),) for n in range(40) if str(n) > "3"] * 2)
+
+
+def test_a_feed_can_allow_line_breaks_inside_quotes(spark, external, database):
     rows = external({f"{JANUARY}/a.csv": 'A,B,C\n"x\ny","\n",\n'}, replace(TOY, multi_line=True))
-    assert_rows(rows.select(*TOY.fields), [("x\ny", "\n", None)])
+    for read in (rows, spark.table(landing.external_name(database, TOY))):
+        assert_rows(read.select(*TOY.fields), [("x\ny", "\n", None)])
 
 
 def test_only_visible_files_of_the_feeds_years_count_and_folders_stay_text(external):
@@ -74,16 +90,26 @@ def test_a_file_read_in_many_splits_loses_only_its_header(external, settings):
     assert_rows(rows.select("A"), [(str(n),) for n in range(999)])
 
 
-def test_a_month_filter_opens_no_other_files(external):
-    rows = external({f"{JANUARY}/bad.csv": "A,B,C\n1\n", "year=2013/month=4/a.csv": "A,B,C\n1,2,3"})
-    assert_rows(rows.where(landing.in_months(2013, [4, 5, 6])), [("1", "2", "3", "2013", "4")])
+def test_a_month_filter_opens_no_other_files(spark, external, database):
+    files = {f"{JANUARY}/not-gzip.csv.gz": "x", "year=2013/month=4/a.csv": "A,B,C\n1,2,3"}
+    for rows in (external(files), spark.table(landing.external_name(database, TOY))):
+        assert_rows(rows.where(landing.in_months(2013, [4, 5, 6])), [("1", "2", "3", "2013", "4")])
 
 
-def test_each_read_sees_files_and_folders_that_landed_since(external, database, tmp_path):
-    assert external({f"{JANUARY}/a.csv": "A,B,C\n1,2,3"}).count() == 1
+def test_each_read_sees_files_and_folders_that_landed_since(spark, external, database, tmp_path):
+    count = f"SELECT count(*) FROM {landing.external_name(database, TOY)}"
+    assert external({f"{JANUARY}/a.csv": ""}).count() == spark.sql(count).first()[0] == 0
     later = dict.fromkeys([f"{JANUARY}/b.csv", "year=2013/month=02/a.csv"], "A,B,C\n1,2,3")
     land(tmp_path / "in [1]", TOY, later)
-    assert landing.read_external(database, TOY).count() == 3
+    assert landing.read_external(database, TOY).count() == spark.sql(count).first()[0] == 2
+
+
+def test_a_failed_redefinition_keeps_the_old_table(spark, external, database, monkeypatch):
+    external({f"{JANUARY}/a.csv": "A,B,C\n1,2,3"})
+    monkeypatch.setattr(landing, "_external_query", lambda *_: "SELECT no_such_column")
+    with pytest.raises(AnalysisException):
+        external({})
+    assert spark.table(landing.external_name(database, TOY)).count() == 1
 
 
 def test_redefining_points_the_name_elsewhere_and_keeps_the_files(spark, external, database):
@@ -106,7 +132,7 @@ def test_sql_readers_get_the_same_strict_reading(spark, external, database):
     external({f"{JANUARY}/a.csv": 'A,B,C\n,"","a ""b"" \\"\n'})
     assert_rows(spark.table(name), [(None, "", 'a "b" \\', "2013", "01")])
     external({f"{JANUARY}/bad.csv": "A,B,C\n1,2\n"})
-    with pytest.raises(Py4JJavaError, match="bad.csv"):
+    with pytest.raises(SparkRuntimeException, match="bad.csv"):
         spark.table(name).count()
 
 
@@ -115,8 +141,10 @@ def test_a_year_without_folders_is_refused(external):
         external({f"{JANUARY}/a.csv": "A,B,C\n"}, TOY.over(["2013", "1999"]))
 
 
-def test_folder_levels_below_the_month_are_refused(external):
+def test_folder_levels_below_the_month_are_refused(spark, external, database):
     with pytest.raises(landing.LayoutError, match="day"):
         external({f"{JANUARY}/day=02/a.csv": "A,B,C\n1,2,3"})
+    with pytest.raises(SparkRuntimeException, match="day=02/a.csv has folder levels"):
+        spark.table(landing.external_name(database, TOY)).count()
     with pytest.raises(SparkRuntimeException, match="CONFLICTING_PARTITION_COLUMN_NAMES"):
         external({f"{JANUARY}/a.csv": "A,B,C\n1,2,3"})
