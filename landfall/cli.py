@@ -104,7 +104,9 @@ def _backfill(args: Namespace) -> None:
 def _reload_month(args: Namespace) -> None:
     """Replace one month of a raw table with what has landed for it."""
     for feed in args.feeds:
-        upkeep.reload_month(args.database, args.landing_root, feed, args.year, args.month)
+        upkeep.reload_month(
+            args.database, args.landing_root, feed, args.year, args.month, args.allow_missing
+        )
 
 
 def _undo_doubling(args: Namespace) -> None:
@@ -253,6 +255,7 @@ def _parser() -> ArgumentParser:
     options = command("reload-month", _reload_month, root, database, feeds(required=True))
     options.add_argument("--year", type=int, required=True)
     options.add_argument("--month", type=int, required=True, choices=range(1, 13))
+    options.add_argument("--allow-missing", action="store_true", help="drop rows of lost folders")
     options = command("undo-doubling", _undo_doubling, database, feeds(required=True))
     options.add_argument("--run-id", required=True, help="starting the same run again does nothing")
     options = command("compact", _compact, database, feeds())

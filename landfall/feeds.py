@@ -23,6 +23,8 @@ class Feed:
         fields: Its fields in file order, all text. The first one holds the row's id.
         version_time: The field that tells which version of an id is newer, if there is one.
         multi_line: Accept line breaks inside quoted fields. Each file is then read by one task.
+        by_month: Store the raw table by month, so that one month can be reloaded without rewriting
+            the others. A small table is better kept in one piece.
     """
 
     name: str
@@ -31,6 +33,7 @@ class Feed:
     fields: tuple[str, ...]
     version_time: str | None = None
     multi_line: bool = False
+    by_month: bool = True
 
     def __post_init__(self) -> None:
         for word in (self.name, *self.years, *self.fields):
@@ -80,6 +83,7 @@ def feeds_from_json(settings: str) -> tuple[Feed, ...]:
             fields=tuple(entry["fields"]),
             version_time=entry.get("version_time"),
             multi_line=entry.get("multi_line", False),
+            by_month=entry.get("by_month", True),
         )
         for entry in json.loads(settings)
     )
@@ -103,6 +107,7 @@ CUSTOMER = Feed(
         PostalAddressLine1 PostalAddressLine2 PostalPostalCode LastEditedBy ValidFrom ValidTo
     """),
     version_time="ValidFrom",
+    by_month=False,
 )
 CUSTOMER_CATEGORY = Feed(
     name="sales_customer_category",
@@ -110,6 +115,7 @@ CUSTOMER_CATEGORY = Feed(
     years=("2013",),
     fields=_names("CustomerCategoryID CustomerCategoryName LastEditedBy ValidFrom ValidTo"),
     version_time="ValidFrom",
+    by_month=False,
 )
 INVOICE = Feed(
     name="sales_invoice",
@@ -139,6 +145,7 @@ STOCK_GROUP = Feed(
     folder="csv/warehouse.stockgroups",
     years=("2013",),
     fields=_names("StockGroupID StockGroupName LastEditedBy"),
+    by_month=False,
 )
 STOCK_ITEM = Feed(
     name="warehouse_stock_item",
@@ -151,6 +158,7 @@ STOCK_ITEM = Feed(
         CustomFields Tags SearchDetails LastEditedBy ValidFrom ValidTo
     """),
     version_time="ValidFrom",
+    by_month=False,
 )
 STOCK_ITEM_GROUP = Feed(
     name="warehouse_stock_item_stock_group",
@@ -158,6 +166,7 @@ STOCK_ITEM_GROUP = Feed(
     years=("2013",),
     fields=_names("StockItemStockGroupID StockItemID StockGroupID LastEditedBy LastEditedWhen"),
     version_time="LastEditedWhen",
+    by_month=False,
 )
 
 FEEDS = (

@@ -22,6 +22,7 @@ from landfall.sources.tables import Database, Receipt
 
 DEFINE, REPLACE, APPEND = STEPS = ("define", "replace", "append")
 ATTEMPTS = 2
+BY_MONTH = "concat_ws('-', year, month)"
 
 log = logging.getLogger(__name__)
 
@@ -35,8 +36,12 @@ class LoadFailed(Exception):
 
 
 def replace_raw(database: Database, feed: Feed, receipt: Receipt | None = None) -> None:
-    """Replace the raw table's rows and schema with the files that have landed by now."""
-    database.table(feed.raw_name).replace(read_external(database, feed), receipt)
+    """Replace the raw table's rows and schema with the files that have landed by now.
+
+    The files already lie in month folders, so storing the table by month needs no shuffle.
+    """
+    split_by = BY_MONTH if feed.by_month else None
+    database.table(feed.raw_name).replace(read_external(database, feed), receipt, split_by)
 
 
 def append_raw(database: Database, feed: Feed, receipt: Receipt | None = None) -> None:

@@ -7,17 +7,20 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import IntegerType, StructType
 
 from landfall.feeds import FOLDER_COLUMNS, Feed
 from landfall.operators import bags
+from landfall.plans.load import BY_MONTH
 from landfall.sources import files, landing
 from landfall.sources.tables import Database, Receipt, StoredTable, TableError
 
-BY_MONTH = "concat_ws('-', year, month)"
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
 _NEW_FILES = "new files"
+_LEDGER_SCHEMA = "file_path string, load_run int, load_group bigint"
+# Groups of files are numbered in one series, in which each run has this many places.
+_GROUPS_PER_RUN = 1_000_000
 
 
 def backfill_years(database: Database, landing_root: str, feed: Feed) -> list[str]:
@@ -35,25 +38,36 @@ def backfill_years(database: Database, landing_root: str, feed: Feed) -> list[st
     return missing
 
 
-def reload_month(database: Database, landing_root: str, feed: Feed, year: int, month: int) -> None:
+def reload_month(
+    database: Database,
+    landing_root: str,
+    feed: Feed,
+    year: int,
+    month: int,
+    allow_missing: bool = False,
+) -> None:
     """Replace one month of the raw table with one copy of what its folders hold now.
 
-    Both spellings of the month, such as '6' and '06', are replaced together. In a table that is
-    split by month, no other month is read or written. Any other table is rewritten into that
-    layout by its first reload.
+    Both spellings of the month, such as '6' and '06', are replaced together. If the table holds
+    rows of a folder that is gone, they are dropped only with `allow_missing`. In a table that is
+    stored by month, as a load leaves it, no other month is read or written. Any other table is
+    rewritten into that layout.
     """
-    spark = database.spark
+    spark, raw = database.spark, database.table(feed.raw_name)
     if not landing.month_folders(spark, landing_root, feed):
         raise landing.LayoutError(f"nothing has landed in {landing_root}/{feed.folder}")
-    spellings = landing.month_spellings(month)
+    spellings, in_month = landing.month_spellings(month), landing.in_months(year, [month])
+    parts = [f"{year}-{spelling}" for spelling in spellings] if raw.split_by == BY_MONTH else None
     folders = landing.month_folders(spark, landing_root, feed, str(year), files.any_of(spellings))
-    landed = landing.read_paths(spark, landing_root, feed, folders)
+    still_there = F.col("month").isin([folder.rpartition("=")[2] for folder in folders])
+    if not allow_missing and (lost := raw.read(parts).where(in_month & ~still_there).first()):
+        raise landing.LayoutError(f"year={year}/month={lost.month} is gone, but {raw.name} has its rows")
 
-    raw = database.table(feed.raw_name)
-    if raw.split_by == BY_MONTH:
-        raw.replace_parts([f"{year}-{spelling}" for spelling in spellings], landed)
+    landed = landing.read_paths(spark, landing_root, feed, folders)
+    if parts:
+        raw.replace_parts(parts, landed)
     else:
-        others = raw.read().where(~landing.in_months(year, [month]).eqNullSafe(True))
+        others = raw.read().where(~in_month.eqNullSafe(True))
         raw.replace(others.unionByName(landed), split_by=BY_MONTH)
 
 
@@ -61,24 +75,37 @@ def load_new_files(database: Database, landing_root: str, feed: Feed) -> int:
     """Append the files that no earlier run has loaded, and return how many there were.
 
     The raw table gets the extra column ``load_run``, and ``loaded_files_<feed>`` lists each run's
-    files. That list is written first but only counts once the raw table has published the run's
-    rows along with its number, so a stop between the two neither loses nor doubles rows.
+    files. They are loaded in groups of bounded size. A group is listed first but only counts once
+    the raw table has published its rows along with its number, so a stop between the two neither
+    loses nor doubles rows.
     """
     spark = database.spark
     raw = database.table(feed.raw_name)
     raw.create_if_missing(feed.schema.add("load_run", IntegerType()))
     ledger = database.table(f"loaded_files_{feed.name}")
-    run = max(raw.last_sequence(_NEW_FILES), 0) + 1
-
-    listed = landing.list_files(spark, landing_root, feed).withColumn("load_run", F.lit(run))
-    if run > 1:
-        listed = listed.unionByName(ledger.read().where(F.col("load_run") < run))
-    ledger.replace(listed.groupBy("file_path").agg(F.min("load_run").alias("load_run")))
-    # Only names are fetched: the same list that Spark holds to plan any scan of these files.
-    paths = [new.file_path for new in ledger.read().where(F.col("load_run") == run).collect()]
-    rows = landing.read_paths(spark, landing_root, feed, paths)
-    raw.append(rows.withColumn("load_run", F.lit(run)), Receipt(_NEW_FILES, run))
-    return len(paths)
+    ledger.create_if_missing(StructType.fromDDL(_LEDGER_SCHEMA))
+    last_group = max(raw.last_sequence(_NEW_FILES), 0)
+    is_loaded = F.col("load_group") <= last_group
+    if not ledger.read().where(~is_loaded).isEmpty():
+        ledger.replace(ledger.read().where(is_loaded))
+
+    run, count = last_group // _GROUPS_PER_RUN + 1, 0
+
+    def append(paths: list[str], group: int) -> None:
+        rows = landing.read_paths(spark, landing_root, feed, paths)
+        raw.append(rows.withColumn("load_run", F.lit(run)), Receipt(_NEW_FILES, group))
+        raw.join_small_folders()
+
+    listed = landing.list_files(spark, landing_root, feed)
+    new = listed.join(ledger.read(), "file_path", "left_anti")
+    for group, paths in enumerate(files.path_groups(new), start=run * _GROUPS_PER_RUN):
+        entries = bags.literal_rows(spark, [(path, run, group) for path in paths], _LEDGER_SCHEMA)
+        ledger.append(entries.coalesce(1)).join_small_folders()
+        append(paths, group)
+        count += len(paths)
+    if not count:
+        append([], run * _GROUPS_PER_RUN)
+    return count
 
 
 def undo_doubling(raw: StoredTable, run_id: str | None = None) -> StoredTable:

@@ -1,7 +1,7 @@
 """Upkeep of raw tables. The files, broken ones included, are made up for the tests."""
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from landfall.plans import audits, upkeep
@@ -27,7 +27,7 @@ def test_backfill_adds_nothing_of_a_year_with_a_bad_file(database, tmp_path):
     root = land_ids(tmp_path, {"2013/01/a": "1", "2014/01/a": "2", "2015/01/a": "3"})
     land(tmp_path, TOY, {"year=2015/month=02/b.csv": BROKEN})
     load(database, root, TOY)
-    with pytest.raises(Py4JJavaError, match="b.csv"):
+    with pytest.raises(SparkRuntimeException, match="b.csv"):
         upkeep.backfill_years(database, root, TOY)
     assert raw_ids(database) == "112"
     land_ids(tmp_path, {"2015/02/b": "4"})
@@ -38,15 +38,25 @@ def test_backfill_adds_nothing_of_a_year_with_a_bad_file(database, tmp_path):
 def test_reload_replaces_both_spellings_of_a_month_and_nothing_else(database, tmp_path):
     root = land_ids(tmp_path, {"2013/05/a": "1", "2013/06/a": "2", "2013/6/a": "3"})
     load(database, root, TOY)
+    may = set(database.table(TOY.raw_name).read(["2013-05"]).inputFiles())
     land(tmp_path, TOY, {"year=2013/month=05/never-opened.csv": BROKEN})
     upkeep.reload_month(database, root, TOY, 2013, 6)
     assert raw_ids(database) == "1123"
 
-    may = database.table(TOY.raw_name).read(["2013-05"]).inputFiles()
     land_ids(tmp_path, {"2013/6/b": "4"})
     upkeep.reload_month(database, root, TOY, 2013, 6)
     assert raw_ids(database) == "11234"
-    assert database.table(TOY.raw_name).read(["2013-05"]).inputFiles() == may
+    assert set(database.table(TOY.raw_name).read(["2013-05"]).inputFiles()) == may != set()
+
+
+def test_reload_drops_the_rows_of_a_lost_folder_only_when_asked(database, tmp_path):
+    load(database, land_ids(tmp_path / "then", {"2013/05/a": "1", "2013/06/a": "2"}), TOY)
+    now = land_ids(tmp_path / "now", {"2013/05/a": "1"})
+    with pytest.raises(LayoutError, match="month=06 is gone"):
+        upkeep.reload_month(database, now, TOY, 2013, 6)
+    assert raw_ids(database) == "1122"
+    upkeep.reload_month(database, now, TOY, 2013, 6, allow_missing=True)
+    assert raw_ids(database) == "11"
 
 
 def test_reload_from_a_wrong_root_does_not_empty_the_month(database, tmp_path):
@@ -69,6 +79,19 @@ def test_each_run_loads_only_new_files(database, tmp_path):
     assert_rows(loaded, [("1", 2), ("1", 3), ("2", 3)])
 
 
+def test_many_new_files_are_loaded_in_groups_and_the_ledger_only_grows(
+    database, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(files, "PATHS_PER_GROUP", 3)
+    upkeep.load_new_files(database, land_ids(tmp_path, {"2013/01/0": "0"}), TOY)
+    [first] = database.table("loaded_files_toy").folders
+    root = land_ids(tmp_path, {f"2013/02/{n}": n for n in "1234567"})
+    assert upkeep.load_new_files(database, root, TOY) == 7
+    assert raw_ids(database) == "01234567"
+    ledger = database.table("loaded_files_toy")
+    assert first in ledger.folders and len(ledger.folders) == 4
+
+
 @pytest.mark.parametrize(
     ("owner", "function"), [(files, "write_new_text"), (StoredTable, "register")]
 )
