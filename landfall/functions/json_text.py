@@ -1,35 +1,57 @@
-"""Strict reading of JSON that is carried as text."""
+"""Strict reading of JSON that is carried as text.
+
+Spark's variant parser refuses an object that names a member twice, and `from_json` does not say
+whether a value was a string. So every string is given a mark before `from_json` sees it. A *value*
+here is then either the mark and a string's content, or the marked JSON text of anything else.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# No JSON text starts with this character.
+_MARK = "s"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def parsed(text: Column) -> Column:
-    """The text as a variant, or null unless all of it is one JSON value.
+    """The text as a value, or null unless all of it is one JSON value.
 
     Spark's parser stops after the first value and ignores the rest. So the text is parsed as the
     first element of a list, and counts only if the second is the checksum that was put after it.
-    An object that names a member twice is not accepted.
     """
+    marked = F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+"?)', f'"{_MARK}$1')
     checksum = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")))
+    sealed = F.concat(F.lit("["), marked, F.lit(","), checksum, F.lit("]"))
 
     def unsealed(pair: Column) -> Column:
-        is_intact = F.try_variant_get(pair, "$[1]", "string") == checksum
-        return F.when(is_intact, F.try_variant_get(pair, "$[0]", "variant"))
+        return F.when(F.get(pair, 1) == checksum, F.get(pair, 0))
 
     # Passing the result through a lambda lets it be used twice without being parsed twice.
-    return F.transform(F.array(sealed), unsealed)[0]
+    return F.transform(F.array(elements(sealed)), unsealed)[0]
+
+
+def members(value: Column, *names: str) -> Column:
+    """A struct of the named members' values, null unless the value is an object that has them.
+
+    Of a member that is named twice, the last counts.
+    """
+    marked = ", ".join(f"`{_MARK}{name}` string" for name in names)
+    plain = ", ".join(f"`{name}`: string" for name in names)
+    return F.from_json(value, marked, _STRICT).cast(f"struct<{plain}>")
+
+
+def elements(value: Column) -> Column:
+    """The values in an array, or null if the value is no array."""
+    return F.from_json(value, "array<string>", _STRICT)
 
 
-def string_member(value: Column, name: str) -> Column:
-    """A member of a JSON object if it is a string; a number or object is not made into text."""
-    # Every JSON value can be cast to a string, but only a string can be cast to binary.
-    return F.try_variant_get(value, f"$.{name}", "binary").cast("string")
+def as_string(value: Column) -> Column:
+    """The value if it is a string; a number or object is not made into text."""
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(len(_MARK) + 1)))
 
 
-def strings_in(value: Column, path: str = "$") -> Column:
-    """Those elements of the JSON array at `path` that are strings, or null if no array is there."""
-    return F.array_compact(F.try_variant_get(value, path, "array<binary>").cast("array<string>"))
+def strings_in(value: Column) -> Column:
+    """Those elements of an array that are strings, or null if the value is no array."""
+    return F.array_compact(F.transform(elements(value), as_string))

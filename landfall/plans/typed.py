@@ -62,15 +62,16 @@ def store_typed(database: Database, rows: DataFrame, feed: Feed, readers: Reader
 def delivery_events(invoices: DataFrame) -> DataFrame:
     """One row per element of ``Events`` in each invoice's JSON; broken JSON gives no rows."""
     document = json_text.parsed(F.col("ReturnedDeliveryData"))
-    listed = F.try_variant_get(document, "$.Events", "array<variant>")
+    listed = json_text.elements(json_text.members(document, "Events")["Events"])
     events = invoices.select("InvoiceID", "file_id", F.posexplode(listed).alias("at", "event"))
-    members = events.select(
+    event = json_text.members(F.col("event"), "Status", "Driver", "Time")
+    members = events.withColumn("event", event).select(
         "InvoiceID",
         "file_id",
         (F.col("at") + 1).alias("event_no"),
-        json_text.string_member(F.col("event"), "Status").alias("status"),
-        json_text.string_member(F.col("event"), "Driver").alias("driver"),
-        json_text.string_member(F.col("event"), "Time").alias("event_time"),
+        json_text.as_string(F.col("event.Status")).alias("status"),
+        json_text.as_string(F.col("event.Driver")).alias("driver"),
+        json_text.as_string(F.col("event.Time")).alias("event_time"),
     )
     time = F.col("event_time")
     return members.withColumn("event_time", F.when(time == F.trim(time), as_time(time)))
@@ -82,11 +83,12 @@ def item_attributes(items: DataFrame) -> DataFrame:
     ``tags`` lists the different strings in ``Tags``, sorted. Senders repeat that list inside
     ``CustomFields``, which stands in if ``Tags`` is no JSON array. Without either, it is null.
     """
-    documents = items.withColumns({f: json_text.parsed(F.col(f)) for f in ITEM_JSON_FIELDS})
     custom, tags = F.col("CustomFields"), F.col("Tags")
-    listed = F.coalesce(json_text.strings_in(tags), json_text.strings_in(custom, "$.Tags"))
+    members = json_text.members(json_text.parsed(custom), "Origin", "Tags")
+    documents = items.withColumns({"CustomFields": members, "Tags": json_text.parsed(tags)})
+    listed = F.coalesce(json_text.strings_in(tags), json_text.strings_in(custom["Tags"]))
     return documents.select(
         *items.drop(*ITEM_JSON_FIELDS).columns,
-        json_text.string_member(custom, "Origin").alias("origin"),
+        json_text.as_string(custom["Origin"]).alias("origin"),
         F.sort_array(F.array_distinct(listed)).alias("tags"),
     )
