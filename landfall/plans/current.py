@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 
 from landfall.feeds import Feed
 from landfall.functions.values import as_id, as_time
-from landfall.operators.merge import by_id_range, merge, rewrite
+from landfall.operators.bags import cached
+from landfall.operators.merge import by_id_range, merge, resplit, rewrite
 from landfall.operators.ordered import validity_periods
 from landfall.operators.versions import greatest_rows, precedence
 from landfall.sources.tables import Database, Receipt, StoredTable
@@ -46,13 +47,14 @@ def upsert(
     wanted = (*feed.fields, "landed_at")
     identified = batch.select(as_id(feed.id_field).alias(key), *wanted).where(F.isnotnull(key))
     rejected = batch.where(as_id(feed.id_field).isNull())
-    _reject(database.table(f"rejected_{feed.name}"), rejected, receipt)
 
     def winners(stored: DataFrame, new: DataFrame) -> DataFrame:
         return greatest_rows(stored.unionByName(new), [key], precedence(feed, wanted), wanted)
 
     current = current_table(database, feed, key)
-    merge(current, identified, winners, receipt)
+    with cached(batch):
+        _reject(database.table(f"rejected_{feed.name}"), rejected, receipt)
+        merge(current, identified, winners, receipt, ranged_by=key)
     return current
 
 
@@ -72,7 +74,6 @@ def extend_customer_history(
     )
     is_usable = F.isnotnull("customer_id") & F.isnotnull("valid_from")
     rejected = keyed.where(~is_usable).drop(*keys)
-    _reject(database.table("rejected_customer_versions"), rejected, receipt)
 
     def winners(stored: DataFrame, new: DataFrame) -> DataFrame:
         return greatest_rows(stored.unionByName(new), keys, F.struct(*wanted), wanted)
@@ -80,12 +81,18 @@ def extend_customer_history(
     usable = keyed.where(is_usable).select(*keys, *wanted)
     versions = database.table("customer_versions")
     versions.create_if_missing(usable.schema, by_id_range("customer_id"))
-    parts = merge(versions, usable, winners, receipt)
+    with cached(batch):
+        _reject(database.table("rejected_customer_versions"), rejected, receipt)
+        parts = merge(versions, usable, winners, receipt, ranged_by="customer_id")
+
+    def periods(of_parts: set[str]) -> DataFrame:
+        return validity_periods(versions.read(of_parts), "customer_id", TRACKED_FIELDS)
 
-    periods = validity_periods(versions.read(parts), "customer_id", TRACKED_FIELDS)
     history = database.table("customer_history")
-    history.create_if_missing(periods.schema, versions.split_by)
-    rewrite(history, parts, periods, receipt)
+    history.create_if_missing(periods(parts).schema, versions.split_by)
+    if history.split_by != versions.split_by:
+        return resplit(history, periods(versions.parts), versions.split_by, receipt)
+    rewrite(history, parts, periods(parts), receipt)
     return history
 
 
@@ -120,4 +127,4 @@ def changed_fields(rows: DataFrame, feed: Feed, key: str, is_old: Column) -> Dat
 
 
 def _reject(table: StoredTable, rows: DataFrame, receipt: Receipt | None) -> None:
-    table.create_if_missing(rows.schema).append(rows, receipt)
+    table.create_if_missing(rows.schema).append(rows, receipt).join_small_folders()

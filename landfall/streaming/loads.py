@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from landfall.feeds import Feed
 from landfall.functions.values import row_digest
 from landfall.operators import records
-from landfall.operators.bags import without_nearby_copies
+from landfall.operators.bags import cached, without_nearby_copies
 from landfall.operators.merge import merge
 from landfall.plans import current
 from landfall.plans.deliveries import quarantine_table
@@ -38,7 +38,7 @@ def load_files(
     database.table(feed.raw_name).create_if_missing(feed.schema)
 
     def write(batch: DataFrame, receipt: Receipt) -> None:
-        database.table(feed.raw_name).append(batch, receipt)
+        database.table(feed.raw_name).append(batch, receipt).join_small_folders()
 
     return start(database, f"load_{feed.name}", rows, write, every)
 
@@ -61,7 +61,7 @@ def drop_repeats(
         table = database.table(name)
         if table.has(receipt):
             compute(batch)
-        table.append(batch, receipt)
+        table.append(batch, receipt).join_small_folders()
 
     return start(database, name, new_rows, write, every)
 
@@ -93,9 +93,10 @@ def validate_lines(
 
     def write(batch: DataFrame, receipt: Receipt) -> None:
         good, bad, counts = outputs(batch)
-        quarantine_table(database, feed).append(bad, receipt)
-        database.table(feed.raw_name).append(good, receipt)
-        merge(database.table(counts_name), counts, _add_counts, receipt)
+        with cached(batch):
+            quarantine_table(database, feed).append(bad, receipt).join_small_folders()
+            database.table(feed.raw_name).append(good, receipt).join_small_folders()
+            merge(database.table(counts_name), counts, _add_counts, receipt)
 
     good, bad, counts = outputs(lines)
     quarantine_table(database, feed).create_if_missing(bad.schema)

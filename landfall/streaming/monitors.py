@@ -10,10 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from landfall.feeds import Feed
 from landfall.functions.values import as_id, as_time, seconds_between
-from landfall.operators.bags import union_all
+from landfall.operators.bags import cached, union_all
 from landfall.operators.merge import by_id_range, merge, rewrite
 from landfall.sources.tables import Database, Receipt
-from landfall.streaming.runner import computed_once, start
+from landfall.streaming.runner import compute, start
 
 LATE_AFTER_SECONDS = 168 * 3600
 HEADER_DUE_SECONDS = 72 * 3600
@@ -37,7 +37,8 @@ def monitor_landings(
 
     def write(batch: DataFrame, receipt: Receipt) -> None:
         landed_files = database.table("landed_files")
-        years = merge(landed_files, batch, _per_file, receipt)
+        with cached(batch):
+            years = merge(landed_files, batch, _per_file, receipt)
         days = _per_day(landed_files.read(years))
         rewrite(database.table("daily_landings"), years, days, receipt)
 
@@ -72,8 +73,9 @@ def flag_missing_invoices(
     database.table("overdue_invoices").create_if_missing(progress.schema, by_id_range("invoice_id"))
 
     def write(batch: DataFrame, receipt: Receipt) -> None:
-        with computed_once(batch):
-            merge(database.table("overdue_invoices"), batch, _judge_again, receipt)
+        with cached(batch):
+            compute(batch)
+            merge(database.table("overdue_invoices"), batch, _judge_again, receipt, "invoice_id")
 
     return start(database, "overdue_invoices", progress, write, every)
 

@@ -58,16 +58,6 @@ def compute(batch: DataFrame) -> None:
     batch.write.format("noop").mode("append").save()
 
 
-@contextmanager
-def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
-    """`compute` a stateful stream's batch, and keep it for a block that reads it several times."""
-    compute(batch.persist())
-    try:
-        yield batch
-    finally:
-        batch.unpersist()
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session lacks. A stream copies them when it starts."""

@@ -4,12 +4,12 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from landfall.feeds import CUSTOMER, INVOICE, INVOICE_LINE
+from landfall.feeds import CUSTOMER, INVOICE, INVOICE_LINE, STOCK_ITEM
 from landfall.plans import current, typed
 from landfall.queries import plain_sql
 from landfall.sources.exports import read_feed
 from landfall.sources.tables import Receipt
-from tests.support import assert_matches_sql, assert_rows, exported, stored
+from tests.support import assert_matches_sql, assert_rows, exported, given_tables, stored
 
 
 def shuffled_batches(rows):
@@ -60,3 +60,36 @@ def test_rows_with_unreadable_values_are_also_kept_as_text(spark, database):
     assert_rows(table.read().select(*shown), [(None, None, faults), (7, None, ())])
     faulty = database.table("faulty_sales_invoice_line").read()
     assert_rows(faulty.select(*shown), [("-1", " 1e3", faults)])
+
+
+def test_a_small_batch_leaves_most_of_the_item_table_in_place(spark, database):
+    items = read_feed(spark, given_tables("sf0.1"), STOCK_ITEM)
+    before = set(current.upsert(database, STOCK_ITEM, "id", items).folders)
+    batch = exported(spark, STOCK_ITEM, [{"StockItemID": key} for key in ("7", "8", "2000")])
+    after = set(current.upsert(database, STOCK_ITEM, "id", batch).folders)
+    assert len(before) >= 12 and len(before - after) <= 2
+
+
+def test_a_batch_is_computed_once(spark, database):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    rows = exported(spark, INVOICE, [{"InvoiceID": "1"}, {"InvoiceID": "?"}])
+    current.upsert(database, INVOICE, "invoice_id", rows.mapInArrow(counting, rows.schema))
+    assert reads.value == 2
+
+
+def test_json_that_names_a_member_twice_is_read(spark):
+    events = '{"n":1,"n":2,"Events":[{"Status":"ok"},{"x":1,"x":2,"Driver":"Kim"},"{}"]}'
+    invoices = exported(spark, INVOICE, [{"ReturnedDeliveryData": events}])
+    assert_rows(
+        typed.delivery_events(invoices).select("event_no", "status", "driver"),
+        [(1, "ok", None), (2, None, "Kim"), (3, None, None)],
+    )
+    custom = '{"n":1,"n":2,"Origin":"Peru","Tags":["b",{"x":1,"x":2},"a"]}'
+    items = exported(spark, STOCK_ITEM, [{"CustomFields": custom}])
+    assert_rows(typed.item_attributes(items).select("origin", "tags"), [("Peru", ("a", "b"))])

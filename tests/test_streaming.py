@@ -27,13 +27,20 @@ NOON = datetime(2013, 3, 8, 12)
 TICK = timedelta(microseconds=1)
 
 
+def deliver(rows, folder):
+    """Add files to a folder. All but its first delivery are dated 1970, as if they were restored."""
+    earlier = set(folder.glob("*.parquet"))
+    rows.write.mode("append").parquet(str(folder))
+    for path in set(folder.glob("*.parquet")) - earlier if earlier else ():
+        os.utime(path, (1, 1))
+
+
 @pytest.fixture
 def send(spark, tmp_path):
     """A function that adds rows to a feed's export in the test's folder."""
 
     def add(feed, *rows):
-        path = str(tmp_path / f"{feed.name}.parquet")
-        exported(spark, feed, rows).write.mode("append").parquet(path)
+        deliver(exported(spark, feed, rows), tmp_path / f"{feed.name}.parquet")
 
     return add
 
@@ -78,8 +85,9 @@ def test_a_stream_that_starts_on_an_empty_folder_reads_year_and_month(database,
     assert_rows(database.table("raw_toy").read(), [("1", None, "", "2013", "01")])
 
 
-def test_a_bad_record_stops_the_stream_until_its_file_is_mended(database, tmp_path):
-    root = land(tmp_path, TOY, {"year=2013/month=01/bad.csv": "A,B,C\n1,2,3\n4,5\n"})
+@pytest.mark.parametrize("record", ["4,5", '4,5,"6\n7,8,9"'])
+def test_a_bad_record_stops_the_stream_until_its_file_is_mended(database, tmp_path, record):
+    root = land(tmp_path, TOY, {"year=2013/month=01/bad.csv": f"A,B,C\n1,2,3\n{record}\n"})
     with pytest.raises(StreamingQueryException, match="bad.csv"):
         loads.load_files(database, root, TOY).awaitTermination()
     assert raw_ids(database) == ""
@@ -129,9 +137,9 @@ def test_a_file_split_over_batches_is_counted_once(spark, database, tmp_path, ru
         return loads.validate_lines(database, stream_lines(spark, str(tmp_path)), TOY)
 
     lines = toy_lines(spark, a=["A,B,C", "1,2", "1,2,3", "", '1,",3', "4,5,6"], bare=["A,B,C"])
-    lines.where("line_no > 3").write.parquet(str(tmp_path / f"{LINES}.parquet"))
+    deliver(lines.where("line_no > 3"), tmp_path / f"{LINES}.parquet")
     start().awaitTermination()
-    lines.where("line_no <= 3").write.mode("append").parquet(str(tmp_path / f"{LINES}.parquet"))
+    deliver(lines.where("line_no <= 3"), tmp_path / f"{LINES}.parquet")
     run_with_crash(start, at_write=3)
     counts = database.table("file_counts_toy").read()
     assert_rows(counts.drop("file_path"), [(2, 2, 2), (0, 0, None)])
