@@ -23,7 +23,12 @@ def resolve_roots(links: DataFrame) -> DataFrame:
     loops. Each pass is written to the shared work folder: plans stay short, and a lost executor
     costs part of one pass.
     """
-    folder = files.work_folder(links.sparkSession, "roots")
+    spark = links.sparkSession
+    with files.scratch_folder(spark, "walks") as scratch:
+        return files.spilled(_walk(links, scratch), files.work_folder(spark, "roots"))
+
+
+def _walk(links: DataFrame, folder: str) -> DataFrame:
     is_root = F.col("parent").isNull()
     walks = links.select(
         "node",

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.bags import literal_rows, shuffle_tasks
@@ -13,6 +15,10 @@ from landfall.operators.bags import literal_rows, shuffle_tasks
 SLICES_PER_TASK = 4
 # A key with no more rows than this is never worth splitting.
 LEAST_SLICE_ROWS = 10_000
+# The sketch reports this many keys, so it finds any that holds a thousandth of the rows.
+SKETCH_KEYS = 1_000
+# Tasks' sketches are merged in this many groups first, so that no one task reads them all.
+SKETCH_GROUPS = 256
 
 
 def lookup(
@@ -25,11 +31,11 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to a `table` that has at most one row per key.
 
-    A table within the session's broadcast limit is left for Spark to broadcast. Otherwise the
-    keys are counted first, and a heavy key is cut into slices that go to different tasks, each
-    with its own copy of the table's row. Adaptive execution cannot be relied on for this: it does
-    not split a join that reads straight from an aggregation. The counts only steer the layout;
-    every row is joined whatever they say.
+    A table within the session's broadcast limit is left for Spark to broadcast. Otherwise one
+    pass over the keys fills a frequent-items sketch, and a heavy key is cut into slices that go to
+    different tasks, each with its own copy of the table's row. Adaptive execution cannot be relied
+    on for this: it does not split a join that reads straight from an aggregation. The sketch only
+    steers the layout; every row is joined whatever it says.
 
     Args:
         spread_by: A column of `rows` that varies within a key. Hashing it, and not drawing a
@@ -38,13 +44,14 @@ def lookup(
         counted_in: A frame with about the same key frequencies as `rows` that is cheaper to read.
     """
     keys = list(keys)
-    if _is_broadcast(table):
-        return rows.join(table, keys, how)
+    plain = rows.join(table, keys, how)
+    if _is_broadcast(plain):
+        return plain
 
     key_hash = F.xxhash64(*keys).alias("key_hash")
     counted = (rows if counted_in is None else counted_in).select(key_hash)
     if not (heavy := _heavy_keys(counted)):
-        return rows.join(table, keys, how)
+        return plain
 
     hot = F.broadcast(literal_rows(rows.sparkSession, heavy, "key_hash long, salts long"))
     salts = F.coalesce("salts", F.lit(1))
@@ -58,21 +65,23 @@ def lookup(
     return spread.join(copies, [*keys, "salt"], how).drop("salt")
 
 
-def _heavy_keys(hashes: DataFrame) -> list[Row]:
-    """Each ``key_hash`` that fills more than one slice, with its number of slices.
-
-    There are fewer such keys than slices, so their number is bounded by that of the tasks.
-    """
-    total = hashes.count()
-    if total <= LEAST_SLICE_ROWS:
-        return []
+def _heavy_keys(hashes: DataFrame) -> list[tuple[int, int]]:
+    """The commonest values of ``key_hash`` that fill several slices, with their number of slices."""
+    tracked = 4 * SKETCH_KEYS
+    commonest = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {SKETCH_KEYS})"
+    sketches = hashes.groupBy(F.spark_partition_id() % SKETCH_GROUPS).agg(
+        F.expr("count(*) AS rows"), F.expr(f"approx_top_k_accumulate(key_hash, {tracked}) AS sketch")
+    )
+    # Spark cannot merge no sketches at all, and a constant group gives no row in that case.
+    summary = sketches.groupBy(F.lit(True)).agg(F.sum("rows"), F.expr(commonest)).first()
+    _, total, counts = summary or (True, 0, [])
     slices = SLICES_PER_TASK * shuffle_tasks(hashes.sparkSession)
-    salts = F.ceil(F.count("*") / max(total / slices, LEAST_SLICE_ROWS)).alias("salts")
-    return hashes.groupBy("key_hash").agg(salts).where(F.col("salts") > 1).collect()
+    slice_rows = max(total / slices, LEAST_SLICE_ROWS)
+    return [(key, math.ceil(count / slice_rows)) for key, count in counts if count > slice_rows]
 
 
-def _is_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's own size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(size)) <= limit
+def _is_broadcast(joined: DataFrame) -> bool:
+    """Whether Spark, going by its own size estimates, plans this join as a broadcast."""
+    [plan] = joined.sparkSession.sql("EXPLAIN SELECT * FROM {joined}", joined=joined).first()
+    outermost = re.search(r"\w+Join\b", plan)
+    return not outermost or outermost[0].startswith("Broadcast")
