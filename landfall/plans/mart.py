@@ -3,7 +3,11 @@
 ``mart_sales`` has one row per current invoice line, with its customer, category and item as they
 were at the end of the invoice date, so that a later rename or move does not rewrite past sales.
 A line is kept, with nulls, if its invoice has not landed or nothing was valid on that day yet.
+Stock groups have no versions, so a known item has its groups whatever the date.
 ``mart_monthly_sales`` sums it per month and customer category.
+
+Raw tables do not know when a row landed. Of two versions with the same time, the one in the later
+month folder wins here, where queries on exports take the one that landed later.
 """
 
 from __future__ import annotations
@@ -62,7 +66,9 @@ def build(database: Database) -> StoredTable:
         brand=F.col("Brand"),
         list_price=as_amount("UnitPrice"),
     )
-    groups = sales.group_names_by_item(raw[feeds.STOCK_ITEM_GROUP], raw[feeds.STOCK_GROUP])
+    groups = sales.stock_item_dimension(
+        raw[feeds.STOCK_ITEM], raw[feeds.STOCK_ITEM_GROUP], raw[feeds.STOCK_GROUP]
+    ).select("stock_item_id", "group_names")
 
     with files.scratch_folder(database.spark, "mart") as folder:
         # Customers are looked up per invoice, before the far more numerous lines are joined.
@@ -73,8 +79,10 @@ def build(database: Database) -> StoredTable:
         headers = lookup(headers, buyers, ["customer_id", "invoice_date"], "invoice_id")
 
         facts = files.spilled(sales.lines_with_headers(raw[feeds.INVOICE_LINE], headers), folder)
-        goods = _as_of_invoice(facts, items, "stock_item_id").join(groups, "stock_item_id", "left")
+        goods = _as_of_invoice(facts, items, "stock_item_id")
         wide = lookup(facts, goods, ["stock_item_id", "invoice_date"], "invoice_line_id")
+        groups = files.spilled(groups, folder)
+        wide = lookup(wide, groups, ["stock_item_id"], "invoice_line_id", counted_in=facts)
         mart = database.table("mart_sales").replace(wide.select(*COLUMNS))
 
     database.table("mart_monthly_sales").replace(_monthly_totals(mart.read()))

@@ -44,7 +44,10 @@ BUSINESS = {
     ),
     feeds.STOCK_ITEM: (
         "StockItemID,StockItemName,UnitPrice,ValidFrom",
-        {"2013/01": ["7,Kite,1.00,2013-01-01 00:00:00", "7,Big kite,1.50,2014-06-01 00:00:00"]},
+        {
+            "2013/01": ["7,Kite,1.00,2013-01-01 00:00:00", "7,Big kite,1.50,2014-06-01 00:00:00"],
+            "2016/01": ["8,Listed late,2.00,2016-01-01 00:00:00"],
+        },
     ),
     feeds.STOCK_ITEM_GROUP: ("StockItemID,StockGroupID", {"2013/01": ["7,3", "7,3", "7,4"]}),
 }
@@ -72,7 +75,8 @@ def test_sales_carry_customers_and_items_as_of_the_invoice_date(database, tmp_pa
             (103, None, None, None, None),
         ],
     )
-    assert_rows(sales.where("invoice_line_id = 100").select("group_names"), [(("Games",),)])
+    groups = [(100, ("Games",)), (101, ("Games",)), (102, ()), (103, ("Games",))]
+    assert_rows(sales.select("invoice_line_id", "group_names"), groups)
     assert_rows(
         database.table("mart_monthly_sales").read().drop("category_id", "profit"),
         [
