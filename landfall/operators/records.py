@@ -135,10 +135,19 @@ def judged_spans(marked: DataFrame) -> DataFrame:
 
 
 def joined_spans(pieces: DataFrame) -> DataFrame:
-    """Join the lines of judged spans into records. Pass only spans that are to become one row."""
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "record")))
+    """Join the lines of judged spans into records. Pass only spans that are to become one row.
+
+    A line that is left out of a span counts as empty.
+    """
+
+    def after_breaks(piece: Column, index: Column) -> Column:
+        before = F.coalesce(F.get("pieces", index - 1)["line_no"], piece["line_no"])
+        breaks = F.repeat(F.lit("\n"), (piece["line_no"] - before).cast("int"))
+        return F.concat(breaks, piece["record"])
+
+    record = F.array_join(F.transform("pieces", after_breaks), "")
     return (
         pieces.groupBy("file_path", "first_line")
-        .agg(F.array_join(in_order["record"], "\n").alias("record"))
-        .withColumnRenamed("first_line", "line_no")
+        .agg(F.sort_array(F.collect_list(F.struct("line_no", "record"))).alias("pieces"))
+        .select("file_path", F.col("first_line").alias("line_no"), record.alias("record"))
     )

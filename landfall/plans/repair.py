@@ -3,11 +3,15 @@
 A repair never invents a value, and is accepted only with evidence that the values end up in the
 right fields:
 
+``rejoined``
+    A line opens a quoted field that a later one closes, no good record lies between them, and
+    together the lines are one good record. It is replayed once, under its first line.
 ``wrong_separator``
     With a semicolon, tab or bar as separator, the record is good.
 ``stray_quote``
     With quotes that do not enclose a whole field taken as text, the field count is right. An
-    opening quote that is never closed is dropped, unless the file ends within its field.
+    opening quote that is never closed is dropped, unless the file ends within its field. No value
+    may look unlike those its field has in the raw table, and quotes may remain only in text fields.
 ``surplus_fields`` and ``missing_fields``
     Fields are dropped from the end, or nulls added there. At least half of the fields must be
     present, and every value must look like those its field has in the raw table.
@@ -17,12 +21,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from landfall.feeds import Feed
 from landfall.functions import csv_text, values
 from landfall.operators import records
 from landfall.operators.bags import union_all
 from landfall.operators.joins import lookup
+from landfall.operators.ordered import with_total_before
 from landfall.operators.records import PLACE
 from landfall.plans.deliveries import quarantine_table
 from landfall.sources import files
@@ -32,29 +38,39 @@ OTHER_SEPARATORS = (";", "\t", "|")
 # A field has a usual look if at least this share of its values has that look.
 USUAL_SHARE = 0.9
 
+_LOG_SCHEMA = """
+    file_path string, line_no bigint, line_text string, reason string,
+    repair string, fields array<string>
+"""
+
 
 def repair_and_replay(database: Database, feed: Feed) -> StoredTable:
     """Move what can be repaired from ``quarantine_<feed>`` to ``raw_<feed>``.
 
-    Returns the log ``repairs_<feed>``, which keeps each moved record's original text and how it
+    Returns the log ``repairs_<feed>``, which keeps each moved line's original text and how it
     was repaired. The quarantine shrinks last, and the appends carry its version as their receipt,
     so a job that is stopped and run again replays nothing twice.
     """
     raw, quarantine = database.table(feed.raw_name), quarantine_table(database, feed)
+    log = database.table(f"repairs_{feed.name}").create_if_missing(StructType.fromDDL(_LOG_SCHEMA))
+    if quarantine.read().isEmpty():
+        return log
     receipt = Receipt("repair", quarantine.version)
     with files.scratch_folder(database.spark, "repairs") as folder:
-        attempts = files.spilled(attempt_repairs(quarantine.read(), raw.read(), feed), folder)
+        rejoined = _rejoined(quarantine.read(), raw.read(), feed, folder)
+        alone = attempt_repairs(quarantine.read(), raw.read(), feed)
+        outcome = F.coalesce("rejoined", F.struct("repair", "fields"))
+        attempts = alone.join(rejoined, list(PLACE), "left").withColumn("outcome", outcome)
+        attempts = files.spilled(attempts.select(*quarantine.schema.names, "outcome.*"), folder)
         repaired = attempts.where(F.isnotnull("repair"))
-        entries = repaired.select(*PLACE, "line_text", "reason", "repair", "fields")
-        log = database.table(f"repairs_{feed.name}").create_if_missing(entries.schema)
-        log.append(entries, receipt)
-        raw.append(records.as_rows(repaired, feed), receipt)
+        log.append(repaired.select(*log.schema.names), receipt)
+        raw.append(records.as_rows(repaired.where(F.isnotnull("fields")), feed), receipt)
         quarantine.replace(attempts.where(F.isnull("repair")).drop("repair", "fields"))
     return log
 
 
 def attempt_repairs(quarantined: DataFrame, good_rows: DataFrame, feed: Feed) -> DataFrame:
-    """Add the ``repair`` that works on each quarantined record, if any, and its ``fields``."""
+    """Add the ``repair`` that works on each quarantined line alone, if any, and its ``fields``."""
     width = len(feed.fields)
     record, count = F.col("record"), F.col("field_count")
     last_lines = (
@@ -74,8 +90,11 @@ def attempt_repairs(quarantined: DataFrame, good_rows: DataFrame, feed: Feed) ->
         .withColumn("resized", F.concat(F.slice(csv_text.split_fields(record), 1, trusted), nulls))
     )
 
-    in_place = (2 * trusted >= width) & _look_as_usual(F.col("resized"), good_rows, feed)
-    reads_leniently = (F.size("lenient") == width) & ~is_cut_off
+    looks, lenient = _commonest_looks(good_rows, feed), F.col("lenient")
+    in_place = (2 * trusted >= width) & _look_as_usual(F.col("resized"), looks)
+    is_plausible = F.coalesce(_look_as_usual(lenient, looks), F.lit(True))
+    is_plausible &= ~_has_misplaced_quote(lenient, looks)
+    reads_leniently = (F.size(lenient) == width) & ~is_cut_off & is_plausible
     candidates = [
         ("wrong_separator", csv_text.has_fields(record, width, s), csv_text.split_fields(record, s))
         for s in OTHER_SEPARATORS
@@ -93,6 +112,40 @@ def attempt_repairs(quarantined: DataFrame, good_rows: DataFrame, feed: Feed) ->
     )
 
 
+def _rejoined(quarantined: DataFrame, good_rows: DataFrame, feed: Feed, folder: str) -> DataFrame:
+    """The place of each line of a record that is broken across lines, with its outcome.
+
+    A stray quote would throw off any count from the start of the file. So every line with an odd
+    number of quotes is tried twice: as the end of one span, and as the start of the next.
+    """
+    is_odd = csv_text.has_odd_quotes(F.col("line_text")).eqNullSafe(True)
+    lines = union_all([quarantined.select(*PLACE, "line_text"), good_rows.select(*PLACE)])
+    roles = F.when(is_odd, F.lit(["first", "last"])).otherwise(F.lit(["inner"]))
+    role = F.col("role")
+    marked = (
+        with_total_before(lines, *PLACE, is_odd, "odd_lines")
+        .where(is_odd | (F.col("odd_lines") > 0))
+        .withColumn("role", F.explode(roles))
+        .select(
+            *PLACE,
+            # A lone quote stands for a good record, and spoils any span that it lies in.
+            F.coalesce("line_text", F.lit('"')).alias("line_text"),
+            F.nullif(F.col("odd_lines") + (role == "first").cast("int"), F.lit(0)).alias("span"),
+            (role != "first").alias("starts_quoted"),
+            (role != "last").alias("ends_quoted"),
+        )
+    )
+    judged = records.judged_spans(files.spilled(marked, folder))
+    sound = files.spilled(judged.where(F.col("field_count") == len(feed.fields)), folder)
+    # A line that ends one record does not also start the next.
+    taken = sound.where("NOT ends_quoted").selectExpr("file_path", "line_no AS first_line")
+    pieces = sound.join(taken, ["file_path", "first_line"], "left_anti")
+    fields = csv_text.split_fields(F.col("record"))
+    outcome = F.struct(F.lit("rejoined").alias("repair"), fields.alias("fields"))
+    whole = pieces.select(*PLACE).join(records.joined_spans(pieces), list(PLACE), "left")
+    return whole.select(*PLACE, outcome.alias("rejoined"))
+
+
 def _split_leniently(record: Column) -> Column:
     def value(field: Column) -> Column:
         return (
@@ -109,11 +162,24 @@ def _look(text: Column) -> Column:
     return values.kind_of(F.replace(text, F.lit(","), F.lit(".")))
 
 
-def _look_as_usual(fields: Column, good_rows: DataFrame, feed: Feed) -> Column:
-    """Whether some of the values look as their fields usually do, and none looks different."""
+def _commonest_looks(good_rows: DataFrame, feed: Feed) -> list[tuple[str, float]]:
+    """For each field, the look that most of its values have, and their share."""
     cells = good_rows.unpivot([], list(feed.fields), "field", "value")
     counts = cells.groupBy("field", _look(F.col("value")).alias("look")).count().dropna()
-    is_usual = F.max("count") >= USUAL_SHARE * F.sum("count")
-    usual = dict(counts.groupBy("field").agg(F.when(is_usual, F.max_by("look", "count"))).collect())
-    expected = F.lit([usual.get(field) for field in feed.fields]).cast("array<string>")
-    return F.array_min(F.zip_with(fields, expected, lambda value, look: _look(value) == look))
+    commonest = F.max(F.struct("count", "look"))["look"]
+    summary = counts.groupBy("field").agg(commonest, F.max("count") / F.sum("count"))
+    by_field = {field: (look, share) for field, look, share in summary.collect()}
+    return [by_field.get(field, ("text", 0.0)) for field in feed.fields]
+
+
+def _look_as_usual(fields: Column, looks: list[tuple[str, float]]) -> Column:
+    """Whether no value looks unlike its field's usual ones; null if none can be compared."""
+    usual = F.lit([look if share >= USUAL_SHARE else None for look, share in looks])
+    agree = F.zip_with(fields, usual.cast("array<string>"), lambda v, look: _look(v) == look)
+    return F.array_min(agree)
+
+
+def _has_misplaced_quote(fields: Column, looks: list[tuple[str, float]]) -> Column:
+    """Whether a quote stands in a field that mostly holds ids, numbers, dates or times."""
+    typed = (F.get(fields, index) for index, (look, _) in enumerate(looks) if look != "text")
+    return F.concat_ws("", *typed).contains('"')

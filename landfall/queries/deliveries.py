@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.feeds import CUSTOMER, INVOICE, INVOICE_LINE
-from landfall.operators.bags import literal_rows
+from landfall.feeds import CUSTOMER, FEEDS, INVOICE, INVOICE_LINE, Feed
+from landfall.operators.bags import literal_rows, union_all
 from landfall.operators.records import month_csv_lines
 from landfall.plans import deliveries, file_checks, recognition, repair
 from landfall.sources.exports import read_lines
@@ -64,17 +66,24 @@ def csv_multiline_load(
 def csv_record_repair(
     spark: SparkSession, export_dir: str, database: Database | None = None
 ) -> DataFrame:
-    """Load all years' invoice lines tolerantly, then repair and replay what was quarantined.
+    """Load all years of all feeds tolerantly, then repair and replay what was quarantined.
 
-    Returns every record that was quarantined, with the ``repair`` that recovered it and the
-    ``fields`` that were replayed; both are null for a record that stays in quarantine.
+    Returns every line that was quarantined, with its ``feed``, the ``repair`` that recovered it and
+    the ``fields`` that were replayed; both are null for a line that stays in quarantine. A record
+    of several lines has its fields on the first.
     """
     database = database or Database.scratch(spark)
     lines = read_lines(spark, export_dir)
-    deliveries.load_tolerantly(database, lines, INVOICE_LINE, all_years=True)
-    repaired = repair.repair_and_replay(database, INVOICE_LINE).read()
-    remaining = deliveries.quarantine_table(database, INVOICE_LINE).read().drop("field_count")
-    return repaired.unionByName(remaining, allowMissingColumns=True)
+
+    @inheritable_thread_target(spark)
+    def outcomes(feed: Feed) -> DataFrame:
+        deliveries.load_tolerantly(database, lines, feed, all_years=True)
+        repaired = repair.repair_and_replay(database, feed).read()
+        remaining = deliveries.quarantine_table(database, feed).read().drop("field_count")
+        return union_all([repaired, remaining]).select(F.lit(feed.name).alias("feed"), "*")
+
+    with ThreadPoolExecutor() as pool:
+        return union_all(pool.map(outcomes, FEEDS))
 
 
 def csv_quarantine(

@@ -7,6 +7,7 @@ from landfall.feeds import INVOICE, INVOICE_LINE
 from landfall.functions import csv_text
 from landfall.operators import records
 from landfall.plans import deliveries, repair
+from landfall.queries.deliveries import csv_quarantine, csv_record_repair
 from landfall.sources.exports import read_lines
 from landfall.sources.tables import StoredTable
 from tests.support import (
@@ -108,6 +109,30 @@ def test_a_quoted_value_that_the_files_end_cuts_off_is_not_replayed(spark, datab
     assert_rows(stored(database, "quarantine_toy", "line_no"), [(3,)])
 
 
+def test_records_broken_across_lines_are_rejoined_and_replayed_once(spark, database):
+    body = ['5" 1,x,2', '2,"two', 'lines",3', '3,"a\r', "", 'b ""c""\r', 'd",4', '4,"far,,', "5,x,6", 'off",7']
+    deliveries.load_tolerantly(database, toy_lines(spark, a=["A,B,C", *body]), TOY)
+    for _ in range(2):
+        log = repair.repair_and_replay(database, TOY).read()
+    assert_rows(log.select("line_no", "repair"), [(n, "rejoined") for n in (3, 4, 5, 7, 8)])
+    assert_rows(
+        stored(database, "raw_toy", "line_no", "B"), [(3, "two\nlines"), (5, 'a\n\nb "c"\nd'), (10, "x")]
+    )
+    assert_rows(stored(database, "quarantine_toy", "line_no"), [(2,), (9,), (11,)])
+
+
+def test_the_repair_accounts_for_every_quarantined_line_of_every_feed(spark, database):
+    folder, line = given_tables("sf0.01"), ("file_path", "line_no", "line_text", "reason")
+    outcomes = csv_record_repair(spark, folder, database)
+    assert bag(outcomes.select(*line)) == bag(csv_quarantine(spark, folder).select(*line))
+    repairs = bag(outcomes.where(F.col("feed") == INVOICE.name).select("repair"))
+    assert repairs[("rejoined",)] > repairs.total() / 2
+    for feed in (INVOICE, INVOICE_LINE):
+        typed = [field for field in feed.fields if field.endswith(("ID", "When", "Price", "Date"))]
+        rows = database.table(feed.raw_name).read().join(outcomes, list(records.PLACE), "left_semi")
+        assert rows.where(F.concat_ws("", *typed).contains('"')).isEmpty()
+
+
 def test_a_repair_that_is_stopped_and_repeated_replays_each_record_once(damaged, monkeypatch):
     fail_on_call(monkeypatch, StoredTable, "replace", {1}, Killed)
     with pytest.raises(Killed):
