@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,8 +31,6 @@ class Blocks:
     """
 
     def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> None:
-        spark, name, seen = docs.sparkSession, f"landfall_{files.unique_name()}", Observation()
-
         @F.arrow_udf("long")
         def block_in_partition(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             so_far = 0
@@ -42,15 +41,14 @@ class Blocks:
 
         size = F.octet_length(text_or_empty()).cast("long") + ROW_BYTES
         block = F.shiftleft(F.spark_partition_id().cast("long"), 32) + block_in_partition(size)
-        numbered = docs.select("*", block.alias("block"), F.monotonically_increasing_id().alias("row"))
+        numbered = docs.withColumns({"block": block, "row": F.monotonically_increasing_id()})
+
+        spark, name = docs.sparkSession, f"landfall_{files.unique_name()}"
         most_buckets = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-        (
-            numbered.observe(seen, F.sum(size).alias("bytes"))
-            .write.bucketBy(min(shuffle_tasks(spark), most_buckets), "block")
-            .saveAsTable(name, "parquet", path=files.work_folder(spark, "blocks"), compression="zstd")
-        )
+        writer = numbered.write.bucketBy(min(shuffle_tasks(spark), most_buckets), "block")
+        folder = files.work_folder(spark, "blocks")
+        writer.saveAsTable(name, "parquet", path=folder, compression="zstd")
         self.rows = spark.table(name)
-        self.bytes = seen.get["bytes"] or 0
         # The frame remembers the bucketing, and dropping an external table leaves its files.
         spark.sql(f"DROP TABLE {name}")
 
@@ -73,11 +71,11 @@ class Blocks:
         together = self.rows.groupBy("block").cogroup(answers.groupBy("block"))
         return together.applyInArrow(lambda block, own: work(block.sort_by("row"), own), schema)
 
-    def _texts(self):
+    def _texts(self) -> GroupedData:
         doc_id = F.col("doc_id").cast("long")
         return self.rows.select("block", "row", doc_id, "text").groupBy("block")
 
 
-def places_of_rows(block: pa.Table, rows: pa.ChunkedArray):
+def places_of_rows(block: pa.Table, rows: pa.ChunkedArray) -> np.ndarray:
     """Where the given row numbers are in their block."""
     return rows.to_numpy() - block["row"][0].as_py()

@@ -158,7 +158,7 @@ def _occurrences(words: arrays.Words, phrases: _Phrases) -> tuple[np.ndarray, np
     symbols = encoded.indices.to_numpy() + _FIRST_WORD
     index = FMIndex(np.insert(symbols, words.bounds[1:], _END_OF_TEXT))
     places = arrays.places_in(phrases.vocabulary, encoded.dictionary)
-    # The padding code -1 picks the appended zero. A phrase with a word the shard lacks cannot occur.
+    # The padding code -1 picks the appended zero. A phrase needs all its words in the shard.
     translation = np.append(np.where(places < 0, -1, places + _FIRST_WORD), 0).astype(np.int32)
     wanted = translation[phrases.codes]
     possible = np.flatnonzero((wanted >= 0).all(axis=1))

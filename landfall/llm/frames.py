@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.sources import files
@@ -26,35 +27,38 @@ class Carried:
 
     def restore(self, rows: DataFrame, *results: str) -> DataFrame:
         """The table's own columns, then `results`, which replace any columns of the same name."""
-        own = zip(self._inner, self._names)
-        return rows.select(*(F.col(i).alias(n) for i, n in own if n.lower() not in results), *results)
+        names = zip(self._inner, self._names)
+        own = (F.col(inner).alias(name) for inner, name in names if name.lower() not in results)
+        return rows.select(*own, *results)
 
 
-class Stored(NamedTuple):
-    """Rows written to shared storage, where they outlive any executor, and their measured size."""
+@dataclass(frozen=True)
+class Stored:
+    """Rows written to shared storage, where they outlive any executor."""
 
     rows: DataFrame
-    count: int
     path: str
 
-    @property
+    @cached_property
+    def count(self) -> int:
+        return self.rows.count()
+
+    @cached_property
     def join_side(self) -> DataFrame:
-        """The rows, marked for broadcast if they are few and small.
+        """The rows, marked for broadcast if they are small and few.
 
         Larger ones are shuffled. As they come straight from files, adaptive execution is then
         free to split any key that is hot on the other side.
         """
-        few = self.count <= BROADCAST_ROWS
-        small = few and files.size_in_bytes(self.rows.sparkSession, self.path) <= BROADCAST_BYTES
-        return F.broadcast(self.rows) if small else self.rows
+        small = files.size_in_bytes(self.rows.sparkSession, self.path) <= BROADCAST_BYTES
+        return F.broadcast(self.rows) if small and self.count <= BROADCAST_ROWS else self.rows
 
 
 def store(rows: DataFrame, folder: str) -> Stored:
-    """Write rows below a work folder, counting them on the way."""
-    path, written = f"{folder}/{files.unique_name()}", Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.parquet(path, compression="zstd")
-    reread = rows.sparkSession.read.schema(rows.schema).parquet(files.literal(path))
-    return Stored(reread, written.get["rows"], path)
+    """Write rows below a work folder, which cuts their lineage."""
+    path = f"{folder}/{files.unique_name()}"
+    rows.write.parquet(path, compression="zstd")
+    return Stored(rows.sparkSession.read.schema(rows.schema).parquet(files.literal(path)), path)
 
 
 def text_or_empty(name: str = "text") -> Column:

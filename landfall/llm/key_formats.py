@@ -53,7 +53,8 @@ def is_signed_token(token: str) -> bool:
         return False
     algorithm = str(fields.get("alg")) if isinstance(fields, dict) else ""
     length = len(decode_base64(signature))
-    return any(re.fullmatch(a, algorithm) and length in fits for a, fits in _SIGNATURE_BYTES.items())
+    fitting = (names for names, lengths in _SIGNATURE_BYTES.items() if length in lengths)
+    return any(re.fullmatch(names, algorithm) for names in fitting)
 
 
 def _der_kind(fields: list[tuple[int, bytes]]) -> str | None:

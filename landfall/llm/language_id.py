@@ -128,7 +128,8 @@ def _sample(docs: DataFrame, training: Training) -> pa.Table:
 def _windows(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """One padded window of bytes per column."""
     steps = np.arange(WINDOW_BYTES)[:, None]
-    return np.where(steps < lengths, data.take(starts + steps, mode="clip"), _PADDING).astype(np.intp)
+    content = data.take(starts + steps, mode="clip")
+    return np.where(steps < lengths, content, _PADDING).astype(np.intp)
 
 
 def _responses(bank: np.ndarray, windows: np.ndarray) -> np.ndarray:

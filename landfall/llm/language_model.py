@@ -167,7 +167,10 @@ def _tokenize(texts: pa.Array | pa.ChunkedArray) -> _Tokens:
     encoded = pa.chunked_array([pa.array([END], pa.large_binary()), *words]).dictionary_encode()
     codes = np.concatenate([chunk.indices.to_numpy() for chunk in encoded.chunks])[1:]
     parts = np.split(codes, np.cumsum([len(part) for part in words])[:-1])
-    ended = [(np.insert(c, b[1:], 0), b[:-1] + np.arange(len(b) - 1)) for c, b in zip(parts, bounds)]
+    ended = [
+        (np.insert(part, edges[1:], 0), edges[:-1] + np.arange(len(edges) - 1))
+        for part, edges in zip(parts, bounds)
+    ]
     return _Tokens(encoded.chunks[0].dictionary, ended)
 
 
@@ -219,7 +222,8 @@ def _rare_words(model: Broadcast, block: pa.Table) -> pa.Table:
     vocabulary = _tokenize(block["text"]).vocabulary
     codes = np.flatnonzero(arrays.places_in(vocabulary, symbols["word"]) < 0).astype(np.int32)
     words = vocabulary.take(codes).cast(pa.binary())
-    return pa.table({"block": pa.repeat(block["block"][0], len(codes)), "code": codes, "word": words})
+    sender = pa.repeat(block["block"][0], len(codes))
+    return pa.table({"block": sender, "code": codes, "word": words})
 
 
 def _score_block(model: Broadcast, block: pa.Table, rare: pa.Table) -> pa.Table:

@@ -1,4 +1,4 @@
-"""Mix sources to target weights by Efraimidis-Spirakis sampling, with Spark's own functions only."""
+"""Mix sources to target weights by Efraimidis-Spirakis sampling, in Spark's own functions."""
 
 from __future__ import annotations
 
@@ -66,7 +66,8 @@ def mix(
     """The input rows, unchanged, each as often as `plan_mix` takes it."""
     carried = Carried(docs, "doc_id", "text", "source")
     planned = _planned(docs, carried, weights, budget, max_epochs, quality, seed)
-    return carried.restore(planned.withColumn("copy", F.explode(F.array_repeat(F.lit(0), "copies"))))
+    copy = F.explode(F.array_repeat(F.lit(0), "copies"))
+    return carried.restore(planned.withColumn("copy", copy))
 
 
 def _planned(
@@ -122,6 +123,7 @@ def _targets(strata: DataFrame, weights: DataFrame, budget: float, max_epochs: i
 
     Sources fill up in the order of their size per weight. Supposing that all before a source are
     full gives a number of words per weight for the rest, and the true one is the largest of these.
+    This is the only step that one task does, and it sees one row per source.
     """
     given = weights.groupBy(F.struct("source").alias("origin")).agg(F.sum("weight").alias("weight"))
     sources = (

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm import arrays, minhash, set_join
-from landfall.llm.blocks import Blocks, places_of_rows
+from landfall.llm.blocks import BLOCK_BYTES, Blocks, places_of_rows
 from landfall.llm.components import components
 from landfall.llm.frames import Carried, Stored, store
 from landfall.sources import files
@@ -43,7 +43,9 @@ class Similarity:
     band_size: int = 6
 
 
-def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def group_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and ``is_first``.
 
     Words are split at ASCII white space, with A-Z lower-cased, and texts of any length are used
@@ -53,14 +55,16 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     exactly one row of each group, one with that least id, even among repeated rows. No rows give
     no rows, and other columns are ignored.
     """
-    members = _members(Blocks(docs.select("doc_id", "text")), similarity)
+    members = _members(Blocks(docs.select("doc_id", "text"), block_bytes), similarity)
     return members.select("doc_id", "n_shingles", "component_id", "is_first")
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """The first row, unchanged, of each group that `group_near_duplicates` finds."""
     carried = Carried(docs, "doc_id", "text")
-    blocks = Blocks(carried.rows)
+    blocks = Blocks(carried.rows, block_bytes)
     copies = _members(blocks, similarity).where("NOT is_first").select("block", "row")
     return carried.restore(blocks.rewrite(copies, _without))
 
@@ -97,7 +101,8 @@ def _candidates(nodes: DataFrame, scratch: str) -> DataFrame:
     """The members of each bucket that has several, and the bucket's ``pivot``."""
     members = nodes.select("block", "node", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
-    return store(members.join(store(buckets.where("n > 1"), scratch).join_side, "bucket"), scratch).rows
+    shared = store(buckets.where("n > 1"), scratch)
+    return store(members.join(shared.join_side, "bucket"), scratch).rows
 
 
 def _roots(blocks: Blocks, candidates: DataFrame, similarity: Similarity, scratch: str) -> Stored:
@@ -123,14 +128,15 @@ def _roots(blocks: Blocks, candidates: DataFrame, similarity: Similarity, scratc
     divided = store(buckets.where("divided"), scratch)
     if not divided.count:
         return roots
-    doubtful = placed.join(divided.join_side, "bucket", "left_semi").select("node", "root").distinct()
-    doubtful = sets.join(store(doubtful, scratch).join_side, "node")
+    doubtful = placed.join(divided.join_side, "bucket", "left_semi").select("node", "root")
+    doubtful = sets.join(store(doubtful.distinct(), scratch).join_side, "node")
     missed = set_join.links_between_groups(doubtful, similarity.percent, scratch)
     return components(roots.rows.union(missed), scratch)
 
 
 def _with_root(nodes: DataFrame, roots: Stored) -> DataFrame:
-    return nodes.join(roots.join_side, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    linked = nodes.join(roots.join_side, "node", "left")
+    return linked.withColumn("root", F.coalesce("root", "node"))
 
 
 def _sketch(similarity: Similarity, block: pa.Table) -> pa.Table:
@@ -141,10 +147,11 @@ def _sketch(similarity: Similarity, block: pa.Table) -> pa.Table:
         buckets = minhash.band_buckets(rows, similarity.bands).ravel()
         shingles, bounds = sets.values.to_numpy(), sets.offsets.to_numpy()
         digests = [hashlib.sha256(shingles[a:b]).digest()[:16] for a, b in pairwise(bounds)]
+        owners = np.arange(len(buckets)) // similarity.bands
         sketch = {
             "n_shingles": np.diff(bounds).astype(np.int64),
             "digest": pa.array(digests, pa.binary()),
-            "buckets": arrays.lists_of(buckets, np.arange(len(buckets)) // similarity.bands, len(sets)),
+            "buckets": arrays.lists_of(buckets, owners, len(sets)),
         }
         parts.append(pa.table({n: block[n][part] for n in ("block", "row", "doc_id")} | sketch))
     return pa.concat_tables(parts)
@@ -153,7 +160,8 @@ def _sketch(similarity: Similarity, block: pa.Table) -> pa.Table:
 def _sets(similarity: Similarity, block: pa.Table, wanted: pa.Table) -> pa.Table:
     texts = block["text"].take(places_of_rows(block, wanted["node"]))
     sets = [minhash.shingle_sets(texts[s], similarity.shingle_words) for s in arrays.slices(texts)]
-    return pa.table({"node": wanted["node"], "shingles": pa.chunked_array(sets, pa.list_(pa.int64()))})
+    shingles = pa.chunked_array(sets, pa.list_(pa.int64()))
+    return pa.table({"node": wanted["node"], "shingles": shingles})
 
 
 def _without(block: pa.Table, unwanted: pa.Table) -> pa.Table:

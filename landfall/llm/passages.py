@@ -51,6 +51,9 @@ class _Runs(NamedTuple):
     anchor: np.ndarray
     """The bucket that counts the anchor in the high half, and its fingerprint in the low half."""
 
+    def opens_stretch(self) -> np.ndarray:
+        return arrays.run_starts(self.text) | arrays.run_starts(self.start >> _STRETCH_BITS)
+
 
 def remove_repeated_passages(
     docs: DataFrame, window: int = 50, bin_bytes: int = BIN_BYTES, block_bytes: int = BLOCK_BYTES
@@ -75,7 +78,7 @@ def remove_repeated_passages(
     carried = Carried(docs, "doc_id", "text")
     blocks = Blocks(carried.rows, block_bytes)
     with files.scratch_folder(docs.sparkSession, "passages") as scratch:
-        segments = store(_shared_segments(blocks, window, block_bytes), scratch).rows
+        segments = store(_shared_segments(blocks, window), scratch).rows
         repeats = _repeats(segments, window, bin_bytes, scratch)
         repeats = store(repeats, files.work_folder(docs.sparkSession, "repeats")).rows
 
@@ -87,12 +90,13 @@ def remove_repeated_passages(
     return carried.restore(cut, "removed", "kept_bytes", "kept_text")
 
 
-def _shared_segments(blocks: Blocks, window: int, block_bytes: int) -> DataFrame:
+def _shared_segments(blocks: Blocks, window: int) -> DataFrame:
     """The segments of all windows whose anchor occurs in more than one row."""
-    layout = {"window": window, "buckets": blocks.bytes // block_bytes + 1}
+    layout = {"window": window, "buckets": blocks.rows.select("block").distinct().count()}
     sent = blocks.map(partial(_block_anchors, **layout), "block long, bucket long, anchors binary")
     owned = sent.groupBy("bucket").applyInArrow(_owned_anchors, sent.schema)
-    return blocks.map_with(owned, partial(_block_segments, **layout), _SEGMENT).dropna()
+    segments = blocks.map_with(owned, partial(_block_segments, **layout), _SEGMENT)
+    return segments.where(F.isnotnull("doc_id"))
 
 
 def _repeats(segments: DataFrame, window: int, bin_bytes: int, scratch: str) -> DataFrame:
@@ -175,7 +179,7 @@ def _block_anchors(block: pa.Table, window: int, buckets: int) -> pa.Table:
     and one that says whether another row of the block has it too.
     """
     runs = _anchor_runs(block["text"], window, buckets)
-    stretch = np.cumsum(arrays.run_starts(runs.text) | arrays.run_starts(runs.start >> _STRETCH_BITS))
+    stretch = np.cumsum(runs.opens_stretch())
     order = np.argsort(runs.anchor)
     firsts = np.flatnonzero(arrays.run_starts(runs.anchor[order]))
     anchor, text = runs.anchor[order[firsts]], runs.text[order]
@@ -207,15 +211,15 @@ def _block_segments(block: pa.Table, owned: pa.Table, window: int, buckets: int)
     known = np.repeat(owned["bucket"].to_numpy(), counts) << 32 | answers >> 32 & _LOW_HALF
     runs = _anchor_runs(block["text"], window, buckets)
     found = arrays.places_in(runs.anchor, known)
-    runs, owner = _Runs(*(part[found >= 0] for part in runs)), answers[found[found >= 0]] & _LOW_HALF
+    runs = _Runs(*(part[found >= 0] for part in runs))
+    owner = answers[found[found >= 0]] & _LOW_HALF
 
-    first = arrays.run_starts(owner) | arrays.run_starts(runs.text)
-    first |= arrays.run_starts(runs.start >> _STRETCH_BITS) | (runs.start != np.roll(runs.stop, 1))
+    first = arrays.run_starts(owner) | runs.opens_stretch() | (runs.start != np.roll(runs.stop, 1))
     text, start = runs.text[first], runs.start[first]
     lengths = runs.stop[np.roll(first, -1)] - start + window - 1
     data, offsets = arrays.concatenated(block["text"])
-    whole = data.tobytes()
-    content = [whole[at : at + n] for at, n in zip((offsets[text] + start).tolist(), lengths.tolist())]
+    whole, places = data.tobytes(), (offsets[text] + start).tolist()
+    content = [whole[place : place + n] for place, n in zip(places, lengths.tolist())]
     source = {name: block[name].take(text) for name in ("block", "row", "doc_id")}
     return pa.table(
         {"owner": owner[first], **source, "start": start, "content": pa.array(content, pa.binary())}
@@ -227,7 +231,8 @@ def _search_bin(segments: pa.Table, window: int) -> pa.Table:
     data, offsets = arrays.concatenated(segments["content"])
     counts = np.diff(offsets) - window + 1
     segment, positions = arrays.owners_of(counts), arrays.ranges(offsets[:-1], counts)
-    buckets, doc_ids = bucket_pointers(data, window)[positions], segments["doc_id"].to_numpy()[segment]
+    buckets = bucket_pointers(data, window)[positions]
+    doc_ids = segments["doc_id"].to_numpy()[segment]
     first_ids = np.full(len(data), np.iinfo(np.int64).max)
     np.minimum.at(first_ids, buckets, doc_ids)
     repeated = doc_ids > first_ids[buckets]

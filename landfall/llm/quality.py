@@ -79,7 +79,7 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     too_short = F.col("n_words") < max(rules.min_words, 1)
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     measured = store(_measured(docs).withColumn("base_failed", too_short | repetitive), folder).rows
-    coordinates = (f"if(base_failed, NULL, {feature}) AS x{i}" for i, feature in enumerate(FEATURES))
+    coordinates = (f"if(base_failed, NULL, {sql}) AS x{i}" for i, sql in enumerate(FEATURES))
     measured = measured.selectExpr("*", *coordinates)
 
     points = measured.where("NOT base_failed").selectExpr(
@@ -89,7 +89,8 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     large = store(large.select("cohort"), folder).join_side
     with files.scratch_folder(docs.sparkSession, "estimates") as scratch:
         floors = list(FEATURES.values())
-        estimates = robust.minimum_covariance(points.join(large, "cohort"), floors, rules.support, scratch)
+        points = points.join(large, "cohort")
+        estimates = robust.minimum_covariance(points, floors, rules.support, scratch)
         estimates = store(estimates, folder).join_side
 
     names = [f"cohort{level}" for level in range(len(_COHORTS))]

@@ -151,7 +151,7 @@ def benchmark_overlap(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to, named by its least id."""
     groups = group_near_duplicates(read_table(spark, corpus_dir, "documents"), NEAR_COPY)
-    return groups.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept")
+    return groups.drop("is_first").withColumn("kept", F.expr("doc_id <=> component_id"))
 
 
 def source_mix(spark: SparkSession, corpus_dir: str) -> DataFrame:

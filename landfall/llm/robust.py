@@ -1,6 +1,6 @@
 """Minimum-covariance-determinant estimates for many groups at once, in Spark SQL.
 
-Points are rows with a ``cohort`` and coordinates ``x0``, ``x1`` and so on. An estimate is a row with
+Points are rows with a ``cohort`` and coordinates ``x0``, ``x1`` and so on. An estimate is a row of
 the cohort, its centre ``m<i>`` and the Cholesky factor ``l<i>_<j>`` of its scatter. Estimates stay
 in tables, so there may be any number of cohorts.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.llm.frames import store
@@ -39,13 +39,13 @@ def minimum_covariance(
     estimates = store(_factored(_starts(points, floors), floors), scratch)
     for step in range(MAX_STEPS):
         measured = with_distance(points.join(estimates.join_side, "cohort"), len(floors))
-        better, progress = _factored(_concentrated(measured, len(floors), support), floors), Observation()
-        gain = F.max(F.col("last_log_det") - F.col("log_det")).alias("gain")
-        estimates = store(better.observe(progress, gain), scratch)
+        moments = _concentrated(measured, len(floors), support)
+        estimates = store(_factored(moments, floors), scratch)
         # A start's determinant belongs to no subset, so the first step's gain means nothing.
-        if not estimates.count or step and progress.get["gain"] < CONVERGED:
+        if step and estimates.rows.where(f"last_log_det - log_det >= {CONVERGED}").isEmpty():
             break
-    rank = F.row_number().over(Window.partitionBy("cohort").orderBy(F.round("log_det", 9), "start"))
+    by_determinant = Window.partitionBy("cohort").orderBy(F.round("log_det", 9), "start")
+    rank = F.row_number().over(by_determinant)
     best = estimates.rows.withColumn("rank", rank).where("rank = 1")
     return best.drop("rank", "start", "last_log_det")
 
@@ -111,7 +111,8 @@ def _concentrated(measured: DataFrame, dimensions: int, support: float) -> DataF
     shell on the boundary counts with the fraction that makes the share exact.
     """
     pairs = _lower_triangle(dimensions)
-    terms = {f"s{i}": f"x{i}" for i in range(dimensions)} | {f"s{i}_{j}": f"x{i} * x{j}" for i, j in pairs}
+    terms = {f"s{i}": f"x{i}" for i in range(dimensions)}
+    terms |= {f"s{i}_{j}": f"x{i} * x{j}" for i, j in pairs}
     shell = F.expr(f"floor(log({SHELL_RATIO}, squared_distance + 0.01)) AS shell")
     shells = measured.groupBy("cohort", "start", shell).agg(
         F.expr("count(*) AS n"),

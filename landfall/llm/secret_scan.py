@@ -71,8 +71,9 @@ def _scan(texts: pa.Array) -> pa.Array:
     row, start, end = (np.array([entry[i] for entry in found], np.int64) for i in (0, 2, 3))
     first, last = arrays.merged_spans(row << 32 | start, row << 32 | end)
     covered = arrays.structs_of(start=first & 0xFFFFFFFF, end=last & 0xFFFFFFFF)
+    secrets = arrays.structs_of(kind=kinds, start=start, end=end)
     return arrays.structs_of(
-        secrets=arrays.lists_of(arrays.structs_of(kind=kinds, start=start, end=end), row, len(texts)),
+        secrets=arrays.lists_of(secrets, row, len(texts)),
         covered=arrays.lists_of(covered, first >> 32, len(texts)),
     )
 
@@ -104,7 +105,7 @@ def _confirmed(text: str, nesting: int) -> Iterator[tuple[str, int, int]]:
 def _in_run(
     text: str, lines: list[tuple[int, int]], bits: int, decode, nesting: int
 ) -> Iterator[tuple[str, int, int]]:
-    """The keys in lines of digits. A key's own length says where it ends, and the next may follow."""
+    """The keys in lines of digits. A key's own length says where it ends; another may follow."""
     while lines:
         data = decode("".join(text[start:end] for start, end in lines))
         key = key_formats.private_key(data)

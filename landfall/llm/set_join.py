@@ -40,7 +40,7 @@ def links_between_groups(sets: DataFrame, percent: int, scratch: str) -> DataFra
     profiles = store(_profiles(sets, percent, scratch), scratch)
     if not profiles.count:
         return profiles.rows.select("node", "root")
-    rarest = profiles.rows.select("node", F.explode(F.slice("shared", 1, "prefix")).alias("shingle"))
+    rarest = profiles.rows.selectExpr("node", "explode(slice(shared, 1, prefix)) AS shingle")
     holders = store(rarest.groupBy("shingle").agg(F.min("node").alias("root")), scratch)
     near = components(rarest.join(holders.join_side, "shingle").select("node", "root"), scratch)
     placed = profiles.rows.join(near.join_side.toDF("node", "hood"), "node", "left")
@@ -72,7 +72,7 @@ def _profiles(sets: DataFrame, percent: int, scratch: str) -> DataFrame:
 
 
 def _tiles(profiles: DataFrame, scratch: str) -> DataFrame:
-    """Deal each set to the tiles ``low`` by ``high`` in which its share of a neighbourhood meets all.
+    """Deal each set to the tiles, ``low`` by ``high``, in which its share meets the other shares.
 
     A group too large for one share is a *party* of its own, whose shares never meet each other.
     The small groups of a neighbourhood make up one mixed party.

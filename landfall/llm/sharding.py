@@ -68,7 +68,8 @@ def assign_shards(docs: DataFrame, shards: int, map_folder: str, slots: int = SL
         loads[slot] = _Load(*load)
     edited = rebalanced(current, [load.bytes for load in loads], shards)
     if edited != current:
-        files.write_new_text(spark, _map_path(map_folder, edited.version), json.dumps(asdict(edited)))
+        content = json.dumps(asdict(edited))
+        files.write_new_text(spark, _map_path(map_folder, edited.version), content)
 
     first_positions, filled = [], [0] * shards
     for shard, load in zip(edited.shard_of_slot, loads):
@@ -147,7 +148,8 @@ def _even_out(held: list[list[tuple[int, int]]]) -> None:
 
 def _by_slot(values: list[int]) -> Column:
     # One string that Spark folds into a constant array is far quicker to send than many literals.
-    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")[F.col("virtual_slot")]
+    table = F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
+    return table[F.col("virtual_slot")]
 
 
 def _map_path(map_folder: str, version: int) -> str:

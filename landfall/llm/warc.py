@@ -103,7 +103,8 @@ def read_archives(
         ranges = listing.selectExpr(
             "*", f"explode(sequence(0L, file_size - 1, {range_bytes}L)) AS start"
         ).selectExpr("*", f"least(start + {range_bytes}, file_size) AS stop")
-        candidates = ranges.repartition(tasks).mapInArrow(warc_files.find_candidates, warc_files.CANDIDATE)
+        ranges = ranges.repartition(tasks)
+        candidates = ranges.mapInArrow(warc_files.find_candidates, warc_files.CANDIDATE)
         rounds = (math.ceil((largest or 1) / range_bytes) - 1).bit_length()
         chains = _reachable(store(candidates, scratch).rows, rounds, scratch)
         chains = store(chains, files.work_folder(spark, "chains")).rows
@@ -111,7 +112,7 @@ def read_archives(
             _refuse_broken(listing, chains)
 
     raw = chains.repartition(tasks).mapInArrow(warc_files.read_verified, warc_files.RAW_RECORD)
-    as_text = {name: F.make_valid_utf8(raw[name].cast("string")) for name in ("header", "http_header")}
+    as_text = {n: F.make_valid_utf8(raw[n].cast("string")) for n in ("header", "http_header")}
     return raw.withColumns(as_text).select(
         *("file", "offset"),
         _field("WARC-Type").alias("record_type"),
@@ -146,11 +147,9 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
 def _reachable(candidates: DataFrame, rounds: int, scratch: str) -> DataFrame:
     """The ``offset`` at which the true chain enters each range of a ``file``, and its ``exit``."""
     place = ["file", "offset"]
-    nodes = candidates.select(*place, "exit")
-    reached = nodes.where("offset = 0").withColumn("jump", F.col("exit"))
-    targets = nodes.selectExpr("file", "exit AS offset").distinct()
-    waiting = nodes.join(targets, place, "left_semi").withColumn("jump", F.col("exit"))
-    nodes = reached.withColumn("reached", F.lit(True)).union(waiting.withColumn("reached", F.lit(False)))
+    chains = candidates.selectExpr(*place, "exit", "exit AS jump", "offset = 0 AS reached")
+    entries = chains.selectExpr("file", "exit AS offset").distinct()
+    nodes = chains.where("reached").union(chains.join(entries, place, "left_semi"))
     for _ in range(rounds):
         # Each round reaches as many ranges again as before, and doubles the length of a jump.
         nodes = store(nodes, scratch).rows
@@ -159,7 +158,7 @@ def _reachable(candidates: DataFrame, rounds: int, scratch: str) -> DataFrame:
         nodes = (
             nodes.join(landed, place, "left")
             .join(onward, ["file", "jump"], "left")
-            .selectExpr(*place, "exit", "onward AS jump", "reached OR landed IS NOT NULL AS reached")
+            .selectExpr(*place, "exit", "onward AS jump", "reached OR isnotnull(landed) AS reached")
         )
     return nodes.where("reached").select(*place, "exit")
 
@@ -178,12 +177,13 @@ def _field(name: str) -> Column:
 def _record_id() -> Column:
     """A name-based UUID, so that a repeated task writes the same records."""
     digits = F.sha2(F.to_json(F.struct("page_id", "url", "digest")), 256)
-    return F.regexp_replace(digits, "(.{8})(.{4})(.{3})(.{3})(.{12}).*", "<urn:uuid:$1-$2-8$3-8$4-$5>")
+    groups = "(.{8})(.{4})(.{3})(.{3})(.{12}).*"
+    return F.regexp_replace(digits, groups, "<urn:uuid:$1-$2-8$3-8$4-$5>")
 
 
 def _record(captured_at: datetime) -> Column:
     def head(first_line: str, fields: dict[str, Column]) -> Column:
-        lines = (F.concat(F.lit(f"{name}: "), value.cast("string")) for name, value in fields.items())
+        lines = (F.concat(F.lit(f"{name}: "), fields[name].cast("string")) for name in fields)
         return F.concat_ws(_CRLF, F.lit(first_line), *lines, F.lit(_CRLF)).cast("binary")
 
     is_revisit = F.isnotnull("refers_to")

@@ -130,7 +130,7 @@ def _inflate(source: _Range, place: int, keep: float = np.inf) -> tuple[bytes, i
     """At least the first `keep` bytes of a gzip member, and its length if it is whole and sound."""
     inflater, content, length = zlib.decompressobj(wbits=31), bytearray(), 0
     try:
-        while not inflater.eof and (chunk := source.read(place + length, _INFLATE_BYTES + length // 64)):
+        while not inflater.eof and (chunk := source.read(place + length, _chunk_bytes(length))):
             inflated, length = inflater.decompress(chunk), length + len(chunk)
             if len(content) < keep:
                 content += inflated
@@ -139,6 +139,11 @@ def _inflate(source: _Range, place: int, keep: float = np.inf) -> tuple[bytes, i
     return bytes(content), length - len(inflater.unused_data) if inflater.eof else None
 
 
+def _chunk_bytes(read_so_far: int) -> int:
+    """Small steps for the usual small record, and growing ones for a large record."""
+    return _INFLATE_BYTES + read_so_far // 64
+
+
 def _records(data: bytes) -> Iterator[tuple[int, bytes, bytes, bytes]]:
     place = 0
     while place < len(data):

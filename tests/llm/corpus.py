@@ -38,7 +38,8 @@ def words_of(text: str | None) -> list[str]:
 
 def prose(seed: int, words: int, letters: str = string.ascii_lowercase, longest: int = 8) -> str:
     draw = random.Random(seed)
-    return " ".join("".join(draw.choices(letters, k=draw.randint(2, longest))) for _ in range(words))
+    made_up = (draw.choices(letters, k=draw.randint(2, longest)) for _ in range(words))
+    return " ".join(map("".join, made_up))
 
 
 def edited(text: str, places: Iterable[int], mark: object) -> str:
@@ -64,7 +65,7 @@ def odd_rows() -> list[tuple]:
         (None, usual, "en", "a"),
         (None, prose(4, 60), "en", "é"),
         (None, None, None, None),
-        (-7, "É é x y\x85z \x00 \x1c 😀 İ ß " * 12, "fr", "B"),
+        (-7, "É é\u00a0x\u2028y\x85z \x00 \x1c 😀 İ ß " * 12, "fr", "B"),
         (8, long_text, "en", "a"),
         (2**62, edited(long_text, [5, 20_000], 0), "en", "b"),
         (9, "a " * 30_000, "en", "b"),

@@ -45,7 +45,7 @@ def benchmark(spark, items):
 
 
 def test_the_report_equals_brute_force(spark, rows, corpus_dir, tmp_path):
-    odd_items = [(900, "ONE!"), (1000, "one"), (900, "one"), (901, None), (902, "?!"), (None, "a b")]
+    odd_items = [(900, "ONE!"), (1000, "one"), (900, "one"), (901, None), (902, "?"), (None, "a b")]
     items = [*given_rows("benchmark"), *odd_items, (903, prose(1, 25)), (904, "😀 İ")]
     write_corpus(tmp_path, benchmark=items)
     expected = [
@@ -67,7 +67,7 @@ def test_small_shards_and_a_benchmark_in_parts_give_the_same_hits(spark):
 
 
 def test_spans_are_merged_and_cut_without_a_shuffle(spark):
-    docs = documents(spark, [(1, "Éh: one, TWO three; four. End"), (2, "x one"), (3, "two"), (4, None)])
+    docs = documents(spark, enumerate(["Éh: one, TWO three; four. End", "x one", "two", None]))
     items = benchmark(spark, [(1, "one two"), (2, "three four")])
     found = mark_contamination(with_clashes(docs, "spans"), items)
     assert "Exchange" not in physical_plan(found)
@@ -80,5 +80,6 @@ def test_spans_are_merged_and_cut_without_a_shuffle(spark):
 
 def test_dropping_leaves_clean_rows_as_they_are(spark):
     docs = with_clashes(documents(spark, [(1, "a leak here"), (2, "clean"), (2, "clean")]), "spans")
-    assert bag(drop_contaminated(docs, benchmark(spark, [(1, "leak")]))) == bag(docs.where("doc_id = 2"))
+    leaked = benchmark(spark, [(1, "leak")])
+    assert bag(drop_contaminated(docs, leaked)) == bag(docs.where("doc_id = 2"))
     assert bag(drop_contaminated(docs, benchmark(spark, []))) == bag(docs)

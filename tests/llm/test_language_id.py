@@ -37,7 +37,8 @@ def test_held_out_accuracy(spark):
 def test_the_whole_text_counts_and_a_rare_language_is_learned(spark):
     network = train_language_network(made_up_languages(spark), QUICK)
     text = f"{prose(0, 2_000, 'abcde')} {prose(1, 3_000, 'αβγδε')}"
-    docs = with_clashes(documents(spark, [(1, text, "common"), (2, "abba", "rare"), (3, "1 + 2")]), "score")
+    rows = [(1, text, "common"), (2, "abba", "rare"), (3, "1 + 2")]
+    docs = with_clashes(documents(spark, rows), "score")
     found = identify_languages(docs, network)
     assert "Exchange" not in physical_plan(found)
     assert_clashes_survive(found)

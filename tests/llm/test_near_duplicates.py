@@ -40,7 +40,7 @@ def brute_force(rows, percent=85):
 
 def assert_exact(spark, texts):
     rows = list(enumerate(texts))
-    found = group_near_duplicates(documents(spark, rows), queries.NEAR_COPY)
+    found = group_near_duplicates(documents(spark, rows), queries.NEAR_COPY, block_bytes=9_000)
     assert_rows(found.drop("is_first"), brute_force(rows))
 
 
@@ -95,7 +95,8 @@ def test_stopping_early_changes_no_signature(count):
 
 
 def test_signatures_are_unbiased_and_steadier_than_independent_hashes():
-    sets = [list(range(n + shift, n + shift + 60)) for n in range(0, 100_000, 100) for shift in (0, 20)]
+    starts = (n + shift for n in range(0, 100_000, 100) for shift in (0, 20))
+    sets = [list(range(start, start + 60)) for start in starts]
     rows = minhash.signatures(pa.array(sets), 128)
     estimates = (rows[0::2] == rows[1::2]).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.5, abs=0.005)

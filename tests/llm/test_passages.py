@@ -46,7 +46,8 @@ def test_the_report_equals_brute_force(spark, rows, corpus_dir):
 
 def test_a_passage_in_every_document_is_split_over_bins_and_blocks(spark):
     passage = prose(0, 40)
-    texts = [f"{prose(n % 9, 12)} {edited(passage, [n % 40], n % 70)} {prose(n, 9)}" for n in range(300)]
+    variants = (edited(passage, [n % 40], n % 70) for n in range(300))
+    texts = [f"{prose(n % 9, 12)} {variant} {prose(n, 9)}" for n, variant in enumerate(variants)]
     rows = list(zip(random.Random(0).sample(range(300), 300), texts))
     assert_exact(spark, rows, bin_bytes=1_500, block_bytes=8_000)
 
@@ -58,7 +59,7 @@ def test_other_windows_on_text_full_of_chance_repeats(spark, window):
 
 def test_matches_need_a_whole_window_in_one_earlier_document(spark):
     text = prose(5, 40)
-    rows = [(1, text[:60]), (2, text[60:120]), (3, text[35:85]), (4, text[:49] + "!"), (5, text[:50])]
+    rows = enumerate([text[:60], text[60:120], text[35:85], text[:49] + "!", text[:50]], start=1)
     found = remove_repeated_passages(documents(spark, [*rows, (0, prose(6, 20) * 3)]))
     assert_rows(found.where("size(removed) > 0").select("doc_id", "kept_text"), [(5, "")])
 
@@ -69,4 +70,4 @@ def test_other_columns_survive_and_text_is_not_shuffled(spark):
     found = remove_repeated_passages(docs)
     assert physical_plan(found).count(") Exchange") == 1
     assert_clashes_survive(found)
-    assert_rows(found.where("doc_id = 2").select("kept_text"), [("�!",)])
+    assert_rows(found.where("doc_id = 2").select("kept_text"), [("\ufffd!",)])

@@ -18,7 +18,8 @@ def test_each_decision_takes_effect(spark, tmp_path):
         (104, f"{prose(104, 60)} {leak} {prose(105, 60)}", "en", "a"),
     ]
     folder = write_corpus(tmp_path, documents=unwanted + clean, benchmark=[(1, leak)])
-    shards = corpus_pipeline.run(spark, folder)
+    corpus_pipeline.main([folder, f"{folder}/shards"])
+    shards = spark.read.parquet(f"{folder}/shards")
     taken = {(doc_id, text): 2 if source == "a" else 1 for doc_id, text, _, source in clean}
     assert bag(shards.select("doc_id", "text")) == taken
     assert set(bag(shards.select("shard", "slot")).values()) == {1}

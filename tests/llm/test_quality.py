@@ -37,7 +37,8 @@ def test_the_counts_equal_brute_force(spark, rows, corpus_dir):
 def test_verdicts_agree_with_labels_that_the_rules_never_saw(spark):
     folder = given_tables("sf0.01")
     judged = queries.quality_outliers(spark, folder).where("NOT base_failed")
-    pairs = bag(judged.join(queries.read_table(spark, folder, "labels"), "doc_id").select("quality", "kept"))
+    labels = queries.read_table(spark, folder, "labels")
+    pairs = bag(judged.join(labels, "doc_id").select("quality", "kept"))
     assert pairs[1, False] <= 0.01 * pairs[1, True]
     assert pairs[0, True] <= 0.05 * pairs[0, False]
 
@@ -58,7 +59,7 @@ def test_the_estimate_ignores_a_third_of_clustered_outliers(spark, tmp_path):
     draw, scatter = np.random.default_rng(0), np.array([[1.0, 0.8], [0.8, 1.0]])
     clean = draw.multivariate_normal([3, -2], scatter, 4_000).tolist()
     outliers = draw.normal([6, -6], 0.5, (2_000, 2)).tolist()
-    rows = [("clean", *point) for point in clean] + [("mixed", *point) for point in clean + outliers]
+    rows = [("clean", *xy) for xy in clean] + [("mixed", *xy) for xy in clean + outliers]
     points = literal_rows(spark, rows, "cohort string, x0 double, x1 double")
     estimates = robust.minimum_covariance(points, [0.01, 0.01], 0.6, str(tmp_path))
     for estimate in estimates.collect():

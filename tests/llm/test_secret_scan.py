@@ -12,7 +12,10 @@ from landfall.llm.secret_scan import PATTERNS, scan_secrets
 from tests.llm.corpus import assert_clashes_survive, documents, prose, with_clashes, write_corpus
 from tests.support import assert_rows, physical_plan
 
-ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGN = (
+    r"(?ai)(password|passwd|secret|token|api_?key)"
+    r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 FILLER = bytes(range(100, 164))
 
 
@@ -38,7 +41,8 @@ def openssh():
     def strings(*values):
         return b"".join(len(value).to_bytes(4) + value for value in values)
 
-    return b"openssh-key-v1\0" + strings(b"none", b"none", b"") + b"\0\0\0\1" + strings(FILLER, FILLER)
+    header = b"openssh-key-v1\0" + strings(b"none", b"none", b"")
+    return header + b"\0\0\0\1" + strings(FILLER, FILLER)
 
 
 def wrapped(data, line_break="\n"):
@@ -51,7 +55,11 @@ def token(header, signature):
 
 
 def base_report(doc_id, text):
-    kinds = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    kinds = [
+        ("assign", ASSIGN, 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     found = sorted(
         (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
         for rank, (kind, pattern, group, least) in enumerate(kinds)
@@ -71,11 +79,12 @@ def test_patterns_at_their_edges(spark, tmp_path):
     texts = [
         f"😀é PassWord' :  \"madeup1\" apikey=short api_key={'ab12' * 6} token=token=abc",
         f"AKIA{'X' * 15} AKIA{'X' * 16} xAKIAAKIA{'0' * 30} {'f' * 23} {'F' * 30}",
-        "ſecret=notfolded toKen=notfolded secret=\nnextline passwd==12345",
+        "\u017fecret=notfolded toKen=notfolded secret=\nnextline passwd==12345",
         f"{prose(0, 50_000)} secret: made-up-at-the-end",
     ]
     folder = write_corpus(tmp_path, documents=list(enumerate(texts)))
-    assert_rows(queries.secret_spans(spark, folder), [base_report(*row) for row in enumerate(texts)])
+    expected = [base_report(*row) for row in enumerate(texts)]
+    assert_rows(queries.secret_spans(spark, folder), expected)
 
 
 def test_only_candidates_that_parse_are_confirmed(spark):

@@ -12,7 +12,8 @@ from tests.support import assert_rows
 
 
 def record(payload: bytes, declared: int | None = None) -> bytes:
-    header = f"WARC/1.0\r\nWARC-Type: resource\r\ncontent-length: {declared or len(payload)}\r\n\r\n"
+    length = declared or len(payload)
+    header = f"WARC/1.0\r\nWARC-Type: resource\r\ncontent-length: {length}\r\n\r\n"
     return header.encode() + payload + b"\r\n\r\n"
 
 
@@ -39,14 +40,17 @@ def test_the_round_trip_gives_back_every_page(spark, tmp_path, kind):
     for page_id, _, html in pages:
         payload = (html or "").encode()
         first = min(other for other, _, same in pages if same == html and other is not None)
-        role = ("revisit", first) if len(payload) >= 100 and first != page_id else ("response", None)
+        is_revisit = len(payload) >= 100 and first != page_id
+        role = ("revisit", first) if is_revisit else ("response", None)
         expected.append((page_id, len(payload), sha256(payload).hexdigest(), *role))
     assert_rows(queries.warc_round_trip(spark, write_corpus(tmp_path, pages=pages)), expected)
 
 
 @pytest.mark.parametrize("compress", [False, True])
 def test_small_ranges_find_the_true_records_only(spark, tmp_path, compress):
-    pages = [(n, f"http://{n}.example/", f"{n % 7}\r\n\r\n{DECOYS}{record(b'').decode()[:-4]}") for n in range(20)]
+    # The last decoy ends where its true record does, so its chain runs into the true one.
+    misleading = f"\r\n\r\n{DECOYS}{record(b'').decode()[:-4]}"
+    pages = [(n, f"http://{n}.example/", f"{n % 7}{misleading}") for n in range(20)]
     rows = literal_rows(spark, pages, "page_id long, url string, html string")
     folder = f"{tmp_path}/100% [odd] name"
     assert warc.write_archives(with_clashes(rows, "payload").coalesce(2), folder, compress) == 20
@@ -54,7 +58,8 @@ def test_small_ranges_find_the_true_records_only(spark, tmp_path, compress):
         warc.write_archives(rows, folder)
     records = warc.resolve_revisits(warc.read_archives(spark, folder, range_bytes=1_500), "payload")
     assert records.where("record_type = 'revisit' AND length(payload) = 0").count() == 13
-    assert_rows(records.selectExpr("page_id", "url", "string(nvl(original.payload, payload))"), pages)
+    html = "string(coalesce(original.payload, payload))"
+    assert_rows(records.selectExpr("page_id", "url", html), pages)
 
 
 def test_archives_stored_inside_compressed_archives_stay_payload(spark, tmp_path):
@@ -70,4 +75,5 @@ def test_a_cut_off_file_is_refused_or_read_up_to_the_damage(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(record(b"whole") + record(DECOYS.encode())[:-20])
     with pytest.raises(warc.ArchiveError, match=f"cut.warc .* at byte {len(record(b'whole'))}"):
         warc.read_archives(spark, str(tmp_path))
-    assert_rows(warc.read_archives(spark, str(tmp_path), strict=False).select("payload"), [(b"whole",)])
+    salvaged = warc.read_archives(spark, str(tmp_path), strict=False)
+    assert_rows(salvaged.select("payload"), [(b"whole",)])
