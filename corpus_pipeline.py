@@ -6,6 +6,9 @@ next, so no stage is computed twice and losing an executor costs only its runnin
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.llm import queries
@@ -29,9 +32,10 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near copies or repeated rows: that with the least id.
 
-    Null ids come last. Texts without words are copies of nothing, and stay.
+    Near copies have a similarity of 0.8 or more on five-word shingles. Null ids come last. Texts
+    without words are copies of nothing, and stay.
     """
-    return drop_near_duplicates(docs, queries.NEAR_COPY)
+    return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,3 +78,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             folder = scratch if number < len(STAGES) else files.work_folder(spark, name)
             docs = store(stage(spark, docs, sf_dir), folder).rows
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    args = parser.parse_args(argv)
+    shards = run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), args.corpus)
+    shards.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
