@@ -66,11 +66,12 @@ def lookup(
 
 
 def _heavy_keys(hashes: DataFrame) -> list[tuple[int, int]]:
-    """The commonest values of ``key_hash`` that fill several slices, with their number of slices."""
+    """The commonest values of ``key_hash`` that fill several slices, and how many they fill."""
     tracked = 4 * SKETCH_KEYS
     commonest = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {SKETCH_KEYS})"
     sketches = hashes.groupBy(F.spark_partition_id() % SKETCH_GROUPS).agg(
-        F.expr("count(*) AS rows"), F.expr(f"approx_top_k_accumulate(key_hash, {tracked}) AS sketch")
+        F.expr("count(*) AS rows"),
+        F.expr(f"approx_top_k_accumulate(key_hash, {tracked}) AS sketch"),
     )
     # Spark cannot merge no sketches at all, and a constant group gives no row in that case.
     summary = sketches.groupBy(F.lit(True)).agg(F.sum("rows"), F.expr(commonest)).first()

@@ -61,7 +61,7 @@ def reload_month(
     folders = landing.month_folders(spark, landing_root, feed, str(year), files.any_of(spellings))
     still_there = F.col("month").isin([folder.rpartition("=")[2] for folder in folders])
     if not allow_missing and (lost := raw.read(parts).where(in_month & ~still_there).first()):
-        raise landing.LayoutError(f"year={year}/month={lost.month} is gone, but {raw.name} has its rows")
+        raise landing.LayoutError(f"year={year}/month={lost.month} is gone, but was loaded before")
 
     landed = landing.read_paths(spark, landing_root, feed, folders)
     if parts:

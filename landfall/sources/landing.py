@@ -196,7 +196,7 @@ def _external_query(pattern: str, feed: Feed) -> str:
         line = f"explode(filter({records}, (record, place) -> place > 0))"
         source = f"text.{path} WITH ('wholetext' = 'true')"
     else:
-        options = (f"{sql_text(key)} = {sql_text(text)}" for key, text in _WHOLE_LINE_OPTIONS.items())
+        options = (" = ".join(map(sql_text, option)) for option in _WHOLE_LINE_OPTIONS.items())
         line, source = "concat(*)", f"csv.{path} WITH ({', '.join(options)})"
     # Without a declared schema, Spark would read the folder name 06 as the number 6.
     year, month = (f"split_part(_metadata.file_path, '/', {level})" for level in (-3, -2))

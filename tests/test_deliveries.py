@@ -110,13 +110,15 @@ def test_a_quoted_value_that_the_files_end_cuts_off_is_not_replayed(spark, datab
 
 
 def test_records_broken_across_lines_are_rejoined_and_replayed_once(spark, database):
-    body = ['5" 1,x,2', '2,"two', 'lines",3', '3,"a\r', "", 'b ""c""\r', 'd",4', '4,"far,,', "5,x,6", 'off",7']
+    body = ['5" 1,x,2', '2,"two', 'lines",3', '3,"a\r', "", 'b ""c""\r', 'd",4']
+    body += ['4,"far,,', "5,x,6", 'off",7']
     deliveries.load_tolerantly(database, toy_lines(spark, a=["A,B,C", *body]), TOY)
     for _ in range(2):
         log = repair.repair_and_replay(database, TOY).read()
     assert_rows(log.select("line_no", "repair"), [(n, "rejoined") for n in (3, 4, 5, 7, 8)])
     assert_rows(
-        stored(database, "raw_toy", "line_no", "B"), [(3, "two\nlines"), (5, 'a\n\nb "c"\nd'), (10, "x")]
+        stored(database, "raw_toy", "line_no", "B"),
+        [(3, "two\nlines"), (5, 'a\n\nb "c"\nd'), (10, "x")],
     )
     assert_rows(stored(database, "quarantine_toy", "line_no"), [(2,), (9,), (11,)])
 

@@ -117,7 +117,7 @@ def test_json_must_be_one_whole_value_and_the_member_a_string(spark):
         ['{"a": 1}', '{"A": "x"}', '{"a": "x"', '{"a": "x"} y', '{"a": "x"}]', '{"a": "x"}, 1', ""]
     )
     expected |= dict.fromkeys(f'{{"a": {other}}}' for other in ["true", "1.5", "1e99", "[]", "{}"])
-    expected |= dict.fromkeys(["{'a': 'x'}", '[{"a": "x"}]', '"{\\"a\\": \\"sx\\"}"', '{"sa": "x"}'])
+    expected |= dict.fromkeys(["{'a': 'x'}", '[{"a": "x"}]', '"{\\"a\\":\\"sx\\"}"', '{"sa":"x"}'])
     expected |= {'{"n": 1, "n": 2, "a": "x", "a": "\\"y\\\\"}': '"y\\'}
 
     def member(text):

@@ -44,7 +44,10 @@ def test_values_are_read_as_sent(external, text, expected):
 
 @pytest.mark.parametrize(
     "record",
-    ["7,x", "7,x,y,z", "7,x,y,", '7,"x\nx",y', '7,x,"y\ny"', '7,"x"x,y', '7,a,"x\n2,b,y"', '7,a,"cut'],
+    [
+        *("7,x", "7,x,y,z", "7,x,y,", '7,"x"x,y', '7,a,"cut'),
+        *('7,"x\nx",y', '7,x,"y\ny"', '7,a,"x\n2,b,y"'),
+    ],
 )
 def test_a_bad_record_fails_however_the_table_is_read(spark, external, database, record):
     loaded = external({f"{JANUARY}/bad.csv": f"A,B,C\n1,2,3\n{record}\n"})
@@ -64,7 +67,8 @@ def test_many_files_in_one_task_each_lose_only_their_header(external, settings):
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
     rows = external({f"{JANUARY}/{n}.csv": f"{n},,\n{n},,\n{n},," for n in range(40)})
     assert rows.rdd.getNumPartitions() < 40 and "Exchange" not in physical_plan(rows)
-    assert_rows(rows.where("A > '3'").select("A"), [(str(n),) for n in range(40) if str(n) > "3"] * 2)
+    expected = [(str(n),) for n in range(40) if str(n) > "3"] * 2
+    assert_rows(rows.where("A > '3'").select("A"), expected)
 
 
 def test_a_feed_can_allow_line_breaks_inside_quotes(spark, external, database):

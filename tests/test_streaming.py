@@ -28,7 +28,7 @@ TICK = timedelta(microseconds=1)
 
 
 def deliver(rows, folder):
-    """Add files to a folder. All but its first delivery are dated 1970, as if they were restored."""
+    """Add files to a folder. All but its first delivery are dated 1970, like restored files."""
     earlier = set(folder.glob("*.parquet"))
     rows.write.mode("append").parquet(str(folder))
     for path in set(folder.glob("*.parquet")) - earlier if earlier else ():
