@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from landfall.sources import files
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Java's patterns, white space is exactly the ASCII space and the characters 9 to 13.
+WORD = r"\S+"
 
 BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 16 << 20

@@ -5,6 +5,7 @@ The text is read once, with Spark's own functions. All else works on a few numbe
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -140,18 +141,21 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice. Sorting keeps this quick for long texts."""
+    """How many words lie in a window that occurs twice. Sorting keeps this quick for long texts.
 
-    def window_at(start: Column) -> Column:
-        content = F.concat_ws(" ", *(words[start + shift] for shift in range(REPEAT_WINDOW)))
-        return F.struct(content.alias("content"), start.alias("start"))
+    Plain numbers, each a window's hash and start, are sorted first. Only windows whose hash comes
+    twice are then compared by their words.
+    """
+
+    def words_at(start: Column) -> list[Column]:
+        return [words[start + shift] for shift in range(REPEAT_WINDOW)]
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(window: Column, place: Column) -> Column:
-            before, after = (F.get(ordered, place + step)["content"] for step in (-1, 1))
-            return (window["content"] == before) | (window["content"] == after)
+    def numbered(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*words_at(start)), 32) + start
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *words_at(start)).alias("content"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         def new_words(start: Column, place: Column) -> Column:
@@ -159,6 +163,20 @@ def _repeated_words(words: Column) -> Column:
 
         return F.aggregate(F.transform(starts, new_words), F.lit(0), lambda total, n: total + n)
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window_at)
-    starts = bound(F.sort_array(windows), repeated_starts)
+    numbers = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), numbered)
+    suspects = _with_twins(numbers, lambda number: F.shiftright(number, 32))
+    repeated = _with_twins(F.transform(suspects, spelled), lambda window: window["content"])
+    starts = F.sort_array(repeated["start"])
     return F.when(F.size(words) > REPEAT_WINDOW, bound(starts, covered)).otherwise(0)
+
+
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements of an array that share their key with another. Keys must sort as values do."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(value: Column, place: Column) -> Column:
+            return key(value).isin(*(key(F.get(ordered, place + step)) for step in (-1, 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return bound(F.sort_array(values), among)
