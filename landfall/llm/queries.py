@@ -40,27 +40,23 @@ def source_weights(docs: DataFrame) -> DataFrame:
     return docs.select("source").distinct().withColumn("weight", weight)
 
 
-def shard_report(assigned: DataFrame) -> DataFrame:
-    """Add what a reader needs to check the rows of `assign_shards`.
+def sharded(docs: DataFrame) -> DataFrame:
+    """The rows of `assign_shards` for `SHARDS` shards, with what a reader needs to check them.
 
     ``text_crc32`` identifies the text and ``slot`` is the row's position in its shard. The ``law``
     that shards keep is equal bytes, so no id fixes a ``grown_shard`` for a larger layout.
     """
+    # With the checksum taken first, a reader that leaves out the text does not have it shuffled.
+    checked = docs.withColumn("text_crc32", F.crc32(text_or_empty().cast("binary")))
+    assigned = assign_shards(checked, SHARDS, files.work_folder(docs.sparkSession, "slot-map"))
     return assigned.withColumns(
-        {
-            "text_crc32": F.crc32(text_or_empty().cast("binary")),
-            "law": F.lit("bytes"),
-            "slot": F.col("position"),
-            "grown_shard": F.lit(None).cast("int"),
-        }
-    )
+        {"law": F.lit("bytes"), "slot": F.col("position"), "grown_shard": F.lit(None).cast("int")}
+    ).drop("position")
 
 
 def slot_shards(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The place of each document in eight shards of nearly equal bytes."""
-    docs = read_table(spark, corpus_dir, "documents")
-    report = shard_report(assign_shards(docs, SHARDS, files.work_folder(spark, "slot-map")))
-    return report.select(
+    return sharded(read_table(spark, corpus_dir, "documents")).select(
         "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard", "virtual_slot"
     )
 
