@@ -17,7 +17,6 @@ from landfall.llm.frames import store
 from landfall.llm.mixing import mix
 from landfall.llm.near_duplicates import drop_near_duplicates
 from landfall.llm.quality import drop_low_quality
-from landfall.llm.sharding import assign_shards
 from landfall.sources import files
 
 
@@ -53,8 +52,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row, also a repeated or empty one, a place of its own in a shard."""
-    assigned = assign_shards(docs, queries.SHARDS, files.work_folder(spark, "slot-map"))
-    return queries.shard_report(assigned).drop("position")
+    return queries.sharded(docs)
 
 
 STAGES = [
