@@ -47,19 +47,33 @@ def signatures(sets: pa.ListArray, size: int) -> np.ndarray:
     elements = arrays.mixed(sets.flatten().to_numpy())
     owners = arrays.owners_of(sets.value_lengths().to_numpy())
     least = np.full((len(sets), size), _UNSET, np.uint64)
-    permutations = np.tile(np.arange(size, dtype=np.min_scalar_type(size)), len(elements))
-    origins, unfinished = np.arange(len(elements)) * size, np.ones(len(sets), bool)
-    for rank, seed in enumerate(arrays.hash_factors(size)):
-        draws = arrays.mixed(elements + seed)
-        picks = origins + rank + ((draws >> 32) * (size - rank) >> 32).view(np.int64)
-        slots = permutations[picks]
-        permutations[picks] = permutations[origins + rank]
-        np.minimum.at(least.reshape(-1), owners * size + slots, draws & 0xFFFFFFFF | rank << 32)
+    unfinished, seeds = np.ones(len(sets), bool), arrays.hash_factors(size)
+
+    def draw(rank: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each element, the place that it swaps with `rank`, and the value that it offers."""
+        bits = arrays.mixed(elements + seeds[rank])
+        places = rank + ((bits >> 32) * (size - rank) >> 32).view(np.int64)
+        return places, bits & 0xFFFFFFFF | rank << 32
 
+    def offer(slots: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """Returns whether each element's set still has an empty slot."""
+        np.minimum.at(least.reshape(-1), owners * size + slots, values)
         unfinished[unfinished] = least[unfinished].max(axis=1) == _UNSET
-        going = unfinished[owners]
-        if not going.any():
+        return unfinished[owners]
+
+    # The first step needs no permutations, so only small sets ever hold any.
+    places, values = draw(0)
+    going = offer(places, values)
+    elements, owners = elements[going], owners[going]
+    origins = np.arange(len(elements)) * size
+    permutations = np.tile(np.arange(size, dtype=np.min_scalar_type(size)), len(elements))
+    permutations[origins + places[going]] = 0
+    for rank in range(1, size):
+        if not len(elements):
             break
+        places, values = draw(rank)
+        going = offer(permutations[origins + places], values)
+        permutations[origins + places] = permutations[origins + rank]
         elements, owners, origins = elements[going], owners[going], origins[going]
     return least
 
