@@ -13,6 +13,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -78,8 +79,13 @@ def define_external(database: Database, landing_root: str, feed: Feed) -> None:
     exists = spark.catalog.tableExists(name)
     if exists and _definition(spark, name)["type"] != "VIEW":
         raise TableError(f"{name} exists and is not an external table of this library")
-    query = _external_query(_months_pattern(folder, feed), feed)
-    spark.sql(f"{'ALTER' if exists else 'CREATE'} VIEW {name} AS {query}")
+    action, pattern = "ALTER" if exists else "CREATE", _months_pattern(folder, feed)
+    try:
+        spark.sql(f"{action} VIEW {name} AS {_external_query(pattern, feed)}")
+    except AnalysisException:
+        # Spark does not say which folder keeps it from planning a view, but the load's reader does.
+        _read(spark.read.option("basePath", folder), pattern, feed)
+        raise
 
 
 def external_name(database: Database, feed: Feed) -> str:
