@@ -228,9 +228,11 @@ def _block_segments(block: pa.Table, owned: pa.Table, window: int, buckets: int)
 
 def _search_bin(segments: pa.Table, window: int) -> pa.Table:
     """The runs of repeated windows in a bin and, with their text, those still ``undecided``."""
-    data, offsets = arrays.concatenated(segments["content"])
-    counts = np.diff(offsets) - window + 1
-    segment, positions = arrays.owners_of(counts), arrays.ranges(offsets[:-1], counts)
+    # The copies of a passage are mostly equal segments, which can share their sorted suffixes.
+    encoded = segments["content"].combine_chunks().dictionary_encode()
+    (data, offsets), codes = arrays.concatenated(encoded.dictionary), encoded.indices.to_numpy()
+    origins, counts = offsets[codes], np.diff(offsets)[codes] - window + 1
+    segment, positions = arrays.owners_of(counts), arrays.ranges(origins, counts)
     buckets = bucket_pointers(data, window)[positions]
     doc_ids = segments["doc_id"].to_numpy()[segment]
     first_ids = np.full(len(data), np.iinfo(np.int64).max)
@@ -242,7 +244,7 @@ def _search_bin(segments: pa.Table, window: int) -> pa.Table:
     reported = repeated[firsts] | segments["lanes"].is_valid().to_numpy()[segment[firsts]]
     firsts, lengths = firsts[reported], lengths[reported]
     source = segments.select(["block", "row", "doc_id", "start"]).take(segment[firsts])
-    start = source["start"].to_numpy() + positions[firsts] - offsets[segment[firsts]]
+    start = source["start"].to_numpy() + positions[firsts] - origins[segment[firsts]]
     undecided = [
         None if certain else data[at : at + n].tobytes()
         for certain, at, n in zip(repeated[firsts], positions[firsts], lengths)
