@@ -37,6 +37,8 @@ BIN_BYTES = 1 << 19
 
 # No owner or segment covers more than 2 ** 14 windows, so that long documents spread over bins.
 _STRETCH_BITS = 14
+# The hashes of this many windows fit a processor's cache.
+_WINDOWS_AT_ONCE = 1 << 16
 _LOW_HALF = 0xFFFFFFFF
 _SEGMENT = "owner long, block long, row long, doc_id long, start long, content binary"
 _FINDING = "block long, row long, doc_id long, start long, end long, undecided binary"
@@ -147,8 +149,8 @@ def _runs_by_slice(texts: pa.ChunkedArray, window: int, buckets: int) -> Iterato
     data, offsets = arrays.concatenated(texts)
     # A run ends where a text does, where its windows start to reach past that, and with a stretch.
     cuts = np.concatenate((offsets, offsets - window + 1))
-    for base in range(0, len(data) - window + 1, arrays.SLICE_BYTES):
-        least = _least_hashes(data[base : base + arrays.SLICE_BYTES + window - 1], window)
+    for base in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
+        least = _least_hashes(data[base : base + _WINDOWS_AT_ONCE + window - 1], window)
         first = arrays.run_starts(least)
         first[cuts[(cuts >= base) & (cuts < base + len(least))] - base] = True
         first[:: 1 << _STRETCH_BITS] = True
