@@ -79,43 +79,65 @@ def _planned(
     quality: Column | None,
     seed: int,
 ) -> DataFrame:
-    """Sort each source by key and sum up its sizes, without bringing a source to one task.
+    """Sort each source by key and sum up its sizes, without shuffling the corpus.
 
     Keys are cut into ranges. Both the ranges of a source and the rows of a range number about the
-    square root of the corpus, and a row's prefix sum is its range's plus the one within it.
+    square root of the corpus. The prefix sum over ranges decides all rows but those of the one
+    range in which a source's budget ends, so only these are sorted.
     """
-    key = _key(prose_quality() if quality is None else quality, seed)
+    draw = F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"), "text")
+    key = _key(draw, prose_quality() if quality is None else quality)
     ranges_per_unit = math.isqrt(docs.count()) // 8 + 1
     key_range = F.floor(F.ln("key") * ranges_per_unit).alias("key_range")
     rows = (
-        docs.select("*", key)
-        .toDF(*carried.rows.columns, "key")
+        docs.select("*", draw, key)
+        .toDF(*carried.rows.columns, "draw", "key")
         .withColumn("size", F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long"))
+        .withColumn("has_words", text_or_empty().rlike(WORD))
         .withColumn("stratum", F.struct("source", key_range))
     )
-    with files.scratch_folder(docs.sparkSession, "mix") as scratch:
-        strata = store(rows.groupBy("stratum").agg(F.sum("size").alias("words")), scratch).rows
-        strata = strata.withColumn("origin", F.struct("stratum.source"))
-        in_source = Window.partitionBy("origin").orderBy("stratum.key_range")
-        offsets = strata.withColumn("offset", F.sum("words").over(in_source) - F.col("words")).join(
-            _targets(strata, weights, budget, max_epochs), "origin"
-        )
-        offsets = offsets.select("stratum", "offset", "source_size", "target")
-        offsets = store(offsets, files.work_folder(docs.sparkSession, "mix"))
-
+    folder = files.work_folder(docs.sparkSession, "mix")
+    with files.scratch_folder(docs.sparkSession, "keys") as scratch:
+        keyed = store(rows.select("stratum", "draw", "size"), scratch).rows
+        strata = store(keyed.groupBy("stratum").agg(F.sum("size").alias("words")), scratch).rows
+        quotas = store(_quotas(strata, weights, budget, max_epochs), folder).join_side
+        is_cut = (F.col("quota") > 0) & (F.col("quota") < F.col("words"))
+        contested = keyed.join(quotas.where(is_cut), "stratum", "left_semi")
+        contested = store(contested.select("draw").distinct(), folder).join_side
+
+    decided = rows.join(quotas.where(~is_cut), "stratum").withColumn("drawn", F.col("quota") > 0)
     in_range = Window.partitionBy("stratum").orderBy("key", "doc_id", "size")
     through = F.sum("size").over(in_range.rowsBetween(Window.unboundedPreceding, 0))
-    epochs = F.floor(F.try_divide("target", "source_size"))
-    rest = F.col("target") - epochs * F.col("source_size")
-    selected = F.col("offset") + through - F.col("size") / 2 < rest
-    copies = F.when(F.col("size") > 0, epochs + selected.cast("int")).otherwise(0)
-    return rows.join(offsets.join_side, "stratum").withColumn("copies", copies.cast("int"))
+    # Picking rows by their draw first spares all others a third count of their words and symbols.
+    ranked = (
+        rows.join(contested, "draw", "left_semi")
+        .join(quotas.where(is_cut), "stratum")
+        .withColumn("drawn", through - F.col("size") / 2 < F.col("quota"))
+    )
+    copies = F.when(F.col("has_words"), F.col("epochs") + F.col("drawn").cast("int")).otherwise(0)
+    return decided.unionByName(ranked).withColumn("copies", copies.cast("int"))
 
 
-def _key(quality: Column, seed: int) -> Column:
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"), "text"), 12)
+def _key(draw: Column, quality: Column) -> Column:
+    uniform = (F.shiftrightunsigned(draw, 12) + 0.5) / 2.0**52
     known = F.greatest(F.nanvl(quality.cast("double"), F.lit(0.0)), F.lit(LEAST_QUALITY))
-    return -F.ln((bits + 0.5) / 2.0**52) / F.least(known, F.lit(MOST_QUALITY))
+    return -F.ln(uniform) / F.least(known, F.lit(MOST_QUALITY))
+
+
+def _quotas(strata: DataFrame, weights: DataFrame, budget: float, max_epochs: int) -> DataFrame:
+    """Each key range with its source's complete ``epochs``, and the ``quota`` of words left to it.
+
+    That is the source's target less those epochs and less all ranges of smaller keys.
+    """
+    strata = strata.withColumn("origin", F.struct("stratum.source"))
+    in_source = Window.partitionBy("origin").orderBy("stratum.key_range")
+    return (
+        strata.withColumn("earlier", F.sum("words").over(in_source) - F.col("words"))
+        .join(_targets(strata, weights, budget, max_epochs), "origin")
+        .withColumn("epochs", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)))
+        .withColumn("quota", F.expr("target - epochs * source_size - earlier"))
+        .select("stratum", "words", "source_size", "target", "epochs", "quota")
+    )
 
 
 def _targets(strata: DataFrame, weights: DataFrame, budget: float, max_epochs: int) -> DataFrame:

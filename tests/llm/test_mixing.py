@@ -72,3 +72,16 @@ def test_whole_epochs_come_first_and_ties_are_cut(spark):
     assert bag(mix(docs, shares, 1.15)) == {tuple(docs.first()): 23}
     assert mix(docs, shares, 50, max_epochs=3).count() == 30
     assert_clashes_survive(plan_mix(docs, shares))
+
+
+def test_a_source_without_words_keeps_its_rows_in_the_plan(spark):
+    docs = documents(spark, [(1, None, None, "a"), (2, " ", None, "a"), (3, "x y", None, "b")])
+    plan = plan_mix(docs, weights(spark, ("a", 1), ("b", 1)))
+    assert bag(plan.select("doc_id", "copies")) == {(1, 0): 1, (2, 0): 1, (3, 1): 1}
+
+
+def test_rows_that_draw_alike_in_two_sources_are_each_planned_once(spark):
+    docs = documents(spark, [(n, prose(n, 10), None, s) for n in range(400) for s in "ab"])
+    plan = plan_mix(docs, weights(spark, ("a", 3), ("b", 1)), 0.5)
+    expected = {("a", 1): 300, ("a", 0): 100, ("b", 1): 100, ("b", 0): 300}
+    assert bag(plan.select("source", "copies")) == expected
