@@ -89,13 +89,17 @@ def _planned(
     key = _key(draw, prose_quality() if quality is None else quality)
     ranges_per_unit = math.isqrt(docs.count()) // 8 + 1
     key_range = F.floor(F.ln("key") * ranges_per_unit).alias("key_range")
-    rows = (
-        docs.select("*", draw, key)
-        .toDF(*carried.rows.columns, "draw", "key")
-        .withColumn("size", F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long"))
-        .withColumn("has_words", text_or_empty().rlike(WORD))
-        .withColumn("stratum", F.struct("source", key_range))
-    )
+
+    def measured(chosen: DataFrame) -> DataFrame:
+        return (
+            chosen.select("*", draw, key)
+            .toDF(*carried.rows.columns, "draw", "key")
+            .withColumn("size", F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long"))
+            .withColumn("has_words", text_or_empty().rlike(WORD))
+            .withColumn("stratum", F.struct("source", key_range))
+        )
+
+    rows = measured(docs)
     folder = files.work_folder(docs.sparkSession, "mix")
     with files.scratch_folder(docs.sparkSession, "keys") as scratch:
         keyed = store(rows.select("stratum", "draw", "size"), scratch).rows
@@ -110,7 +114,7 @@ def _planned(
     through = F.sum("size").over(in_range.rowsBetween(Window.unboundedPreceding, 0))
     # Picking rows by their draw first spares all others a third count of their words and symbols.
     ranked = (
-        rows.join(contested, "draw", "left_semi")
+        measured(docs.join(contested, draw == contested["draw"], "left_semi"))
         .join(quotas.where(is_cut), "stratum")
         .withColumn("drawn", through - F.col("size") / 2 < F.col("quota"))
     )

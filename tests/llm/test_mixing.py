@@ -82,6 +82,7 @@ def test_a_source_without_words_keeps_its_rows_in_the_plan(spark):
 
 def test_rows_that_draw_alike_in_two_sources_are_each_planned_once(spark):
     docs = documents(spark, [(n, prose(n, 10), None, s) for n in range(400) for s in "ab"])
+    docs = with_clashes(docs, "draw", "drawn", "quota", "words", "epochs")
     plan = plan_mix(docs, weights(spark, ("a", 3), ("b", 1)), 0.5)
     expected = {("a", 1): 300, ("a", 0): 100, ("b", 1): 100, ("b", 0): 300}
     assert bag(plan.select("source", "copies")) == expected
