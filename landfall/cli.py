@@ -18,7 +18,7 @@ from landfall.queries import deliveries as delivery_queries
 from landfall.queries import quality, sales
 from landfall.sources import exports, files, landing
 from landfall.sources.tables import Database, TableError
-from landfall.streaming import loads, monitors
+from landfall.streaming import loads, monitors, summary
 
 QUERIES = {
     name: query
@@ -32,6 +32,7 @@ WATCHES = (
     "validate-lines",
     "daily-landings",
     "overdue-invoices",
+    "sales-summary",
 )
 LINE_LOADS = {
     "strict": deliveries.load_strictly,
@@ -208,6 +209,8 @@ def _watch(args: Namespace) -> None:
             stream = monitors.monitor_landings(database, both, every)
         case "overdue-invoices":
             stream = monitors.flag_missing_invoices(database, rows(line), rows(invoice), every)
+        case "sales-summary":
+            stream = summary.summarize_sales(database, rows(line), rows(invoice), every)
     stream.awaitTermination()
 
 

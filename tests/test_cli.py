@@ -107,4 +107,5 @@ def test_exports_feed_queries_and_watches(spark, database, run, tmp_path):
         assert run("watch", name, *export) == 0
     tables = ["sales_fact", "distinct_sales_invoice_line", "current_warehouse_stock_item"]
     tables += ["file_counts_sales_invoice_line", "overdue_invoices", "daily_landings"]
-    assert [database.table(name).read().count() for name in tables] == [1, 1, 1, 1, 1, 2]
+    tables += ["sales_summary"]
+    assert [database.table(name).read().count() for name in tables] == [1, 1, 1, 1, 1, 2, 1]

@@ -3,14 +3,16 @@
 import os
 from datetime import date, datetime, timedelta
 
+import duckdb
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from landfall.feeds import INVOICE, INVOICE_LINE, STOCK_ITEM
+from landfall.queries import plain_sql
 from landfall.sources import files
 from landfall.sources.exports import LINES, stream_feed, stream_lines
 from landfall.sources.tables import StoredTable
-from landfall.streaming import loads, monitors
+from landfall.streaming import loads, monitors, summary
 from tests.support import (
     TOY,
     assert_rows,
@@ -188,3 +190,46 @@ def test_an_invoice_stays_flagged_unless_its_header_was_in_time(
         database.table("overdue_invoices").read(),
         [(2, NOON, due + TICK, 2), (3, NOON, None, 1), (4, NOON, due + TICK, 2)],
     )
+
+
+def test_sales_totals_follow_corrections_through_crashes(
+    spark, database, tmp_path, send, run_with_crash
+):
+    def start():
+        streams = (stream_feed(spark, str(tmp_path), feed) for feed in (INVOICE_LINE, INVOICE))
+        return summary.summarize_sales(database, *streams)
+
+    def line(key, invoice, price, day=1):
+        fields = {"InvoiceLineID": key, "InvoiceID": invoice, "ExtendedPrice": price}
+        return fields | {"LineProfit": "1", "LastEditedWhen": str(NOON.replace(day=day))}
+
+    def invoice(key, customer, dated, day=1):
+        fields = {"InvoiceID": key, "CustomerID": customer, "InvoiceDate": dated}
+        return fields | {"LastEditedWhen": str(NOON.replace(day=day))}
+
+    def totals():
+        return database.table("sales_summary").read()
+
+    send(INVOICE_LINE, line("1", "1", "10"), line("1", "1", "10"), line("2", "900", "20,0", day=2))
+    send(INVOICE_LINE, line("900", "?", "n/a"), line("901", "2", "7"), line("?", "1", "99"))
+    send(INVOICE, invoice("1", "5", "2013-03-01"), invoice("2", "6", "2013-02-30"))
+    start().awaitTermination()
+    undated = (6, "unknown", 1, 7, 1)
+    assert_rows(totals(), [(5, "2013-03", 1, 10, 1), (-1, "unknown", 2, 20, 2), undated])
+
+    # A line moves to another invoice, a stale version lands, and so does a missing header.
+    send(INVOICE_LINE, line("1", "900", "15", day=2), line("2", "1", "99"))
+    send(INVOICE, invoice("900", "8", "2014-01-01"))
+    run_with_crash(start, at_write=2)
+    orphan = (-1, "unknown", 1, 0, 1)
+    assert_rows(totals(), [(8, "2014-01", 2, 35, 2), orphan, undated])
+
+    send(INVOICE, invoice("900", "9", "2016-06-01", day=2))
+    run_with_crash(start)
+    assert_rows(totals(), [(9, "2016-06", 2, 35, 2), orphan, undated])
+
+    with duckdb.connect() as duck:
+        for name in (INVOICE.name, INVOICE_LINE.name):
+            duck.execute(f"CREATE VIEW {name} AS FROM '{tmp_path}/{name}.parquet/*.parquet'")
+        duck.execute(f"CREATE VIEW sales_fact AS {plain_sql('sales_fact')}")
+        assert_rows(totals(), duck.sql(summary.SALES_TOTALS_SQL).fetchall())
