@@ -117,6 +117,14 @@ def folder_counts(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*FOLDER_COLUMNS).agg(F.count("*").alias("row_count"))
 
 
+def folder_volumes(rows: DataFrame, feed: Feed) -> DataFrame:
+    """The ``row_count`` of each folder, and the ``characters`` in its fields; null has none."""
+    lengths = (F.zeroifnull(F.length(field)).cast("bigint") for field in feed.fields)
+    return rows.groupBy(*FOLDER_COLUMNS).agg(
+        F.count("*").alias("row_count"), F.sum(sum(lengths)).alias("characters")
+    )
+
+
 def read_paths(
     spark: SparkSession, landing_root: str, feed: Feed, paths: Sequence[str]
 ) -> DataFrame:
