@@ -42,15 +42,7 @@ class Blocks:
         size = F.octet_length(text_or_empty()).cast("long") + ROW_BYTES
         block = F.shiftleft(F.spark_partition_id().cast("long"), 32) + block_in_partition(size)
         numbered = docs.withColumns({"block": block, "row": F.monotonically_increasing_id()})
-
-        spark, name = docs.sparkSession, f"landfall_{files.unique_name()}"
-        most_buckets = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-        writer = numbered.write.bucketBy(min(shuffle_tasks(spark), most_buckets), "block")
-        folder = files.work_folder(spark, "blocks")
-        writer.saveAsTable(name, "parquet", path=folder, compression="zstd")
-        self.rows = spark.table(name)
-        # The frame remembers the bucketing, and dropping an external table leaves its files.
-        spark.sql(f"DROP TABLE {name}")
+        self.rows = store_by_block(numbered, files.work_folder(docs.sparkSession, "blocks"))
 
     def map(self, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply `work` to ``block``, ``row``, ``doc_id`` and ``text`` of each block."""
@@ -76,6 +68,18 @@ class Blocks:
         return self.rows.select("block", "row", doc_id, "text").groupBy("block")
 
 
+def store_by_block(rows: DataFrame, folder: str) -> DataFrame:
+    """Write rows to a new folder, from which they can be grouped by ``block`` without a shuffle."""
+    spark, name = rows.sparkSession, f"landfall_{files.unique_name()}"
+    most_buckets = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    writer = rows.write.bucketBy(min(shuffle_tasks(spark), most_buckets), "block")
+    writer.saveAsTable(name, "parquet", path=folder, compression="zstd")
+    stored = spark.table(name)
+    # The frame remembers the bucketing, and dropping an external table leaves its files.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def places_of_rows(block: pa.Table, rows: pa.ChunkedArray) -> np.ndarray:
     """Where the given row numbers are in their block."""
     return rows.to_numpy() - block["row"][0].as_py()

@@ -1,9 +1,8 @@
 """Score texts with a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
-The tree's root holds the count of every word of the training text. It grows with the corpus and
-stays a table. Longer contexts, and the words that follow them, must make up a least share of all
-tokens. That bounds their number, so they can be broadcast. They are counted one length at a time,
-since a sequence cannot be frequent unless its parts are.
+The tree's root holds the count of every word of the training text. Longer contexts, and the words
+that follow them, need a least count that is the same for a corpus of any size. So every level grows
+with the corpus, and is counted, tested and looked up as a table.
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and then one end token.
 """
@@ -11,68 +10,63 @@ Tokens are the words between ASCII white space, with A-Z lower-cased, and then o
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm import arrays
+from landfall.llm import sequences
 from landfall.llm.blocks import BLOCK_BYTES, Blocks
 from landfall.llm.frames import Carried, store
 from landfall.sources import files
 
-# No word is empty, so the empty string can stand for the end token.
-END = b""
 # What is added to each word's count at the root: the Krichevsky-Trofimov estimator.
 ROOT_PRIOR = 0.5
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Level(NamedTuple):
     """The contexts of one length. They are the frequent sequences of the level before."""
 
-    grams: np.ndarray
-    """The frequent continuations, in order, as ``context * number of symbols + symbol``."""
-    log_probability: np.ndarray
-    """For each of them, the log10 probability of the symbol after the context."""
-    log_backoff: np.ndarray
-    """For each context, what it adds to the log10 probability that its suffix gives other words."""
-    retained: np.ndarray
-    """For each context, whether it passed the divergence test. If not, it acts as its suffix."""
+    grams: DataFrame
+    """The frequent continuations: ``context``, ``suffix``, ``id``, ``count`` and ``backoff``."""
+    retained: DataFrame
+    """The contexts that passed the divergence test. Any other acts as its suffix."""
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A trained model."""
+    """A trained model, in tables that are keyed as `sequences` describes.
+
+    If a sequence is retained as a context, its ``backoff`` scales the probability that its suffix
+    gives the words that it does not list. Otherwise it is 0.
+    """
 
     vocabulary: DataFrame
-    """Every training ``word``, as UTF-8 bytes, and its ``count``."""
+    """Every training ``word``, as UTF-8 bytes, and its ``id``, ``count`` and ``backoff``."""
     tokens: int
     distinct: int
-    symbols: pa.Table
-    """The rows of the vocabulary that are frequent enough to appear in contexts."""
     levels: list[Level]
-
-
-class _Tokens(NamedTuple):
-    """Some texts as places in a vocabulary of their own, a slice of texts at a time."""
-
-    vocabulary: pa.Array
-    slices: list[tuple[np.ndarray, np.ndarray]]
-    """The codes of a slice's tokens, and where each text starts among them."""
+    smoothing: float
+    shards: int
+    """Into how many parts a table must be cut for a task to hold one."""
 
 
 def train_suffix_tree(
     docs: DataFrame,
     depth: int = 3,
-    min_share: float = 1e-6,
+    *,
     min_count: int = 3,
     smoothing: float = 10.0,
+    block_bytes: int = BLOCK_BYTES,
 ) -> SuffixTree:
     """Learn from all of every ``text``. A null text is empty, and repeated rows count each time.
 
@@ -82,27 +76,21 @@ def train_suffix_tree(
 
     Args:
         depth: The most words in a context.
-        min_share: The least share of all tokens at which a sequence can be listed. A level thus has
-            at most ``1 / min_share`` entries.
-        min_count: The least count for the same, which decides in a small corpus.
+        min_count: The least count at which a sequence is listed, whatever the size of the corpus.
         smoothing: The weight, in tokens, that a context's distribution gives to its suffix's.
     """
     spark, texts = docs.sparkSession, docs.select("text")
-    counts = texts.mapInArrow(_count_words, "word binary, count long")
-    vocabulary = store(_summed(counts, "word"), files.work_folder(spark, "vocabulary"))
-    tokens = vocabulary.rows.agg(F.sum("count")).first()[0] or 0
-    frequent = F.col("count") >= max(min_count, math.ceil(min_share * tokens))
-    symbols = vocabulary.rows.where(frequent).toArrow().sort_by("word")
-
-    counted: list[pa.Table] = []
-    while len(counted) < depth and len(counted[-1] if counted else symbols):
-        known = spark.sparkContext.broadcast((symbols, [c["gram"].to_numpy() for c in counted]))
-        counts = texts.mapInArrow(partial(_count_grams, known), "gram long, count long")
-        counted.append(_summed(counts, "gram").where(frequent).toArrow().sort_by("gram"))
-        known.destroy()
-    root = _smoothed(symbols["count"].to_numpy(), tokens, vocabulary.count, ROOT_PRIOR)
-    levels = _levels(symbols["count"].to_numpy(), root, counted, smoothing, tokens)
-    return SuffixTree(vocabulary.rows, tokens, vocabulary.count, symbols, list(levels))
+    shards = sequences.shards_for(texts)
+    with _shuffles_released(spark), files.scratch_folder(spark, "sequences") as scratch:
+        words, *grams = sequences.count_sequences(
+            texts, block_bytes, shards, depth + 1, min_count, scratch
+        )
+        tokens, distinct = words.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+        root = _smoothed(F.col("count"), tokens, distinct, ROOT_PRIOR)
+        words = words.withColumn("probability", root)
+        tables = list(_tested(words, grams, smoothing, tokens, scratch))
+    levels = [Level(longer, shorter.where("backoff > 0")) for shorter, longer in pairwise(tables)]
+    return SuffixTree(tables[0], tokens, distinct, levels, smoothing, shards)
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -115,136 +103,116 @@ def score_texts(docs: DataFrame, tree: SuffixTree, block_bytes: int = BLOCK_BYTE
     Each row is scored alone and whole, whatever its id or length. A null text is just the end
     token. A model trained on nothing scores 0, and no rows give no rows.
 
-    A block looks up each of its rare words once, so no word is a hot key and no text is shuffled.
+    A block looks up each of its sequences once, so none is a hot key and no text is shuffled.
     """
-    carried = Carried(docs, "doc_id", "text")
-    blocks = Blocks(carried.rows, block_bytes)
-    shared = (tree.symbols, [tuple(level) for level in tree.levels], tree.tokens, tree.distinct)
-    model = docs.sparkSession.sparkContext.broadcast(shared)
-    asked = blocks.map(partial(_rare_words, model), "block long, code int, word binary")
-    answers = asked.join(tree.vocabulary, "word").select("block", "code", "count")
+    spark, carried = docs.sparkSession, Carried(docs, "doc_id", "text")
+    blocks, shards = Blocks(carried.rows, block_bytes), tree.shards
+    tables = [tree.vocabulary, *(level.grams for level in tree.levels)]
+    with _shuffles_released(spark):
+        answers = sequences.look_up(blocks, shards, tables, files.work_folder(spark, "answers"))
+    model = (shards, len(tree.levels), tree.tokens, tree.distinct, tree.smoothing)
     results = "n_tokens long, n_known long, base_score double, score double"
-    scored = blocks.rewrite(answers, partial(_score_block, model), results)
+    scored = blocks.rewrite(answers, partial(_score_block, *model), results)
     return carried.restore(scored, "n_tokens", "n_known", "base_score", "score")
 
 
-def _summed(counts: DataFrame, key: str) -> DataFrame:
-    # Tasks have summed their own counts, so a second partial sum before the shuffle gains little.
-    return counts.repartition(key).groupBy(key).agg(F.sum("count").alias("count"))
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a step's shuffle once its result is stored, so that they do not pile up."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def _smoothed(counts: np.ndarray, tokens: int, distinct: int, prior: float) -> np.ndarray:
+def _smoothed(
+    counts: np.ndarray | Column, tokens: int, distinct: int, prior: float
+) -> np.ndarray | Column:
     """Word probabilities that leave one share of the prior for an unknown word."""
     return (counts + prior) / (tokens + prior * (distinct + 1))
 
 
-def _levels(
-    totals: np.ndarray, shorter: np.ndarray, counted: list[pa.Table], smoothing: float, tokens: int
-) -> Iterator[Level]:
-    """Test and smooth the contexts, given the symbols' counts and probabilities at the root."""
-    symbols = len(totals)
-    last_grams, last_suffixes = np.arange(symbols), np.zeros(symbols, np.int64)
-    for table in counted:
-        grams, counts = table["gram"].to_numpy(), table["count"].to_numpy()
-        context, symbol = np.divmod(grams, symbols)
-        suffixes = np.searchsorted(last_grams, last_suffixes[context] * symbols + symbol)
-        by_context = partial(np.bincount, context, minlength=len(totals))
-
-        inherited = shorter[suffixes]
-        own = (counts + smoothing * inherited) / (totals[context] + smoothing)
-        rest = 1 - by_context(own)
-        backoff = rest / (1 - by_context(inherited))
-        divergence = by_context(own * np.log(own / inherited)) + rest * np.log(backoff)
-        retained = totals * divergence > by_context() * math.log(tokens) / 2
-
-        shorter = np.where(retained[context], own, inherited)
-        yield Level(grams, np.log10(shorter), np.where(retained, np.log10(backoff), 0), retained)
-        totals, last_grams, last_suffixes = counts, grams, suffixes
-
-
-def _tokenize(texts: pa.Array | pa.ChunkedArray) -> _Tokens:
-    words, bounds = zip(*(arrays.split_words(texts[part])[:2] for part in arrays.slices(texts)))
-    encoded = pa.chunked_array([pa.array([END], pa.large_binary()), *words]).dictionary_encode()
-    codes = np.concatenate([chunk.indices.to_numpy() for chunk in encoded.chunks])[1:]
-    parts = np.split(codes, np.cumsum([len(part) for part in words])[:-1])
-    ended = [
-        (np.insert(part, edges[1:], 0), edges[:-1] + np.arange(len(edges) - 1))
-        for part, edges in zip(parts, bounds)
-    ]
-    return _Tokens(encoded.chunks[0].dictionary, ended)
-
-
-def _batch_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[_Tokens]:
-    for batch in batches:
-        for part in arrays.slices(batch["text"], BLOCK_BYTES):
-            yield _tokenize(batch["text"][part])
-
-
-def _walk(
-    symbols: np.ndarray, firsts: np.ndarray, alphabet: int, levels: Sequence[np.ndarray]
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Follow all tokens down the tree, and one level beyond it. -1 stands for anything rare.
-
-    Yields for each level every token's context, its place among the level's grams, and the grams of
-    the tokens at which both shorter sequences are frequent.
-    """
-    # The end token doubles as the context of a first word. No context reaches further back.
-    found, opening = symbols, symbols[-1]
-    for known in (*levels, np.empty(0, np.int64)):
-        context = np.roll(found, 1)
-        context[firsts], opening = opening, -1
-        possible = np.flatnonzero((context >= 0) & (found >= 0))
-        grams = context[possible] * alphabet + symbols[possible]
-        found = np.full(len(symbols), -1)
-        found[possible] = arrays.places_in(grams, known)
-        yield context, found, grams
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for vocabulary, slices in _batch_tokens(batches):
-        counts = sum(np.bincount(codes, minlength=len(vocabulary)) for codes, _ in slices)
-        yield pa.record_batch({"word": vocabulary.cast(pa.binary()), "count": counts})
-
-
-def _count_grams(known: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    symbols, levels = known.value
-    for vocabulary, slices in _batch_tokens(batches):
-        symbol_of, candidates = arrays.places_in(vocabulary, symbols["word"]), []
-        for codes, firsts in slices:
-            *_, (_, _, grams) = _walk(symbol_of[codes], firsts, len(symbols), levels)
-            candidates.append(grams)
-        grams, counts = np.unique(np.concatenate(candidates), return_counts=True)
-        yield pa.record_batch({"gram": grams, "count": counts})
-
-
-def _rare_words(model: Broadcast, block: pa.Table) -> pa.Table:
-    symbols, *_ = model.value
-    vocabulary = _tokenize(block["text"]).vocabulary
-    codes = np.flatnonzero(arrays.places_in(vocabulary, symbols["word"]) < 0).astype(np.int32)
-    words = vocabulary.take(codes).cast(pa.binary())
-    sender = pa.repeat(block["block"][0], len(codes))
-    return pa.table({"block": sender, "code": codes, "word": words})
-
-
-def _score_block(model: Broadcast, block: pa.Table, rare: pa.Table) -> pa.Table:
-    symbols, levels, tokens, distinct = model.value
-    levels = [Level(*level) for level in levels]
-    vocabulary, slices = _tokenize(block["text"])
-    symbol_of = arrays.places_in(vocabulary, symbols["word"])
-    counts = np.append(symbols["count"].to_numpy(), 0)[symbol_of]
-    counts[rare["code"].to_numpy()] = rare["count"].to_numpy()
-    base, root = (np.log10(_smoothed(counts, tokens, distinct, prior)) for prior in (1, ROOT_PRIOR))
-
-    results = {"n_tokens": [], "n_known": [], "base_score": [], "score": []}
-    for codes, firsts in slices:
-        score = root[codes]
-        steps = _walk(symbol_of[codes], firsts, len(symbols), [level.grams for level in levels])
-        for level, (context, found, _) in zip(levels, steps):
-            score[context >= 0] += level.log_backoff[context[context >= 0]]
-            score[found >= 0] = level.log_probability[found[found >= 0]]
-        by_token = (np.ones(len(codes), np.int64), np.sign(counts[codes]), base[codes], score)
-        for sums, values in zip(results.values(), by_token):
-            sums.append(np.add.reduceat(values, firsts))
+def _tested(
+    shorter: DataFrame, counted: list[DataFrame], smoothing: float, tokens: int, scratch: str
+) -> Iterator[DataFrame]:
+    """Store each table with its ``backoff``, starting from the words and their ``probability``."""
+    folder = files.work_folder(shorter.sparkSession, "suffix-tree")
+    contexts = shorter.drop("probability")
+    for grams in counted:
+        suffixes = shorter.where("id > 0").selectExpr("id AS suffix", "probability AS inherited")
+        continuations = store(grams.join(suffixes, "suffix").drop("suffix"), scratch).rows
+        tested = store(_with_backoff(contexts, continuations, smoothing, tokens), folder).rows
+        yield tested
+
+        retained = tested.where("backoff > 0").selectExpr("id AS context", "count AS total")
+        own = (F.col("count") + smoothing * F.col("inherited")) / (F.col("total") + smoothing)
+        probability = F.coalesce(own, "inherited").alias("probability")
+        shorter = continuations.join(retained, "context", "left").select("id", probability)
+        contexts = grams
+    yield store(contexts.withColumn("backoff", F.lit(0.0)), folder).rows
+
+
+def _with_backoff(
+    contexts: DataFrame, continuations: DataFrame, smoothing: float, tokens: int
+) -> DataFrame:
+    # A word's probability is its weight over its context's mass. Dividing only after the sums lets
+    # each task sum its own part of a context with very many continuations.
+    weight = F.col("count") + smoothing * F.col("inherited")
+    sums = continuations.groupBy(F.col("context").alias("id")).agg(
+        F.count("*").alias("listed"),
+        F.sum("count").alias("seen"),
+        F.sum("inherited").alias("inherited"),
+        F.sum(weight * F.log(weight / F.col("inherited"))).alias("gain"),
+    )
+    mass, unlisted = F.col("count") + smoothing, 1 - F.col("inherited")
+    rest = (F.col("count") - F.col("seen") + smoothing * unlisted) / mass
+    backoff = F.try_divide(rest, unlisted)
+    divergence = F.col("gain") / mass - (1 - rest) * F.log(mass) + rest * F.log(backoff)
+    retained = F.col("count") * divergence > F.col("listed") * math.log(tokens) / 2
+
+    frequent = contexts.where("id > 0").join(sums, "id", "left")
+    tested = frequent.withColumn("backoff", F.when(retained, backoff).otherwise(0.0))
+    # Rare words all have the id 0, which would be a hot key in the join.
+    rare = contexts.where("id = 0").withColumn("backoff", F.lit(0.0))
+    return tested.select(*rare.columns).union(rare)
+
+
+def _score_block(
+    shards: int,
+    depth: int,
+    tokens: int,
+    distinct: int,
+    smoothing: float,
+    block: pa.Table,
+    answers: pa.Table,
+) -> pa.Table:
+    walk = sequences.Walk(*sequences.tokenize(block["text"], shards)[1:], shards, answers)
+    counts, by_text = walk.answered("count"), partial(np.add.reduceat, indices=walk.firsts)
+    results = {
+        "n_tokens": np.diff(walk.firsts, append=len(walk.codes)),
+        "n_known": by_text(np.sign(counts)[walk.codes]),
+        "base_score": by_text(np.log10(_smoothed(counts, tokens, distinct, 1))[walk.codes]),
+    }
+    # For each sequence, the probability of its last word after the others. A token takes it from
+    # the longest listed sequence that ends with it, and backs off from any longer context.
+    probability = _smoothed(counts, tokens, distinct, ROOT_PRIOR)
+    by_token = probability[walk.codes]
+    for _ in range(depth):
+        totals, backoff, contexts = counts, walk.answered("backoff", np.float64), walk.contexts()
+        retained, factor = backoff > 0, np.where(backoff > 0, backoff, 1)
+        context, suffix = walk.lengthen()
+        counts = walk.answered("count")
+        listed = np.flatnonzero(counts > 0)
+        context, inherited = context[listed], probability[suffix[listed]]
+        own = (counts[listed] + smoothing * inherited) / (totals[context] + smoothing)
+        probability = np.zeros(len(counts))
+        probability[listed] = np.where(retained[context], own, inherited)
+        by_token *= factor[contexts]
+        found = probability[walk.codes]
+        by_token = np.where(found > 0, found, by_token)
+    results["score"] = by_text(np.log10(by_token))
     for name, sums in results.items():
-        block = block.append_column(name, pa.array(np.concatenate(sums)))
+        block = block.append_column(name, pa.array(sums))
     return block

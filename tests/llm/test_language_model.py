@@ -6,10 +6,12 @@ from collections import Counter, defaultdict
 from functools import cache
 from zlib import crc32
 
+import numpy as np
 import pytest
 
 from landfall.llm import queries
 from landfall.llm.language_model import score_texts, train_suffix_tree
+from landfall.llm.sequences import distinct_pairs
 from tests.llm.corpus import assert_clashes_survive, documents, lowered, with_clashes, words_of
 
 
@@ -80,7 +82,7 @@ def test_the_report_equals_a_plain_implementation(spark, rows, corpus_dir):
 
 def test_the_tree_keeps_the_contexts_that_matter_and_predicts_held_out_text(spark):
     tree = train_suffix_tree(documents(spark, [(n, markov_text(n)) for n in range(300)]))
-    _, pairs, triples = (level.retained.sum() for level in tree.levels)
+    _, pairs, triples = (level.retained.count() for level in tree.levels)
     assert pairs == 25 and triples == 0
     unseen = documents(spark, [(n, markov_text(n)) for n in range(300, 340)])
     scored = score_texts(with_clashes(unseen, "score"), tree, block_bytes=700)
@@ -88,6 +90,39 @@ def test_the_tree_keeps_the_contexts_that_matter_and_predicts_held_out_text(spar
     assert all(row.base_score / 1.5 < row.score < 0 for row in scored.collect())
 
 
+def test_a_phrase_seen_three_times_is_learned_among_millions_of_tokens(spark):
+    texts = [*["filler " * 100_000] * 31, *["red green blue"] * 3, *["one two three"] * 2]
+    tree = train_suffix_tree(documents(spark, enumerate(texts)))
+    assert tree.tokens > 3_000_000
+    asked = ["red green blue", "blue green red", "one two three", "three two one"]
+    scored = score_texts(documents(spark, enumerate(asked)), tree).collect()
+    score = {row.text: row.score for row in scored}
+    assert score["red green blue"] > score["blue green red"] + 10
+    assert score["one two three"] == pytest.approx(score["three two one"])
+
+
+def test_counts_from_many_blocks_give_the_plain_scores(spark, settings, no_broadcasts):
+    # Only the last three words tell how these phrases end.
+    texts = [*map(markov_text, range(40)), *["a b c d", "e b c f", "", None] * 30, "seen once"]
+    tree = train_suffix_tree(documents(spark, enumerate(texts)), block_bytes=700)
+    assert not any(level.retained.isEmpty() for level in tree.levels)
+    plain, asked = PlainTree(texts), [*texts, "a b c f", "b c new", markov_text(99)]
+    # With more tasks than in training, the look-ups are spread over copies of each shard.
+    settings("spark.sql.shuffle.partitions", 2 * tree.shards)
+    for some in (asked, ["new"]):
+        scored = score_texts(documents(spark, enumerate(some)), tree, block_bytes=500).collect()
+        found = [(row.base_score, row.score) for row in sorted(scored)]
+        assert found == [pytest.approx(plain.scores(text), rel=1e-9) for text in some]
+
+
+@pytest.mark.parametrize("largest", [5, 2**31 - 1, 2**62])
+def test_pairs_of_ids_of_any_size_are_told_apart(largest):
+    left, right = np.random.default_rng(0).choice([0, 1, largest - 1, largest], (2, 200))
+    lefts, rights, codes = distinct_pairs(left, right)
+    assert list(zip(lefts, rights)) == sorted(set(zip(left, right)))
+    assert list(zip(lefts[codes], rights[codes])) == list(zip(left, right))
+
+
 def test_each_context_gives_a_whole_distribution():
     plain = PlainTree(map(markov_text, range(50)))
     for context in [("",), ("w1",), ("w1", "w2"), ("w0", "w1", "w2"), ("new", "w3")]:
