@@ -29,17 +29,19 @@ def decode_base64(text: str) -> bytes:
     return base64.urlsafe_b64decode(text[: len(text) - (len(text) % 4 == 1)] + "==")
 
 
-def private_key(data: bytes) -> tuple[str, int] | None:
-    """The kind and length of the private key that the bytes begin with, if they do.
+def private_key(data: bytes, start: int = 0) -> tuple[str, int] | None:
+    """The kind and length of the private key that begins at `start`, if one does.
 
     Every nested length must fit exactly. Public keys and certificates are no secrets.
     """
     try:
-        if data.startswith(_OPENSSH_MAGIC):
-            return "openssh_key", _openssh_length(data)
-        tag, content, end = _element(data, 0)
-        kind = _der_kind(_elements(content)) if tag == _SEQUENCE else None
-        return (kind, end) if kind else None
+        if data.startswith(_OPENSSH_MAGIC, start):
+            return "openssh_key", _openssh_end(data, start) - start
+        if not data.startswith(bytes([_SEQUENCE]), start):
+            return None
+        _, content, end = _element(data, start)
+        kind = _der_kind(_elements(content))
+        return (kind, end - start) if kind else None
     except ValueError:
         return None
 
@@ -95,7 +97,7 @@ def _element(data: bytes, place: int) -> tuple[int, bytes, int]:
     return tag, *_take(data, place, length)
 
 
-def _openssh_length(data: bytes) -> int:
+def _openssh_end(data: bytes, start: int) -> int:
     def after_strings(place: int, count: int) -> int:
         for _ in range(count):
             length, place = _take(data, place, 4)
@@ -103,7 +105,7 @@ def _openssh_length(data: bytes) -> int:
         return place
 
     # Cipher, key derivation and its options; then the public keys, and all private keys as one.
-    keys, place = _take(data, after_strings(len(_OPENSSH_MAGIC), 3), 4)
+    keys, place = _take(data, after_strings(start + len(_OPENSSH_MAGIC), 3), 4)
     return after_strings(place, int.from_bytes(keys) + 1)
 
 

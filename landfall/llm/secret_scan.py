@@ -7,7 +7,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,7 @@ MAX_NESTING = 2
 _ANY_CANDIDATE = "(?i:passw|secret|token|api_?key)|AKIA|[A-Za-z0-9+/_-]{24}"
 _LINE_BREAK = r"(?:\r?\n|(?:\\r)?\\n)[ \t]*"
 _TOKEN = r"(?a)(?:(?<![\w-])|(?<=\\n))(?=(e[\w-]{10,}\.[\w-]*\.[\w-]{43,}))"
+_PLAIN_TEXT = re.compile(rb"[\t-\r -~]*")
 # Each encoding's digits, the bits that one holds, and its decoder.
 _ENCODINGS = (
     ("[A-Za-z0-9+/]", 6, key_formats.decode_base64),
@@ -105,17 +108,33 @@ def _confirmed(text: str, nesting: int) -> Iterator[tuple[str, int, int]]:
 def _in_run(
     text: str, lines: list[tuple[int, int]], bits: int, decode, nesting: int
 ) -> Iterator[tuple[str, int, int]]:
-    """The keys in lines of digits. A key's own length says where it ends; another may follow."""
-    while lines:
-        data = decode("".join(text[start:end] for start, end in lines))
-        key = key_formats.private_key(data)
-        if not key and nesting and any(_confirmed(data.decode("latin-1"), nesting - 1)):
-            key = "encoded_secret", len(data)
+    """The keys in lines of digits. Any line may start one, and its own length says where it ends.
+
+    A group of digits makes whole bytes. The run is decoded once for each place in a group at which
+    a line starts, and not once for each line.
+    """
+    digits = "".join(text[start:end] for start, end in lines)
+    places = list(accumulate((end - start for start, end in lines), initial=0))
+    group, decoded, searched, line = math.lcm(bits, 8) // bits, {}, {}, 0
+    while line < len(lines):
+        shift = places[line] % group
+        if shift not in decoded:
+            decoded[shift] = decode(digits[shift:])
+        data, first = decoded[shift], (places[line] - shift) * bits // 8
+        key = key_formats.private_key(data, first)
+        if not key and nesting and first >= searched.get(shift, 0):
+            # Each decoding is searched whole, once. Text that starts with a later line is also
+            # searched alone, since the bytes before it could pass for the start of its digits.
+            text_end = _PLAIN_TEXT.match(data, first).end()
+            inner = data[first : text_end if shift in searched else len(data)]
+            searched[shift] = text_end
+            if any(_confirmed(inner.decode("latin-1"), nesting - 1)):
+                key = "encoded_secret", len(inner)
         if not key:
-            return
+            line += 1
+            continue
         kind, length = key
-        start, digits = lines[0][0], math.ceil(8 * length / bits)
-        while digits > 0:
-            (first, last), *lines = lines
-            end, digits = first + digits, digits - (last - first)
+        start, stop = lines[line][0], places[line] + math.ceil(8 * length / bits)
+        line = bisect_left(places, stop)
+        end = lines[line - 1][1] - (places[line] - stop)
         yield kind, start, re.compile("={0,2}").match(text, end).end() if bits == 6 else end

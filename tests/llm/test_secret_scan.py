@@ -115,6 +115,23 @@ def test_only_candidates_that_parse_are_confirmed(spark):
         assert found == [case for case in [cases[row.doc_id]] if case[0]]
 
 
+def test_a_key_is_found_after_lines_of_other_digits(spark):
+    hashes = "\n".join(sha256(str(n).encode()).hexdigest() for n in range(20_000))
+    befores = [f"commit {'5a' * 20}", *("Q" * n for n in range(40, 44)), "a" * 41, "QUFB" * 10]
+    keys = [
+        ("rsa_key", wrapped(rsa())),
+        ("rsa_key", rsa().hex().upper()),
+        ("openssh_key", wrapped(openssh(), "")),
+    ]
+    encoded = ("encoded_secret", wrapped(wrapped(rsa()).encode()))
+    cases = [(before, *key) for before in [*befores, hashes] for key in keys]
+    cases += [(before, *encoded) for before in ("Q" * 43, "AABB" * 10)]
+    rows = [(n, f"{before}\n{key}\n" * 2) for n, (before, _, key) in enumerate(cases)]
+    for row in scan_secrets(documents(spark, rows)).select("doc_id", "text", "secrets").collect():
+        found = [(kind, row.text[a:b]) for kind, a, b in row.secrets if kind not in PATTERNS]
+        assert found == [cases[row.doc_id][1:]] * 2
+
+
 def test_overlapping_secrets_are_redacted_once_without_a_shuffle(spark):
     two_keys = f"{rsa().hex().upper()}\n{rsa().hex().upper()}\nadded text"
     rows = [(1, f"é token = '{'ab12' * 8}' ok"), (2, two_keys), (3, None), (4, "plain")]
