@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from landfall.llm import arrays, key_formats
 from landfall.llm.frames import Carried, outside_spans
 
-# Kinds that their look alone gives away: a pattern whose group is the secret, and its least length.
+# Kinds that their look alone gives away: a pattern whose group is the value, and its least length.
 PATTERNS = {
     "assign": (
         r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
@@ -56,6 +56,9 @@ def scan_secrets(docs: DataFrame, replacement: str = "[SECRET]") -> DataFrame:
     ``openssh_key``), ``signed_token``, and ``encoded_secret`` for any of these encoded once more.
     They are reported only if they decode and parse.
 
+    A pattern's span is its whole match. So that of an ``assign`` starts at the name, such as
+    ``password``, although only the value is replaced.
+
     Each row is scanned alone and whole, whatever its id or length. A null text has no secrets and
     stays null. No rows give no rows.
     """
@@ -70,9 +73,11 @@ def scan_secrets(docs: DataFrame, replacement: str = "[SECRET]") -> DataFrame:
 def _scan(texts: pa.Array) -> pa.Array:
     suspects = pc.indices_nonzero(pc.match_substring_regex(texts, _ANY_CANDIDATE)).to_pylist()
     found = [(row, *secret) for row in suspects for secret in _secrets(texts[row].as_py())]
-    kinds = pa.array([kind for _, kind, _, _ in found], pa.string())
-    row, start, end = (np.array([entry[i] for entry in found], np.int64) for i in (0, 2, 3))
-    first, last = arrays.merged_spans(row << 32 | start, row << 32 | end)
+    kinds = pa.array([kind for _, kind, *_ in found], pa.string())
+    row, start, value_start, end = (
+        np.array([entry[i] for entry in found], np.int64) for i in (0, 2, 3, 4)
+    )
+    first, last = arrays.merged_spans(row << 32 | value_start, row << 32 | end)
     covered = arrays.structs_of(start=first & 0xFFFFFFFF, end=last & 0xFFFFFFFF)
     secrets = arrays.structs_of(kind=kinds, start=start, end=end)
     return arrays.structs_of(
@@ -81,14 +86,16 @@ def _scan(texts: pa.Array) -> pa.Array:
     )
 
 
-def _secrets(text: str) -> list[tuple[str, int, int]]:
+def _secrets(text: str) -> list[tuple[str, int, int, int]]:
+    """Each secret's kind, its start, the start of its value, and its end."""
     by_look = [
-        (kind, *match.span(1))
+        (kind, match.start(), *match.span(1))
         for kind, (pattern, least) in PATTERNS.items()
         for match in re.finditer(pattern, text)
         if len(match[1]) >= least
     ]
-    return sorted([*by_look, *_confirmed(text, MAX_NESTING)], key=lambda secret: secret[1])
+    parsed = [(kind, start, start, end) for kind, start, end in _confirmed(text, MAX_NESTING)]
+    return sorted([*by_look, *parsed], key=lambda secret: secret[1])
 
 
 def _confirmed(text: str, nesting: int) -> Iterator[tuple[str, int, int]]:

@@ -61,7 +61,7 @@ def base_report(doc_id, text):
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     found = sorted(
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, least) in enumerate(kinds)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -87,6 +87,17 @@ def test_patterns_at_their_edges(spark, tmp_path):
     assert_rows(queries.secret_spans(spark, folder), expected)
 
 
+def test_an_assignment_is_reported_from_its_name_and_only_its_value_is_redacted(spark, tmp_path):
+    rows = [(1, f"é token = '{'ab12' * 6}'"), (2, f"{'0' * 23}apikey=madeup")]
+    spans = {1: "assign:2:35,hex:11:35", 2: "hex:0:24,assign:23:36"}
+    assert_rows(
+        queries.secret_spans(spark, write_corpus(tmp_path, documents=rows)),
+        [(n, 1, 0, 1, sha256(listed.encode()).hexdigest(), listed) for n, listed in spans.items()],
+    )
+    redacted = scan_secrets(documents(spark, rows), "#").select("doc_id", "redacted")
+    assert_rows(redacted, [(1, "é token = '#'"), (2, "#pikey=#")])
+
+
 def test_only_candidates_that_parse_are_confirmed(spark):
     pkcs8 = der(0x30, *integers(0), algorithm("2a864886f70d010101"), der(4, rsa()))
     cases = [
