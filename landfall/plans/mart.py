@@ -30,6 +30,8 @@ COLUMNS = """
     invoice_line_id invoice_id invoice_date customer_id customer_name category_id category_name
     stock_item_id item_name brand list_price group_names extended_price line_profit
 """.split()
+# No readable date or time lies in the year 0.
+_BEFORE_ALL = "TIMESTAMP_NTZ '0000-01-01'"
 
 
 def load_and_build(database: Database, landing_root: str) -> StoredTable:
@@ -79,10 +81,11 @@ def build(database: Database) -> StoredTable:
         headers = lookup(headers, buyers, ["customer_id", "invoice_date"], "invoice_id")
 
         facts = files.spilled(sales.lines_with_headers(raw[feeds.INVOICE_LINE], headers), folder)
-        goods = _as_of_invoice(facts, items, "stock_item_id")
-        wide = lookup(facts, goods, ["stock_item_id", "invoice_date"], "invoice_line_id")
-        groups = files.spilled(groups, folder)
-        wide = lookup(wide, groups, ["stock_item_id"], "invoice_line_id", counted_in=facts)
+        facts = facts.withColumn("day", F.coalesce("invoice_date", F.to_date(F.expr(_BEFORE_ALL))))
+        # Groups are looked up per item version, so the finished lines are not shuffled again.
+        items = _with_groups(items, files.spilled(groups, folder))
+        goods = as_of_day(facts, items, "stock_item_id", "day").drop("landed_at")
+        wide = lookup(facts, goods, ["stock_item_id", "day"], "invoice_line_id")
         mart = database.table("mart_sales").replace(wide.select(*COLUMNS))
 
     database.table("mart_monthly_sales").replace(_monthly_totals(mart.read()))
@@ -100,6 +103,16 @@ def _versions(raw: DataFrame, **columns: Column) -> DataFrame:
     return raw.select(as_time("ValidFrom").alias("valid_from"), "landed_at", *named)
 
 
+def _with_groups(items: DataFrame, groups: DataFrame) -> DataFrame:
+    """Item versions with their groups, and before each item's first, one with nothing but those.
+
+    That one is in force for lines that have no date or are older than the item.
+    """
+    grouped = lookup(items, groups, ["stock_item_id"], "valid_from")
+    blank = groups.withColumn("valid_from", F.expr(_BEFORE_ALL))
+    return grouped.unionByName(blank, allowMissingColumns=True)
+
+
 def _as_of_invoice(probes: DataFrame, versions: DataFrame, key: str) -> DataFrame:
     return as_of_day(probes, versions, key, "invoice_date").drop("landed_at")
 

@@ -16,6 +16,14 @@ def evaluate(spark, function, texts):
     return dict(rows.select("text", function(F.col("text"))).collect())
 
 
+def test_packed_texts_sort_as_their_columns_and_come_back_unchanged(spark):
+    texts = [None, *("".join(text) for n in range(3) for text in product("\0\1\2a😀", repeat=n))]
+    rows = literal_rows(spark, product(texts, texts), "a string, b string")
+    ordered = rows.select(values.packed(["a", "b"]).alias("text")).orderBy("text")
+    found = ordered.select(values.unpacked("text", 0), values.unpacked("text", 1))
+    assert found.collect() == rows.orderBy("a", "b").collect()
+
+
 def split_by_hand(record):
     """The fields of a record, read one character at a time; None if its quoting is not sound."""
     fields, value, state = [], "", "start"

@@ -1,12 +1,14 @@
 """From landed files to the mart, on a small business that is made up for the test."""
 
+import re
 from datetime import date
 
 import pytest
 
 from landfall import feeds
 from landfall.plans import mart
-from tests.support import assert_rows, land
+from landfall.sources.tables import StoredTable
+from tests.support import assert_rows, fail_on_call, land, physical_plan
 
 BUSINESS = {
     feeds.CUSTOMER: (
@@ -88,6 +90,17 @@ def test_sales_carry_customers_and_items_as_of_the_invoice_date(database, tmp_pa
     )
 
 
+def test_lines_get_their_item_and_its_groups_in_one_shuffle(
+    database, tmp_path, no_broadcasts, monkeypatch
+):
+    writes = fail_on_call(monkeypatch, StoredTable, "replace", set(), OSError)
+    sales = mart.load_and_build(database, land_business(tmp_path))
+    [plan] = [physical_plan(rows) for table, rows, *_ in writes if table is sales]
+    assert len(re.findall(r"\) Exchange\nInput.*invoice_line_id", plan)) == 1
+    groups = [(100, ("Games",)), (101, ("Games",)), (102, ()), (103, ("Games",))]
+    assert_rows(sales.read().select("invoice_line_id", "group_names"), groups)
+
+
 def test_no_mart_is_built_if_a_feed_does_not_load(database, tmp_path):
     land(tmp_path, feeds.INVOICE, {"year=2014/month=01/short.csv": "header\n1,2"})
     with pytest.raises(ExceptionGroup) as failure:

@@ -173,3 +173,16 @@ def test_scratch_folders_are_removed_and_leave_the_sessions_settings_alone(spark
 def test_work_folders_lie_in_the_shared_folder(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", {"spark.checkpoint.dir": str(tmp_path)}.get)
     assert files.work_folder(spark, "test").startswith(f"file:{tmp_path}/")
+
+
+def test_tables_are_written_with_zstd_unless_the_session_names_a_codec(spark, database):
+    def codecs():
+        table = database.table("compressed").replace(spark.range(2))
+        return {path.split(".")[-2] for path in table.read().inputFiles()}
+
+    assert codecs() == {"zstd"}
+    spark.conf.set("spark.sql.parquet.compression.codec", "snappy")
+    try:
+        assert codecs() == {"snappy"}
+    finally:
+        spark.conf.unset("spark.sql.parquet.compression.codec")
