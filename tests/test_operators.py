@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from landfall.operators import bags, joins, ordered
 from landfall.operators.bags import literal_rows
 from landfall.operators.hierarchy import resolve_roots
-from landfall.operators.merge import by_id_range, merge
-from tests.support import assert_rows, bag
+from landfall.operators.merge import by_id_range, merge, merge_with_changes
+from landfall.sources.tables import StoredTable
+from tests.support import assert_rows, bag, fail_on_call, physical_plan
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
@@ -101,6 +102,35 @@ def test_merge_rewrites_only_the_parts_of_the_batch(spark, database):
     assert_rows(table.read(), [(number,) for number in range(45)])
 
 
+def add_ones(table, ids):
+    batch = literal_rows(table.spark, [(key, 1) for key in ids], "id long, total long")
+    return merge_with_changes(table, batch, "id", {"total": F.sum})
+
+
+def test_merging_with_changes_shuffles_each_row_once(database, monkeypatch):
+    table = database.table("t")
+    add_ones(table, range(1000))
+    writes = fail_on_call(monkeypatch, StoredTable, "replace", set(), OSError)
+    again = range(0, 1000, 10)
+    changes = [(key, *state) for key in again for state in ((2, 1), (1, -1))]
+    assert_rows(add_ones(table, again), changes)
+    [(_, written, *_)] = writes
+    assert physical_plan(written).count(") Exchange") == 1
+    assert len(table.read().inputFiles()) == len(table.parts) == 8
+
+
+@pytest.mark.parametrize("crowded_rows", [0, 300])
+def test_crowded_and_sliced_parts_are_merged_to_one_row_per_id(database, monkeypatch, crowded_rows):
+    monkeypatch.setattr("landfall.operators.merge.CROWDED_PART_ROWS", crowded_rows)
+    monkeypatch.setattr("landfall.operators.merge.ROWS_PER_TASK", 50)
+    table, totals = database.table("t"), Counter()
+    for ids in ([*range(-70, 7000, 7), *[700] * 400], [7, 8, *[3500] * 400]):
+        changed = add_ones(table, ids).where("sign = 1").drop("sign")
+        totals.update(ids)
+        assert_rows(changed, [(key, totals[key]) for key in set(ids)])
+        assert_rows(table.read().select("id", "now.total"), list(totals.items()))
+
+
 def walk(parents, start):
     node, seen = start, set()
     while node in parents and node not in seen:
